@@ -124,3 +124,30 @@ def is_true_flag(c: str | Column) -> Column:
     """Boolean from 0/1, Y/N or true/false text."""
     v = F.upper(F.trim(col(c).cast(T.StringType())))
     return F.when(v.isin("1", "Y", "YES", "TRUE", "T"), True).when(v.isNotNull(), False)
+
+
+def round_ratio(
+    num: Column, den: Column, scale: int, num_scale: int, den_scale: int, precision: int = 18
+) -> Column:
+    """``num / den`` rounded half away from zero to ``scale`` places, exactly.
+
+    ``num`` and ``den`` are decimals (or integers) with ``num_scale`` and
+    ``den_scale`` places.  Both are turned into whole numbers and the rounded
+    quotient is the floor of ``(2N + D) / 2D``, which decimal division gives
+    exactly while the operands stay below 10^18; no double is involved.
+    NULL when ``den`` is zero or NULL.
+    """
+    whole = T.DecimalType(38, 0)
+    n = (F.abs(num) * F.lit(10**num_scale)).cast(whole)
+    d = (F.abs(den) * F.lit(10**den_scale)).cast(whole)
+    e = den_scale - num_scale + scale
+    if e >= 0:
+        n = n * F.lit(10**e)
+    else:
+        d = d * F.lit(10 ** (-e))
+    top = (n * F.lit(2) + d).cast(T.DecimalType(20, 0))
+    bottom = (d * F.lit(2)).cast(T.DecimalType(20, 0))
+    q = F.floor(top / bottom).cast(whole)
+    signed = F.when(F.signum(num) * F.signum(den) < 0, -q).otherwise(q)
+    value = (signed / F.lit(10**scale)).cast(T.DecimalType(precision, scale))
+    return F.when(d != 0, value)

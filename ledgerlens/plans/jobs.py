@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, ReportConfig
+from ..operators import cards as crd
+from ..operators import deposits as dep
+from ..operators import loans as lns
 from ..operators import members as mem
 from ..sources.clean import clean_transactions
 from ..sources.tables import Tables
@@ -89,3 +92,125 @@ def transaction_activity_scores(spark: SparkSession, source_dir: str, cfg: Repor
 def member_transactions(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
     return mem.member_transactions(journal(t), t.account, t.account_types, t.cu_member, cfg)
+
+
+# ----------------------------------------------------------------- deposits
+
+
+def member_account_stats(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dep.member_account_stats(tables(spark, source_dir).account, cfg)
+
+
+def account_opening_channel(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dep.account_opening_channel(t.account, t.optional("member_application"), cfg)
+
+
+def deposit_classification(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dep.deposit_classification(tables(spark, source_dir).account)
+
+
+def recent_account_activity(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dep.recent_account_activity(t.account, journal(t), cfg)
+
+
+def monthly_account_flows(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dep.monthly_account_flows(journal(t), t.account, cfg)
+
+
+def opening_balance_backcast(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dep.opening_balance_backcast(dep.monthly_account_flows(journal(t), t.account, cfg), t.account)
+
+
+def account_monthly_activity(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dep.account_monthly_activity(journal(t), t.account, cfg)
+
+
+def deposit_accounts(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dep.deposit_accounts(
+        t.account,
+        t.cu_member,
+        t.entity,
+        journal(t),
+        t.optional("member_application"),
+        t.optional("phone_number"),
+        cfg,
+    )
+
+
+# -------------------------------------------------------------------- loans
+
+
+def loan_bureau_category(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return lns.loan_bureau_category(t.account, t.account_types, cfg)
+
+
+def installments_paid(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return lns.installments_paid(t.account, t.account_loan, cfg)
+
+
+def loan_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return lns.loan_status(t.account, t.account_loan, cfg)
+
+
+def loan_profitability(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return lns.loan_profitability(t.account, t.account_loan, cfg)
+
+
+def loan_portfolio(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return lns.loan_portfolio(t.account, t.account_loan, t.account_types, cfg)
+
+
+# -------------------------------------------------------------------- cards
+
+
+def preferred_card_product(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return crd.preferred_card_product(tables(spark, source_dir).eft_card_file)
+
+
+def physical_card_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return crd.physical_card_status(t.eft_card_file, t.card_product, cfg)
+
+
+def credit_line_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return crd.credit_line_status(t.account, t.account_loan, cfg)
+
+
+def member_card_mix(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return crd.member_card_mix(t.eft_card_file, t.card_product, t.account, t.account_loan)
+
+
+def card_portfolio(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return crd.card_portfolio(
+        t.eft_card_file,
+        t.card_product,
+        t.account,
+        t.account_loan,
+        t.cu_member,
+        t.entity,
+        t.optional("phone_number"),
+        cfg,
+    )
+
+
+def card_activity_by_channel(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return crd.card_activity_by_channel(journal(tables(spark, source_dir)), cfg)
+
+
+def card_activity_by_product(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return crd.card_activity_by_product(journal(t), t.eft_card_file, t.account, cfg)
