@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import DEFAULT, ReportConfig
 from ..operators import cards as crd
 from ..operators import deposits as dep
+from ..operators import dividends as div
+from ..operators import ledger as gl
 from ..operators import loans as lns
 from ..operators import members as mem
-from ..sources.clean import clean_transactions
+from ..sources.clean import clean_ledger, clean_transactions
 from ..sources.tables import Tables
 
 
@@ -27,6 +29,10 @@ def journal(t: Tables) -> DataFrame:
     return clean_transactions(t.transaction_history)
 
 
+def ledger(t: Tables) -> DataFrame:
+    return clean_ledger(t.gl_history)
+
+
 # ------------------------------------------------------------------ members
 
 
@@ -214,3 +220,109 @@ def card_activity_by_channel(spark: SparkSession, source_dir: str, cfg: ReportCo
 def card_activity_by_product(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
     return crd.card_activity_by_product(journal(t), t.eft_card_file, t.account, cfg)
+
+
+# ------------------------------------------------------------------- ledger
+
+
+def gl_monthly_activity(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return gl.gl_monthly_activity(ledger(tables(spark, source_dir)), cfg)
+
+
+def gl_month_grid(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.gl_month_grid(t.gl_chart_of_accounts, gl.gl_monthly_activity(ledger(t), cfg), cfg)
+
+
+def gl_running_balance(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return gl.gl_running_balance(gl_month_grid(spark, source_dir, cfg))
+
+
+def gl_balance_classification(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.gl_balance_classification(t.gl_chart_of_accounts, ledger(t), cfg)
+
+
+def gl_monthly_balances(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.gl_monthly_balances(t.gl_chart_of_accounts, ledger(t), cfg)
+
+
+def gl_account_nature(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return gl.gl_account_nature(tables(spark, source_dir).gl_chart_of_accounts)
+
+
+def gl_posting_impact(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.gl_posting_impact(ledger(t), t.gl_chart_of_accounts)
+
+
+def gl_posting_calendar(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return gl.gl_posting_calendar(ledger(tables(spark, source_dir)))
+
+
+def gl_posting_kind(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return gl.gl_posting_kind(ledger(tables(spark, source_dir)))
+
+
+def gl_posting_risk(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.gl_posting_risk(ledger(t), t.gl_chart_of_accounts)
+
+
+def branch_attribution(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.branch_attribution(ledger(t), t.optional("branch_config"), t.entity, cfg)
+
+
+def gl_journal(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.gl_journal(ledger(t), t.gl_chart_of_accounts, t.optional("branch_config"), t.entity, cfg)
+
+
+def accrual_monthly_totals(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.accrual_monthly_totals(ledger(t), t.account_types, "LOAN", cfg)
+
+
+def accrual_variance_alerts(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.accrual_variance_alerts(gl.accrual_totals(ledger(t), t.account_types, "LOAN", cfg), "LOAN", cfg)
+
+
+def loan_interest_reconciliation(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.loan_interest_reconciliation(ledger(t), t.account_types, cfg)
+
+
+def certificate_dividend_reconciliation(
+    spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT
+) -> DataFrame:
+    t = tables(spark, source_dir)
+    return gl.certificate_dividend_reconciliation(ledger(t), t.account_types, cfg)
+
+
+# ---------------------------------------------------------------- dividends
+
+
+def dividend_implied_rate(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return div.dividend_implied_rate(journal(t), t.account, cfg)
+
+
+def dividend_classification(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return div.dividend_classification(journal(t), t.account, t.gl_chart_of_accounts, cfg)
+
+
+def dividend_payments(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return div.dividend_payments(
+        journal(t),
+        t.account,
+        t.cu_member,
+        t.gl_chart_of_accounts,
+        t.optional("branch_config"),
+        t.entity,
+        cfg,
+    )
