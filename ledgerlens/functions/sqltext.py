@@ -32,6 +32,22 @@ SNIPPETS = {
     "eom": "(SELECT DISTINCT * FROM eom_loan)",
 }
 
+# The month-end loan book: open, owing, non-card snapshots on the chosen
+# month-ends whose account, terms, product, member and entity exist.
+BOOK = """(SELECT e.credit_union, e.account_id, e.record_date, a.member_number, e.balance,
+        CAST(e.record_date - e.next_payment_date AS INTEGER) AS dpd, e.next_payment_date,
+        l.last_payment_date
+ FROM (SELECT DISTINCT * FROM eom_loan) e
+ JOIN account a ON a.credit_union = e.credit_union AND a.account_id = e.account_id
+ JOIN account_loan l ON l.credit_union = e.credit_union AND l.account_id = e.account_id
+ JOIN account_types t ON t.credit_union = e.credit_union
+      AND upper(trim(t.account_type)) = upper(trim(e.account_type))
+ JOIN cu_member m ON m.credit_union = a.credit_union AND m.member_number = a.member_number
+ JOIN entity n ON n.credit_union = m.credit_union AND n.entity_id = m.member_entity_id
+ WHERE e.record_date IN (%s) AND e.date_closed IS NULL AND e.balance > 0 AND a.current_balance > 0
+   AND coalesce(CASE WHEN trim(t.credit_card) = '' THEN NULL ELSE upper(trim(t.credit_card)) END, 'N')
+       NOT IN ('Y', 'X', '1'))"""
+
 
 def parameters(cfg: ReportConfig = DEFAULT) -> dict[str, str]:
     ends = month_ends_before(cfg.as_of, cfg.delinquency_months)
@@ -45,6 +61,7 @@ def parameters(cfg: ReportConfig = DEFAULT) -> dict[str, str]:
         "m2": f"DATE '{ends[0].isoformat()}'",
         "m1": f"DATE '{ends[1].isoformat()}'",
         "month_ends": ", ".join(f"DATE '{d.isoformat()}'" for d in ends),
+        "book": BOOK % ", ".join(f"DATE '{d.isoformat()}'" for d in ends),
         **SNIPPETS,
     }
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, ReportConfig
 from ..operators import cards as crd
+from ..operators import delinquency as dq
 from ..operators import deposits as dep
 from ..operators import dividends as div
 from ..operators import ledger as gl
@@ -21,8 +22,9 @@ from ..sources.clean import clean_ledger, clean_transactions
 from ..sources.tables import Tables
 
 
-def tables(spark: SparkSession, source_dir: str) -> Tables:
-    return Tables(spark, root=source_dir)
+def tables(spark: SparkSession, root: str) -> Tables:
+    """The extracts under ``root``, read with their declared schemas."""
+    return Tables(spark, root=root)
 
 
 def journal(t: Tables) -> DataFrame:
@@ -326,3 +328,139 @@ def dividend_payments(spark: SparkSession, source_dir: str, cfg: ReportConfig =
         t.entity,
         cfg,
     )
+
+
+# -------------------------------------------------------------- delinquency
+
+
+def book(t: Tables, cfg: ReportConfig, months: list | None = None) -> DataFrame:
+    return dq.loan_book(
+        t.eom_loan, t.account, t.account_loan, t.account_types, t.cu_member, t.entity, cfg, months
+    )
+
+
+def last_two(cfg: ReportConfig) -> list:
+    return dq.book_month_ends(cfg, 2)
+
+
+def contacts(t: Tables) -> DataFrame:
+    return mem.member_contacts(t.cu_member, t.entity, t.optional("phone_number"))
+
+
+def month_end_loan_book(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.month_end_loan_book(book(tables(spark, source_dir), cfg))
+
+
+def delinquency_brackets(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.delinquency_brackets(book(tables(spark, source_dir), cfg))
+
+
+def first_payment_default(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.first_payment_default(book(tables(spark, source_dir), cfg))
+
+
+def portfolio_balance_share(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.portfolio_balance_share(book(tables(spark, source_dir), cfg))
+
+
+def delinquency_transitions(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.delinquency_transitions(dq.delinquency_brackets(book(tables(spark, source_dir), cfg)))
+
+
+def deferment_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dq.deferment_at_snapshot(book(t, cfg), t.loan_deferment)
+
+
+def skip_payments_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dq.skip_payments_at_snapshot(book(t, cfg), t.optional("loan_skip_payment"))
+
+
+def payment_relief_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dq.payment_relief_status(book(t, cfg), t.loan_deferment, t.optional("loan_skip_payment"))
+
+
+def borrower_segments(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.borrower_segments(book(tables(spark, source_dir), cfg))
+
+
+def loan_vintage_bands(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.loan_vintage_bands(book(tables(spark, source_dir), cfg))
+
+
+def loan_risk_ratios(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.loan_risk_ratios(book(tables(spark, source_dir), cfg))
+
+
+def borrower_context(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.borrower_context(book(tables(spark, source_dir), cfg), cfg)
+
+
+def delinquency_roll(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.delinquency_roll(book(tables(spark, source_dir), cfg, last_two(cfg)), cfg)
+
+
+def member_loan_exposure(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dq.member_loan_exposure(t.eom_loan, t.account, cfg)
+
+
+def collection_activity(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dq.collection_activity(t.optional("collection_history"), t.optional("collection_custom_action"), cfg)
+
+
+def collection_queue_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dq.collection_queue_status(
+        t.optional("account_join_collection_queue"), t.optional("collection_queue"), cfg
+    )
+
+
+def charge_off_recovery(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dq.charge_off_recovery(t.account, t.optional("charge_off"), cfg)
+
+
+def portfolio_delinquency_summary(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.portfolio_delinquency_summary(book(tables(spark, source_dir), cfg, last_two(cfg)), cfg)
+
+
+def portfolio_delinquency_change(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    summary = portfolio_delinquency_summary(spark, source_dir, cfg)
+    return dq.portfolio_delinquency_change(summary, cfg)
+
+
+def deferment_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.deferment_status(tables(spark, source_dir).loan_deferment, cfg)
+
+
+def skip_payment_summary(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return dq.skip_payment_summary(tables(spark, source_dir).optional("loan_skip_payment"), cfg)
+
+
+def delinquency_history(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dq.delinquency_history(
+        book(t, cfg), t.loan_deferment, t.optional("loan_skip_payment"), contacts(t), cfg
+    )
+
+
+def delinquency_month_over_month(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return dq.delinquency_month_over_month(
+        book(t, cfg, last_two(cfg)),
+        t.eom_loan,
+        t.account,
+        t.loan_deferment,
+        t.optional("loan_skip_payment"),
+        t.optional("collection_history"),
+        t.optional("collection_custom_action"),
+        t.optional("account_join_collection_queue"),
+        t.optional("collection_queue"),
+        t.optional("charge_off"),
+        contacts(t),
+        cfg,
+    )
