@@ -583,3 +583,191 @@ def member_transactions(
         scores["days_since_last"].alias("days_since_last"),
         F.lit(cfg.as_of).alias("extract_date"),
     )
+
+
+# ------------------------------------------------------------- member reports
+
+DETAIL_PRODUCT_TYPES = {"S": "Savings", "D": "Checkings", "L": "Loan", "C": "Certificate", "U": "Custom"}
+
+
+def _flag_labels() -> dict[str, Column]:
+    flag = norm("inactive_flag")
+    st = status_columns(None)
+    return {
+        "member_number_is_valid": F.when(F.col("member_number") > 0, "Valid").otherwise("Invalid"),
+        "member_inactive_flag_status": F.when(flag == "I", "Inactive Flag").otherwise("Active Flag"),
+        "member_accounts_status": st["accounts_closed"],
+        "member_inactive_flag_code": F.col("inactive_flag"),
+        "member_all_accounts_closed_flag": F.col("all_accounts_closed"),
+    }
+
+
+def member_details(
+    account: DataFrame,
+    member: DataFrame,
+    entity: DataFrame,
+    phone_number: DataFrame,
+    cfg: ReportConfig,
+) -> DataFrame:
+    """Report: one row per account, orphans kept, with the owner's name,
+    contact, status, age and tenure.  ``date_closed`` is text, ``Still Open``
+    for open accounts.  Owners, entities and contacts are one row per key,
+    so the account rows are never multiplied."""
+    contacts = member_contacts(member, entity, phone_number)
+    ent = entity.withColumnRenamed("entity_id", "member_entity_id").select(
+        TENANT, "member_entity_id", "dob", "address1", "name_first", "name_middle", "name_last"
+    )
+    owners = member.join(ent, [TENANT, "member_entity_id"], "left")
+    joined = account.join(owners, [TENANT, "member_number"], "left").join(
+        contacts.drop("member_entity_id"), [TENANT, "member_number"], "left"
+    )
+    kind = code("discriminator")
+    age = age_years(cfg)
+    names = name_columns()
+    days = F.datediff(dlit(cfg.as_of), F.col("join_date"))
+    strict = status_columns(None)["member_status"]
+    return joined.select(
+        TENANT,
+        "account_id",
+        "account_number",
+        F.coalesce(F.col("description"), F.lit("")).alias("description"),
+        "current_balance",
+        F.coalesce(F.date_format("date_closed", "yyyy-MM-dd"), F.lit("Still Open")).alias("date_closed"),
+        "date_opened",
+        F.when(F.col("date_closed").isNull(), "Active").otherwise("Closed").alias("product_status"),
+        F.coalesce(*[F.when(kind == k, v) for k, v in DETAIL_PRODUCT_TYPES.items()]).alias("product_type"),
+        "member_id",
+        "member_number",
+        F.col("phone").alias("member_phone"),
+        F.col("email").alias("member_email"),
+        *[v.alias(k) for k, v in _flag_labels().items()],
+        strict.alias("member_status"),
+        "address1",
+        age.alias("age"),
+        age_band(age, lettered=True).alias("age_group"),
+        names["full_name"].alias("full_name"),
+        "join_date",
+        below(days, TENURE_BANDS, TENURE_DEFAULT).alias("member_tenure_category"),
+        member_type_label().alias("member_type"),
+        F.when(F.col("home_bank_date").isNotNull(), "Active").otherwise("Inactive").alias("online_banking_status"),
+    )
+
+
+def member_profile(
+    member: DataFrame,
+    entity: DataFrame,
+    account: DataFrame,
+    phone_number: DataFrame,
+    eligibility_group: DataFrame,
+    cfg: ReportConfig,
+    ordered: bool = False,
+) -> DataFrame:
+    """Report: one row per member with names, contact, credit band, status,
+    tenure, demographics, address, branch, eligibility group, holdings,
+    engagement and attrition.
+
+    Account holdings and closures are aggregated per member once and joined
+    back; contacts are reduced to one row per member.  ``typed_members_only``
+    keeps only members with a number and a type.
+    """
+    m = member
+    if cfg.typed_members_only:
+        m = m.filter(F.col("member_number").isNotNull() & F.col("member_type").isNotNull())
+    ent = entity.withColumnRenamed("entity_id", "member_entity_id")
+    contacts = member_contacts(m, entity, phone_number).drop("member_entity_id")
+    mix = member_product_mix(m, account).drop("open_accounts")
+    counts = member_open_accounts(account).select(TENANT, "member_number", "open_accounts")
+    closures = account.groupBy(TENANT, "member_number").agg(F.max("date_closed").alias("_last_closed"))
+    groups = eligibility_group.select(
+        TENANT, "eligibility_group_id", F.col("description").alias("_group")
+    ).dropDuplicates([TENANT, "eligibility_group_id"])
+    joined = (
+        m.join(ent, [TENANT, "member_entity_id"], "left")
+        .join(contacts, [TENANT, "member_number"], "left")
+        .join(mix, [TENANT, "member_number"], "left")
+        .join(counts, [TENANT, "member_number"], "left")
+        .join(closures, [TENANT, "member_number"], "left")
+        .join(groups, [TENANT, "eligibility_group_id"], "left")
+    )
+    names = name_columns()
+    addr = address_columns()
+    age = age_years(cfg)
+    days = F.datediff(dlit(cfg.as_of), F.col("join_date"))
+    flag = norm("inactive_flag")
+    last = F.col("last_nondiv_activity")
+    d30 = F.date_sub(dlit(cfg.as_of), 30)
+    d90 = F.date_sub(dlit(cfg.as_of), 90)
+    open_n = F.coalesce(F.col("open_accounts"), F.lit(0))
+    gone = F.col("all_accounts_closed") == 1
+    attrition_date = F.when(gone, F.col("_last_closed"))
+    lifespan = F.datediff(attrition_date, F.col("join_date"))
+
+    def activity(since: Column) -> Column:
+        return F.when(last >= since, "Active").when(last.isNotNull(), "Inactive").otherwise("Unknown")
+
+    kinds = [F.coalesce(F.col(n), F.lit(0)) for n in ("savings", "checking", "loans", "certificates")]
+    out = joined.select(
+        TENANT,
+        F.col("member_number").alias("member_id"),
+        names["first_name"].alias("first_name"),
+        names["middle_name"].alias("middle_name"),
+        names["last_name"].alias("last_name"),
+        "preferred_name",
+        F.col("phone").alias("member_phone"),
+        F.col("email").alias("member_email"),
+        "credit_score",
+        "credit_score_code",
+        "credit_score_date",
+        score_band().alias("credit_score_category"),
+        names["full_name"].alias("full_name"),
+        age.alias("age"),
+        status_columns(None)["member_status"].alias("member_status"),
+        F.when(flag == "I", "Inactive").otherwise("Active").alias("member_flag_status"),
+        *[v.alias(k) for k, v in _flag_labels().items()],
+        member_type_label().alias("member_type"),
+        "join_date",
+        F.year("join_date").alias("join_year"),
+        F.quarter("join_date").alias("join_quarter"),
+        F.month("join_date").alias("join_month"),
+        days.alias("member_tenure_days"),
+        below(days, TENURE_BANDS, TENURE_DEFAULT).alias("member_tenure_category"),
+        gender_label().alias("gender"),
+        age_band(age).alias("age_group"),
+        addr["address"].alias("address1"),
+        addr["city"].alias("city"),
+        addr["state"].alias("state"),
+        addr["zip"].alias("zip_code"),
+        addr["country"].alias("country"),
+        addr["city_state"].alias("city_state"),
+        addr["address_kind"].alias("address_type_used"),
+        F.col("branch_number").alias("branch"),
+        F.coalesce(F.col("_group"), F.lit("Unknown")).alias("eligibility_group"),
+        F.when(F.col("home_bank_date").isNotNull(), "Active").otherwise("Inactive").alias("online_banking_status"),
+        activity(d30).alias("activity_30_days"),
+        activity(d90).alias("activity_90_days"),
+        open_n.alias("total_account_count"),
+        kinds[0].alias("savings_accounts_count"),
+        kinds[1].alias("checking_accounts_count"),
+        kinds[2].alias("loan_accounts_count"),
+        kinds[3].alias("certificate_accounts_count"),
+        *[(k > 0).alias(f"has_{n}") for k, n in zip(kinds, ("savings", "checking", "loans", "certificates"))],
+        F.coalesce(F.col("kinds_held"), F.lit(0)).alias("distinct_product_types_count"),
+        (kinds[0] + kinds[1] + kinds[2] + kinds[3]).alias("total_products_by_type"),
+        F.coalesce(F.col("product_mix"), F.lit("No Products")).alias("product_relationship_category"),
+        (
+            F.when(F.col("home_bank_date").isNotNull(), 40).otherwise(0)
+            + F.when(last >= d30, 30).otherwise(0)
+            + F.when(last >= d90, 20).otherwise(0)
+            + F.when(open_n > 1, 10).otherwise(0)
+        ).alias("engagement_score"),
+        F.col("last_nondiv_activity").alias("last_activity_date"),
+        F.col("home_bank_date").alias("last_online_banking_date"),
+        F.when(gone, "Yes").otherwise("No").alias("all_accounts_closed_legacy"),
+        attrition_date.alias("attrition_date"),
+        lifespan.alias("member_lifespan_days"),
+        F.when(lifespan.isNotNull(), below(lifespan, ATTRITION_BANDS, ATTRITION_DEFAULT)).alias("attrition_category"),
+        F.lit(cfg.as_of).alias("data_extract_date"),
+    )
+    if ordered:
+        out = out.orderBy("member_id")
+    return out

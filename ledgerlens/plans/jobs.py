@@ -15,6 +15,7 @@ from ..operators import cards as crd
 from ..operators import delinquency as dq
 from ..operators import deposits as dep
 from ..operators import dividends as div
+from ..operators import holdings as hld
 from ..operators import ledger as gl
 from ..operators import loans as lns
 from ..operators import members as mem
@@ -464,3 +465,38 @@ def delinquency_month_over_month(spark: SparkSession, source_dir: str, cfg: Repo
         contacts(t),
         cfg,
     )
+
+
+# ------------------------------------------------------ reports on members
+
+
+def member_details(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return mem.member_details(t.account, t.cu_member, t.entity, t.optional("phone_number"), cfg)
+
+
+def member_profile(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return mem.member_profile(
+        t.cu_member, t.entity, t.account, t.optional("phone_number"), t.optional("eligibility_group"), cfg
+    )
+
+
+# ----------------------------------------------------------------- holdings
+
+
+def holdings(t: Tables, cfg: ReportConfig) -> DataFrame:
+    return hld.product_holdings(t.account, t.account_loan, t.eft_card_file, journal(t), cfg)
+
+
+def product_holdings(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return holdings(tables(spark, source_dir), cfg)
+
+
+def live_product_count(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return hld.live_product_count(holdings(tables(spark, source_dir), cfg))
+
+
+def product_overview(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir)
+    return hld.product_overview(holdings(t, cfg), t.cu_member, contacts(t))

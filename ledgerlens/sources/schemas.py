@@ -108,6 +108,7 @@ SCHEMAS: dict[str, T.StructType] = {
     # Tables that some institutions deliver and the reports can use when present.
     "phone_number": _schema("credit_union string, entity_id long, primary_phone int, phone_number string"),
     "member_application": _schema("credit_union string, member_number long"),
+    "eligibility_group": _schema("credit_union string, eligibility_group_id long, description string"),
     "branch_config": _schema("credit_union string, branch_config_id long, branch_entity_id long, branch_number string"),
     "loan_application": _schema(
         "credit_union string, loan_application_id long, member_number long, account_id long,"

@@ -22,12 +22,12 @@ JOB_NAMES = sorted(
 
 # Grain of some reports: their rows are unique on these columns.
 GRAIN = {
-    "member_profile": ["credit_union", "member_number"],
+    "member_profile": ["credit_union", "member_id"],
     "member_details": ["credit_union", "account_id"],
     "member_transactions": ["credit_union", "member_number"],
     "deposit_accounts": ["credit_union", "account_id"],
     "loan_portfolio": ["credit_union", "account_id"],
-    "product_overview": ["credit_union", "product_id"],
+    "product_overview": ["credit_union", "table_name_origin", "product_id"],
     "gl_journal": ["credit_union", "transaction_id"],
     "dividend_payments": ["credit_union", "transaction_history_id"],
     "delinquency_history": ["credit_union", "account_id", "record_date"],
