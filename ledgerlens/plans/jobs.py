@@ -8,6 +8,9 @@ Nothing is collected; the caller writes or displays the DataFrame.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, ReportConfig
@@ -19,6 +22,8 @@ from ..operators import holdings as hld
 from ..operators import ledger as gl
 from ..operators import loans as lns
 from ..operators import members as mem
+from ..session import checkpoint_root
+from ..sources import ingest as ing
 from ..sources.clean import clean_ledger, clean_transactions
 from ..sources.tables import Tables
 
@@ -500,3 +505,91 @@ def live_product_count(spark: SparkSession, source_dir: str, cfg: ReportConfig =
 def product_overview(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
     return hld.product_overview(holdings(t, cfg), t.cu_member, contacts(t))
+
+
+# ------------------------------------------------------------------- ingest
+
+
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` in the cluster's shared checkpoint storage."""
+    return os.path.join(checkpoint_root(spark), "ledgerlens", job, uuid.uuid4().hex)
+
+
+JOURNAL_COLUMNS = [
+    "credit_union",
+    "transaction_history_id",
+    "account_id",
+    "member_id",
+    "tran_code",
+    "total_amount",
+    "date_effective",
+    "date_actual",
+    "void_flag",
+    "modified_timestamp",
+    "month",
+]
+
+
+def ingest_transaction_history(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    out = output_folder(spark, "ingest_transaction_history")
+    journal_rows = ing.ingest_transaction_history(
+        spark, os.path.join(source_dir, "transaction_history.parquet"), os.path.join(out, "journal")
+    )
+    return journal_rows.select(*JOURNAL_COLUMNS)
+
+
+def ingest_gl_history(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    out = output_folder(spark, "ingest_gl_history")
+    rows = ing.ingest_gl_history(spark, os.path.join(source_dir, "gl_history.parquet"), os.path.join(out, "ledger"))
+    return rows.select(
+        "credit_union",
+        "record_number",
+        "gl_account_number",
+        "gl_major",
+        "amount",
+        "effective_date",
+        "status",
+        "source",
+        "entry_desc",
+        "version",
+        "month",
+    )
+
+
+def ingest_eom_loan(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    out = output_folder(spark, "ingest_eom_loan")
+    rows = ing.ingest_eom_loan(spark, os.path.join(source_dir, "eom_loan.parquet"), os.path.join(out, "snapshots"))
+    return rows.select(
+        "credit_union",
+        "account_id",
+        "record_date",
+        "account_type",
+        "balance",
+        "next_payment_date",
+        "date_closed",
+        "is_month_end",
+        "dpd",
+    )
+
+
+def normalise_accounts(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    out = output_folder(spark, "normalise_accounts")
+    rows = ing.normalise_accounts(
+        spark,
+        os.path.join(source_dir, "account.parquet"),
+        os.path.join(source_dir, "cu_member.parquet"),
+        os.path.join(out, "account"),
+        os.path.join(out, "orphans"),
+    )
+    return rows.select(
+        "credit_union",
+        "account_id",
+        "member_number",
+        "discriminator",
+        "account_type",
+        "status",
+        "access_control",
+        "description",
+        "owner_found",
+        "is_open",
+    )
