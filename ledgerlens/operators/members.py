@@ -240,26 +240,26 @@ def member_addresses(entity: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ contacts
 
 
-def member_contacts(member: DataFrame, entity: DataFrame, phone_number: DataFrame) -> DataFrame:
-    """One primary phone and the first e-mail per member; members without either kept.
+def entity_contacts(entity: DataFrame, phone_number: DataFrame) -> DataFrame:
+    """One primary phone and the e-mail per entity, keyed as ``member_entity_id``.
 
     Several primary phones would multiply member rows, so the greatest number
-    is kept.  The phones are reduced per entity before the join.
+    is kept; phones are reduced per entity before the join.
     """
     phones = (
         phone_number.filter(F.col("primary_phone") == 1)
-        .groupBy(TENANT, "entity_id")
+        .groupBy(TENANT, F.col("entity_id").alias("member_entity_id"))
         .agg(F.max(text("phone_number")).alias("phone"))
     )
     ent = entity.select(TENANT, F.col("entity_id").alias("member_entity_id"), text("email1").alias("email"))
+    return ent.join(phones, [TENANT, "member_entity_id"], "left")
+
+
+def member_contacts(member: DataFrame, entity: DataFrame, phone_number: DataFrame) -> DataFrame:
+    """One primary phone and the first e-mail per member; members without either kept."""
     return (
         member.select(TENANT, "member_number", "member_entity_id")
-        .join(ent, [TENANT, "member_entity_id"], "left")
-        .join(
-            phones.withColumnRenamed("entity_id", "member_entity_id"),
-            [TENANT, "member_entity_id"],
-            "left",
-        )
+        .join(entity_contacts(entity, phone_number), [TENANT, "member_entity_id"], "left")
         .select(TENANT, "member_number", "phone", "email")
     )
 
@@ -613,14 +613,13 @@ def member_details(
     contact, status, age and tenure.  ``date_closed`` is text, ``Still Open``
     for open accounts.  Owners, entities and contacts are one row per key,
     so the account rows are never multiplied."""
-    contacts = member_contacts(member, entity, phone_number)
     ent = entity.withColumnRenamed("entity_id", "member_entity_id").select(
         TENANT, "member_entity_id", "dob", "address1", "name_first", "name_middle", "name_last"
     )
-    owners = member.join(ent, [TENANT, "member_entity_id"], "left")
-    joined = account.join(owners, [TENANT, "member_number"], "left").join(
-        contacts.drop("member_entity_id"), [TENANT, "member_number"], "left"
+    owners = member.join(ent, [TENANT, "member_entity_id"], "left").join(
+        entity_contacts(entity, phone_number), [TENANT, "member_entity_id"], "left"
     )
+    joined = account.join(owners, [TENANT, "member_number"], "left")
     kind = code("discriminator")
     age = age_years(cfg)
     names = name_columns()
@@ -673,20 +672,23 @@ def member_profile(
     m = member
     if cfg.typed_members_only:
         m = m.filter(F.col("member_number").isNotNull() & F.col("member_type").isNotNull())
-    ent = entity.withColumnRenamed("entity_id", "member_entity_id")
-    contacts = member_contacts(m, entity, phone_number).drop("member_entity_id")
-    mix = member_product_mix(m, account).drop("open_accounts")
-    counts = member_open_accounts(account).select(TENANT, "member_number", "open_accounts")
-    closures = account.groupBy(TENANT, "member_number").agg(F.max("date_closed").alias("_last_closed"))
+    ent = entity.withColumnRenamed("entity_id", "member_entity_id").drop("email1")
+    contacts = entity_contacts(entity, phone_number)
+    disc = code("discriminator")
+    is_open = F.col("date_closed").isNull()
+    acct = F.col("account_id")
+    summary = account.groupBy(TENANT, "member_number").agg(
+        F.count_distinct(F.when(is_open, acct)).alias("open_accounts"),
+        *[F.count_distinct(F.when(is_open & (disc == k), acct)).alias(n) for k, n in MIX_KINDS],
+        F.max("date_closed").alias("_last_closed"),
+    )
     groups = eligibility_group.select(
         TENANT, "eligibility_group_id", F.col("description").alias("_group")
     ).dropDuplicates([TENANT, "eligibility_group_id"])
     joined = (
         m.join(ent, [TENANT, "member_entity_id"], "left")
-        .join(contacts, [TENANT, "member_number"], "left")
-        .join(mix, [TENANT, "member_number"], "left")
-        .join(counts, [TENANT, "member_number"], "left")
-        .join(closures, [TENANT, "member_number"], "left")
+        .join(contacts, [TENANT, "member_entity_id"], "left")
+        .join(summary, [TENANT, "member_number"], "left")
         .join(groups, [TENANT, "eligibility_group_id"], "left")
     )
     names = name_columns()
@@ -706,6 +708,7 @@ def member_profile(
         return F.when(last >= since, "Active").when(last.isNotNull(), "Inactive").otherwise("Unknown")
 
     kinds = [F.coalesce(F.col(n), F.lit(0)) for n in ("savings", "checking", "loans", "certificates")]
+    kinds_held = sum((F.when(k > 0, 1).otherwise(0) for k in kinds), F.lit(0)).cast(T.IntegerType())
     out = joined.select(
         TENANT,
         F.col("member_number").alias("member_id"),
@@ -751,9 +754,14 @@ def member_profile(
         kinds[2].alias("loan_accounts_count"),
         kinds[3].alias("certificate_accounts_count"),
         *[(k > 0).alias(f"has_{n}") for k, n in zip(kinds, ("savings", "checking", "loans", "certificates"))],
-        F.coalesce(F.col("kinds_held"), F.lit(0)).alias("distinct_product_types_count"),
+        kinds_held.alias("distinct_product_types_count"),
         (kinds[0] + kinds[1] + kinds[2] + kinds[3]).alias("total_products_by_type"),
-        F.coalesce(F.col("product_mix"), F.lit("No Products")).alias("product_relationship_category"),
+        F.when(open_n == 0, "No Products")
+        .when(kinds_held == 1, "Single Product")
+        .when(kinds_held.between(2, 3), "Multi Product")
+        .when(kinds_held == 4, "Full Relationship")
+        .otherwise("Unknown")
+        .alias("product_relationship_category"),
         (
             F.when(F.col("home_bank_date").isNotNull(), 40).otherwise(0)
             + F.when(last >= d30, 30).otherwise(0)

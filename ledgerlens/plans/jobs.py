@@ -22,7 +22,7 @@ from ..operators import holdings as hld
 from ..operators import ledger as gl
 from ..operators import loans as lns
 from ..operators import members as mem
-from ..session import checkpoint_root
+from ..session import checkpoint_root, materialize
 from ..sources import ingest as ing
 from ..sources.clean import clean_ledger, clean_transactions
 from ..sources.tables import Tables
@@ -339,10 +339,10 @@ def dividend_payments(spark: SparkSession, source_dir: str, cfg: ReportConfig =
 # -------------------------------------------------------------- delinquency
 
 
-def book(t: Tables, cfg: ReportConfig, months: list | None = None) -> DataFrame:
-    return dq.loan_book(
-        t.eom_loan, t.account, t.account_loan, t.account_types, t.cu_member, t.entity, cfg, months
-    )
+def book(t: Tables, cfg: ReportConfig, months: list | None = None, reused: bool = False) -> DataFrame:
+    """The month-end loan book; materialised once when several branches read it."""
+    rows = dq.loan_book(t.eom_loan, t.account, t.account_loan, t.account_types, t.cu_member, t.entity, cfg, months)
+    return materialize(rows) if reused else rows
 
 
 def last_two(cfg: ReportConfig) -> list:
@@ -366,7 +366,7 @@ def first_payment_default(spark: SparkSession, source_dir: str, cfg: ReportConfi
 
 
 def portfolio_balance_share(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.portfolio_balance_share(book(tables(spark, source_dir), cfg))
+    return dq.portfolio_balance_share(book(tables(spark, source_dir), cfg, reused=True))
 
 
 def delinquency_transitions(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -375,7 +375,7 @@ def delinquency_transitions(spark: SparkSession, source_dir: str, cfg: ReportCon
 
 def deferment_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
-    return dq.deferment_at_snapshot(book(t, cfg), t.loan_deferment)
+    return dq.deferment_at_snapshot(book(t, cfg, reused=True), t.loan_deferment)
 
 
 def skip_payments_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -385,7 +385,7 @@ def skip_payments_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportC
 
 def payment_relief_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
-    return dq.payment_relief_status(book(t, cfg), t.loan_deferment, t.optional("loan_skip_payment"))
+    return dq.payment_relief_status(book(t, cfg, reused=True), t.loan_deferment, t.optional("loan_skip_payment"))
 
 
 def borrower_segments(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -405,7 +405,7 @@ def borrower_context(spark: SparkSession, source_dir: str, cfg: ReportConfig = D
 
 
 def delinquency_roll(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.delinquency_roll(book(tables(spark, source_dir), cfg, last_two(cfg)), cfg)
+    return dq.delinquency_roll(book(tables(spark, source_dir), cfg, last_two(cfg), reused=True), cfg)
 
 
 def member_loan_exposure(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -450,14 +450,14 @@ def skip_payment_summary(spark: SparkSession, source_dir: str, cfg: ReportConfig
 def delinquency_history(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
     return dq.delinquency_history(
-        book(t, cfg), t.loan_deferment, t.optional("loan_skip_payment"), contacts(t), cfg
+        book(t, cfg, reused=True), t.loan_deferment, t.optional("loan_skip_payment"), contacts(t), cfg
     )
 
 
 def delinquency_month_over_month(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
     return dq.delinquency_month_over_month(
-        book(t, cfg, last_two(cfg)),
+        book(t, cfg, last_two(cfg), reused=True),
         t.eom_loan,
         t.account,
         t.loan_deferment,

@@ -7,7 +7,7 @@ of all rows and one business account a tenth of all postings.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 REPORT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -40,3 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
     return root.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from it.
+
+    Used for an intermediate that several branches of a report read (the
+    month-end loan book): it is computed once instead of once per branch,
+    its lineage is cut, and the written copy survives the loss of executors.
+    """
+    return df.checkpoint(eager=True)
