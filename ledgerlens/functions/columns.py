@@ -54,7 +54,7 @@ def ladder(value: Column, steps: Sequence[tuple], default: str | Column | None =
     """Label ``value`` by ordered ``(lower, upper, label)`` steps, bounds inclusive.
 
     ``None`` as a bound means open on that side.  The first matching step wins,
-    so gaps between steps fall through to ``default``, as the source rules do.
+    so gaps between steps fall through to ``default``, as the business rules do.
     """
     expr = None
     for lo, hi, label in steps:

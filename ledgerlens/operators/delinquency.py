@@ -5,7 +5,7 @@ member exposure, collections, queues, charge-off recovery and book totals,
 and the two delinquency reports.
 
 ``dpd`` is the snapshot date minus the next payment date, in days.  The
-month-ends are literals computed from ``as_of`` on the driver, so the filter
+month-ends are literals computed from ``as_of`` before the query runs, so the filter
 on ``record_date`` is an IN list that reaches the Parquet scan.
 """
 
@@ -157,7 +157,7 @@ EXPOSURE_BANDS = [
 
 def _bands(value: Column, steps, default: str, strict_last: bool = True) -> Column:
     """Ordered (low, high, label) bands with inclusive bounds; the open last
-    band is strict (``> low``) as in the source rules."""
+    band is strict (``> low``), as the business rules are written."""
     expr = None
     for i, (lo, hi, label) in enumerate(steps):
         last_open = hi is None and i == len(steps) - 1
@@ -636,7 +636,7 @@ def risk_columns() -> dict[str, Column]:
 def loan_risk_ratios(book: DataFrame) -> DataFrame:
     """Utilisation, paydown, payment-to-balance and term-elapsed ratios (%)
     with their bands, and a combined risk level.  Band edges have gaps, as
-    the source rules do (25.004 falls to Unknown)."""
+    the business rules do (25.004 falls to Unknown)."""
     cols = risk_columns()
     return book.select(*BOOK_KEY, *[v.alias(k) for k, v in cols.items()])
 

@@ -105,7 +105,7 @@ def gl_running_balance(grid: DataFrame) -> DataFrame:
 
 # Balance sheet sub-categories by integer range and the sign of the running
 # balance, first match wins (the investment and property ranges lie inside
-# the loan range and so never match, as in the source rules).
+# the loan range and so never match, as the business rule is written).
 BALANCE_SUBCATEGORIES = [
     ("B", 701, 799, ">", "ASSETS - Loans to Members"),
     ("B", 740, 750, ">", "ASSETS - Investments"),
@@ -788,6 +788,6 @@ def certificate_dividend_reconciliation(
 ) -> DataFrame:
     """Report: monthly certificate dividends paid against accrued; months
     with only accruals are kept.  The variance subtracts the accrual from a
-    paid figure already net of it, as the source rule does."""
+    paid figure already net of it, as the business rule is written."""
     out = accrual_variance_alerts(accrual_totals(ledger, account_types, "CERT", cfg), "CERT", cfg)
     return out.orderBy(F.col("month").desc()) if ordered else out
