@@ -119,7 +119,9 @@ def physical_card_columns(cfg: ReportConfig) -> dict[str, Column]:
 
 def physical_cards(eft_card_file: DataFrame, card_product: DataFrame) -> DataFrame:
     cards = eft_card_file.withColumn("_type", F.upper(F.trim("card_type")))
-    return cards.join(card_products(card_product), "_type", "inner")
+    # The product lookup is fixed (one row per card type); broadcast, since
+    # the join key is the card type alone and most cards share a few types.
+    return cards.join(F.broadcast(card_products(card_product)), "_type", "inner")
 
 
 def physical_card_status(eft_card_file: DataFrame, card_product: DataFrame, cfg: ReportConfig) -> DataFrame:

@@ -211,7 +211,7 @@ def loan_book(
     ).dropDuplicates([TENANT, "_type"])
     snaps = (
         snaps.withColumn("_type", code("account_type"))
-        .join(types, [TENANT, "_type"], "inner")
+        .join(F.broadcast(types), [TENANT, "_type"], "inner")
         .filter(~F.coalesce(F.col("_card_flag"), F.lit("N")).isin(*cfg.card_flag_codes))
     )
     acct = account.select(
@@ -359,7 +359,8 @@ def month_totals(book: DataFrame) -> DataFrame:
     The result has one row per (tenant, month-end), a number fixed by the
     tenants and the months in range, so joining it back is cheap whatever the
     book's size; the plain window over (tenant, month) would instead put a
-    whole month of a large tenant into one task."""
+    whole month of a large tenant into one task.  Callers broadcast it for
+    the same reason: a shuffle join on (tenant, month-end) would do the same."""
     late = F.col("dpd") > 0
     return book.groupBy(TENANT, "record_date").agg(
         F.sum("balance").alias("_total"),
@@ -379,7 +380,7 @@ def portfolio_balance_share(book: DataFrame) -> DataFrame:
     """Each loan's fraction of its tenant-month's book balance, and of the
     late balance for late loans (NULL otherwise).  Never mixes tenants."""
     cols = share_columns()
-    return book.join(month_totals(book), [TENANT, "record_date"], "left").select(
+    return book.join(F.broadcast(month_totals(book)), [TENANT, "record_date"], "left").select(
         *BOOK_KEY, *[v.alias(k) for k, v in cols.items()]
     )
 
@@ -761,7 +762,7 @@ def collection_activity(collection_history: DataFrame, actions: DataFrame, cfg:
     ).dropDuplicates([TENANT, "collection_custom_action_id"])
     h = collection_history.filter(
         F.col("created_timestamp") >= F.date_sub(as_of, 90).cast(T.TimestampNTZType())
-    ).join(acts, [TENANT, "collection_custom_action_id"], "left")
+    ).join(F.broadcast(acts), [TENANT, "collection_custom_action_id"], "left")
     ts = F.col("created_timestamp")
     promise = F.col("promise_to_pay") == 1
     due = promise & (F.col("promise_to_pay_date") >= as_of) & (F.col("promise_to_pay_date") <= F.date_add(as_of, 30))
@@ -796,7 +797,7 @@ def collection_queue_status(bridge: DataFrame, queues: DataFrame, cfg: ReportCon
         F.col("days_delinquent_beg").alias("queue_min_days"),
         F.col("days_delinquent_end").alias("queue_max_days"),
     ).dropDuplicates([TENANT, "collection_queue_id"])
-    return bridge.join(q, [TENANT, "collection_queue_id"], "inner").select(
+    return bridge.join(F.broadcast(q), [TENANT, "collection_queue_id"], "inner").select(
         TENANT,
         "account_id",
         "collection_queue_id",
@@ -985,7 +986,7 @@ def delinquency_history(
     """
     w = Window.partitionBy(TENANT, "account_id").orderBy("record_date")
     rank = rank_column()
-    base = book.join(month_totals(book), [TENANT, "record_date"], "left").withColumn("rank", rank)
+    base = book.join(F.broadcast(month_totals(book)), [TENANT, "record_date"], "left").withColumn("rank", rank)
     base = base.withColumn("previous_rank", F.lag("rank").over(w))
     relief = with_relief(book, loan_deferment, loan_skip_payment)
     base = base.join(relief, BOOK_KEY, "left").join(contacts, [TENANT, "member_number"], "left")
@@ -1071,7 +1072,8 @@ def delinquency_month_over_month(
 
     Everything keyed by loan is joined once on (tenant, account); the member
     exposure on (tenant, member); the per-tenant totals (one row per tenant)
-    last.
+    last, broadcast, since a shuffle on the tenant alone would send a whole
+    institution's loans to one task.
     """
     m2, m1 = book_month_ends(cfg, 2)
     book2 = book.filter(F.col("record_date").isin(m1, m2))
@@ -1122,8 +1124,8 @@ def delinquency_month_over_month(
         .join(skips, [TENANT, "account_id"], "left")
         .join(exposure, [TENANT, "member_number"], "left")
         .join(contacts, [TENANT, "member_number"], "left")
-        .join(totals, [TENANT], "left")
-        .join(change, [TENANT], "left")
+        .join(F.broadcast(totals), [TENANT], "left")
+        .join(F.broadcast(change), [TENANT], "left")
     )
     as_of = dlit(cfg.as_of)
     end = F.col("end_deferment_date")

@@ -140,7 +140,8 @@ def _with_gl(rows: DataFrame, chart: DataFrame) -> DataFrame:
         F.col("description").alias("gl_account_description"),
         F.col("short_desc").alias("gl_account_short_desc"),
     ).dropDuplicates([TENANT, "gl_chart_of_account_id"])
-    return rows.join(gl, [TENANT, "gl_chart_of_account_id"], "left")
+    # Broadcast the fixed chart: dividend postings all land on a few GL accounts.
+    return rows.join(F.broadcast(gl), [TENANT, "gl_chart_of_account_id"], "left")
 
 
 def dividend_classification(journal: DataFrame, account: DataFrame, chart: DataFrame, cfg: ReportConfig) -> DataFrame:

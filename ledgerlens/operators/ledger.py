@@ -275,7 +275,9 @@ def lines_with_chart(ledger: DataFrame, chart: DataFrame) -> DataFrame:
         F.col("controlled").alias("account_controlled"),
         F.lit(True).alias("_known"),
     )
-    return ledger.withColumn("_key", gl_key("gl_account_number")).join(ch, [TENANT, "_key"], "left")
+    # The chart is a fixed lookup; broadcast, since one cash-clearing account
+    # alone carries about an eighth of all ledger lines.
+    return ledger.withColumn("_key", gl_key("gl_account_number")).join(F.broadcast(ch), [TENANT, "_key"], "left")
 
 
 def impact_columns() -> dict[str, Column]:
@@ -517,7 +519,9 @@ def lines_with_branch(ledger: DataFrame, branch_config: DataFrame, entity: DataF
             F.coalesce(F.col("_bname"), F.lit("Unknown Branch")).alias("branch_name"),
         )
     )
-    return ledger.join(branches, [TENANT, "branch_config_id"], "left").withColumn(
+    # Broadcast: a few branches per tenant, and the head office books about
+    # half of all lines, which a shuffle on the branch would put in one task.
+    return ledger.join(F.broadcast(branches), [TENANT, "branch_config_id"], "left").withColumn(
         "branch_name", F.coalesce(F.col("branch_name"), F.lit("Unknown Branch"))
     )
 
@@ -674,7 +678,7 @@ def _accrual_lines(ledger: DataFrame, account_types: DataFrame, category: str, c
     status = F.col("status")
     keep = status.isin("P") | status.isNull() if cfg.posted_only else (status != "D")
     lines = ledger.filter(keep).withColumn("_key", gl_key("gl_account_number"))
-    return lines.join(accrual_roles(account_types, category), [TENANT, "_key"], "inner")
+    return lines.join(F.broadcast(accrual_roles(account_types, category)), [TENANT, "_key"], "inner")
 
 
 def accrual_totals(ledger: DataFrame, account_types: DataFrame, category: str, cfg: ReportConfig) -> DataFrame:

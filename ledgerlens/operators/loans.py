@@ -76,7 +76,7 @@ def loan_bureau_category(account: DataFrame, account_types: DataFrame, cfg: Repo
     kind = code("discriminator")
     acct_type = code("account_type")
     loans = loans_of(account).withColumn("_type", acct_type)
-    joined = loans.join(product_lookup(account_types), [TENANT, "_type"], "left")
+    joined = loans.join(F.broadcast(product_lookup(account_types)), [TENANT, "_type"], "left")
     cb = bureau_code(kind, F.col("_type"), F.col("cb_loan_type"), cfg)
     return joined.select(
         TENANT,
@@ -228,7 +228,7 @@ def loan_portfolio(
         loans = loans.filter(kind == "L")
     how = "inner" if cfg.booked_loans_only else "left"
     joined = loans.join(account_loan, [TENANT, "account_id"], how).join(
-        product_lookup(account_types), [TENANT, "_type"], "left"
+        F.broadcast(product_lookup(account_types)), [TENANT, "_type"], "left"
     )
     cb = bureau_code(kind, F.col("_type"), F.col("cb_loan_type"), cfg)
     status = loan_status_columns(cfg)
@@ -293,7 +293,7 @@ def application_outcome(
         "incomplete_flag",
         F.col("description").alias("status_description"),
     ).dropDuplicates([TENANT, "loan_app_status_id"])
-    j = loan_application.join(status, [TENANT, "loan_app_status_id"], "left")
+    j = loan_application.join(F.broadcast(status), [TENANT, "loan_app_status_id"], "left")
     outcome = (
         F.when(F.col("approved_flag") == 1, "Approved")
         .when(F.col("adverse_action_flag") == 1, "Denied")
@@ -348,7 +348,7 @@ def loan_applications(
     )
     out = (
         loan_application.join(outcome, [TENANT, "loan_application_id"], "left")
-        .join(types, [TENANT, "loan_type_id"], "left")
+        .join(F.broadcast(types), [TENANT, "loan_type_id"], "left")
         .select(
             TENANT,
             "loan_application_id",

@@ -534,13 +534,17 @@ def member_transactions(
     days since the last posting.  One aggregate computes everything; the
     member table only adds the status.
     """
-    card_types = account_types.select(
-        TENANT, "account_type", (F.trim("credit_card") == "1").alias("_is_card")
-    ).withColumn("account_type", F.upper(F.trim("account_type")))
+    # One row per (tenant, product type) of the fixed product lookup, so the
+    # join never multiplies postings; broadcast, because postings crowd onto
+    # a handful of product types and a shuffle on the type would put each
+    # busy type into a single task.
+    card_types = account_types.groupBy(TENANT, F.upper(F.trim("account_type")).alias("account_type")).agg(
+        F.max(F.trim("credit_card") == "1").alias("_is_card")
+    )
     postings = member_postings(journal, account).withColumn(
         "account_type", F.upper(F.trim("account_type"))
     )
-    postings = postings.join(card_types, [TENANT, "account_type"], "left")
+    postings = postings.join(F.broadcast(card_types), [TENANT, "account_type"], "left")
     starts = period_starts(cfg)
     d = F.col("date_actual")
     card12 = F.coalesce(F.col("_is_card"), F.lit(False)) & (d >= starts["12m"])
@@ -682,6 +686,9 @@ def member_profile(
         *[F.count_distinct(F.when(is_open & (disc == k), acct)).alias(n) for k, n in MIX_KINDS],
         F.max("date_closed").alias("_last_closed"),
     )
+    # A code lookup of a few groups per tenant, broadcast: most members sit
+    # in one default group, which a shuffle on the group id would send to a
+    # single task.
     groups = eligibility_group.select(
         TENANT, "eligibility_group_id", F.col("description").alias("_group")
     ).dropDuplicates([TENANT, "eligibility_group_id"])
@@ -689,7 +696,7 @@ def member_profile(
         m.join(ent, [TENANT, "member_entity_id"], "left")
         .join(contacts, [TENANT, "member_entity_id"], "left")
         .join(summary, [TENANT, "member_number"], "left")
-        .join(groups, [TENANT, "eligibility_group_id"], "left")
+        .join(F.broadcast(groups), [TENANT, "eligibility_group_id"], "left")
     )
     names = name_columns()
     addr = address_columns()

@@ -2,7 +2,8 @@
 
 The tenant map and the institution table are tiny (one row per institution)
 and are reduced to one row per tenant code before the join, so a report's
-rows are never multiplied.  Codes are matched case-folded and trimmed.
+rows are never multiplied.  The lookup is broadcast: joined by shuffle on the
+tenant alone, the largest institution's rows would all go to one task.  Codes are matched case-folded and trimmed.
 """
 
 from __future__ import annotations
@@ -32,6 +33,6 @@ def tenant_lookup(tenant_map: DataFrame, credit_union_info: DataFrame, active_on
 def with_tenant(df: DataFrame, tenant_map: DataFrame, credit_union_info: DataFrame, active_only: bool = False) -> DataFrame:
     """``df`` with ``idfi`` and ``credit_union_name`` after ``credit_union``."""
     lookup = tenant_lookup(tenant_map, credit_union_info, active_only)
-    joined = df.withColumn("_code", F.upper(F.trim(TENANT))).join(lookup, "_code", "left").drop("_code")
+    joined = df.withColumn("_code", F.upper(F.trim(TENANT))).join(F.broadcast(lookup), "_code", "left").drop("_code")
     rest = [c for c in df.columns if c != TENANT]
     return joined.select(TENANT, "idfi", "credit_union_name", *rest)
