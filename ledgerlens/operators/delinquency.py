@@ -410,68 +410,99 @@ def delinquency_transitions(brackets: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- deferments
 
 
-def deferment_at_snapshot(book: DataFrame, loan_deferment: DataFrame) -> DataFrame:
+def _month_end_array(month_ends) -> Column:
+    """The book's month-ends as an array literal, oldest first."""
+    return F.array(*[dlit(d) for d in sorted(month_ends)])
+
+
+def deferment_at_snapshot(book: DataFrame, loan_deferment: DataFrame, month_ends) -> DataFrame:
     """The deferment covering each snapshot (start <= date <= end, NULL end
     open).  With several, the latest start wins, then the latest end (NULL
-    latest), then the latest creation time.  Deferments are few per loan, so
-    the interval join on (tenant, loan) stays small."""
-    keys = book.select(*BOOK_KEY)
-    d = loan_deferment.select(
+    latest), then the latest creation time.
+
+    ``month_ends`` are the dates the book was built on.  Each deferment is
+    expanded to the month-ends it covers (at most one row per month-end, so
+    the work stays linear in the deferments), the covering one is chosen per
+    (tenant, loan, month-end) with a map-side partial ``max_by``, and the
+    result is equi-joined to the book.  No snapshot is paired with every
+    deferment of its loan."""
+    start = F.col("start_date")
+    end = F.col("end_deferment_date")
+    covered = loan_deferment.select(
         TENANT,
         "account_id",
-        F.col("start_date").alias("_start"),
-        F.col("end_deferment_date").alias("_end"),
+        F.explode(
+            F.filter(_month_end_array(month_ends), lambda m: (start <= m) & (end.isNull() | (end >= m)))
+        ).alias("record_date"),
+        start.alias("_start"),
+        end.alias("_end"),
         F.col("created_timestamp").alias("_created"),
     )
-    rd = F.col("record_date")
-    covering = keys.join(d, [TENANT, "account_id"], "inner").filter(
-        (F.col("_start") <= rd) & (F.col("_end").isNull() | (F.col("_end") >= rd))
-    )
     order = F.struct(
         F.col("_start"),
         F.col("_end").isNull(),
         F.col("_end"),
         F.col("_created"),
     )
-    best = covering.groupBy(*BOOK_KEY).agg(F.max_by(F.struct("_start", "_end"), order).alias("_d"))
-    out = keys.join(best, BOOK_KEY, "left")
-    start = F.col("_d._start")
-    end = F.col("_d._end")
+    best = covered.groupBy(*BOOK_KEY).agg(F.max_by(F.struct("_start", "_end"), order).alias("_d"))
+    out = book.select(*BOOK_KEY).join(best, BOOK_KEY, "left")
+    rd = F.col("record_date")
+    d_start = F.col("_d._start")
+    d_end = F.col("_d._end")
     return out.select(
         *BOOK_KEY,
         F.col("_d").isNotNull().alias("has_deferment"),
-        start.alias("deferment_start"),
-        end.alias("deferment_end"),
-        F.datediff(F.coalesce(end, rd), start).alias("duration_days"),
+        d_start.alias("deferment_start"),
+        d_end.alias("deferment_end"),
+        F.datediff(F.coalesce(d_end, rd), d_start).alias("duration_days"),
     )
 
 
-def skip_payments_at_snapshot(book: DataFrame, loan_skip_payment: DataFrame) -> DataFrame:
+def skip_payments_at_snapshot(book: DataFrame, loan_skip_payment: DataFrame, month_ends) -> DataFrame:
     """Skip-payment history up to each snapshot: count, fees and last date
     of skips on or before it, whether one fell in the 3 months before it (and
     its date), and whether an uncompleted skip falls on or after it.  With no
     skips at all, count and recent flag are 0 and fees, dates and the active
-    flag are NULL."""
-    keys = book.select(*BOOK_KEY)
-    s = loan_skip_payment.select(TENANT, "account_id", "payment_to_skip", "fee_amount", "skip_completed")
+    flag are NULL.
+
+    ``month_ends`` are the dates the book was built on.  Every skip is
+    expanded once per month-end with its three tests (on or before, recent,
+    still to come), aggregated per (tenant, loan, month-end) with map-side
+    partial aggregation, and equi-joined to the book, so the work is linear
+    in the skips and no snapshot is paired with each skip of its loan."""
     rd = F.col("record_date")
     p = F.col("payment_to_skip")
+    per_end = loan_skip_payment.select(
+        TENANT,
+        "account_id",
+        F.explode(_month_end_array(month_ends)).alias("record_date"),
+        p,
+        "fee_amount",
+        "skip_completed",
+    )
     upto = p <= rd
     recent = (p >= F.add_months(rd, -3)) & upto
-    joined = keys.join(s, [TENANT, "account_id"], "left")
-    has_any = F.max(p.isNotNull())
-    agg = joined.groupBy(*BOOK_KEY).agg(
+    agg = per_end.groupBy(*BOOK_KEY).agg(
         F.count_if(upto).alias("skip_count"),
         F.sum(F.when(upto, F.col("fee_amount"))).cast(DEC25).alias("skip_fees"),
         F.max(F.when(upto, p)).alias("last_skip_date"),
         F.when(F.count_if(recent) > 0, 1).otherwise(0).alias("has_recent_skip"),
         F.max(F.when(recent, p)).alias("recent_skip_date"),
         F.when(
-            has_any,
+            F.max(p.isNotNull()),
             F.max(F.when((F.col("skip_completed") == 0) & (p >= rd), 1).otherwise(0)),
         ).alias("has_active_skip"),
     )
-    return agg
+    out = book.select(*BOOK_KEY).join(agg, BOOK_KEY, "left")
+    return out.select(
+        *BOOK_KEY,
+        F.coalesce(F.col("skip_count"), F.lit(0).cast(T.LongType())).alias("skip_count"),
+        "skip_fees",
+        "last_skip_date",
+        F.coalesce(F.col("has_recent_skip"), F.lit(0)).alias("has_recent_skip"),
+        "recent_skip_date",
+        "has_active_skip",
+    )
 
 
 RELIEF_LABELS = [
@@ -507,18 +538,21 @@ def relief_columns() -> dict[str, Column]:
     }
 
 
-def with_relief(book: DataFrame, loan_deferment: DataFrame, loan_skip_payment: DataFrame) -> DataFrame:
-    d = deferment_at_snapshot(book, loan_deferment)
-    s = skip_payments_at_snapshot(book, loan_skip_payment)
+def with_relief(book: DataFrame, loan_deferment: DataFrame, loan_skip_payment: DataFrame, month_ends) -> DataFrame:
+    d = deferment_at_snapshot(book, loan_deferment, month_ends)
+    s = skip_payments_at_snapshot(book, loan_skip_payment, month_ends)
     return d.join(s, BOOK_KEY, "left")
 
 
-def payment_relief_status(book: DataFrame, loan_deferment: DataFrame, loan_skip_payment: DataFrame) -> DataFrame:
+def payment_relief_status(
+    book: DataFrame, loan_deferment: DataFrame, loan_skip_payment: DataFrame, month_ends
+) -> DataFrame:
     """Relief status of each snapshot: an active deferment, an active skip, a
     skip in the last 3 months, a recently ended deferment, any history, or
-    none; and whether any of the first three applies."""
+    none; and whether any of the first three applies.  ``month_ends`` are the
+    dates the book was built on."""
     cols = relief_columns()
-    return with_relief(book, loan_deferment, loan_skip_payment).select(
+    return with_relief(book, loan_deferment, loan_skip_payment, month_ends).select(
         *BOOK_KEY, *[v.alias(k) for k, v in cols.items()]
     )
 
@@ -988,7 +1022,7 @@ def delinquency_history(
     rank = rank_column()
     base = book.join(F.broadcast(month_totals(book)), [TENANT, "record_date"], "left").withColumn("rank", rank)
     base = base.withColumn("previous_rank", F.lag("rank").over(w))
-    relief = with_relief(book, loan_deferment, loan_skip_payment)
+    relief = with_relief(book, loan_deferment, loan_skip_payment, book_month_ends(cfg))
     base = base.join(relief, BOOK_KEY, "left").join(contacts, [TENANT, "member_number"], "left")
     shares = share_columns()
     fp = first_payment_columns()

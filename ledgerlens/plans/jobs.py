@@ -375,17 +375,19 @@ def delinquency_transitions(spark: SparkSession, source_dir: str, cfg: ReportCon
 
 def deferment_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
-    return dq.deferment_at_snapshot(book(t, cfg, reused=True), t.loan_deferment)
+    return dq.deferment_at_snapshot(book(t, cfg, reused=True), t.loan_deferment, dq.book_month_ends(cfg))
 
 
 def skip_payments_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
-    return dq.skip_payments_at_snapshot(book(t, cfg), t.optional("loan_skip_payment"))
+    return dq.skip_payments_at_snapshot(book(t, cfg), t.optional("loan_skip_payment"), dq.book_month_ends(cfg))
 
 
 def payment_relief_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir)
-    return dq.payment_relief_status(book(t, cfg, reused=True), t.loan_deferment, t.optional("loan_skip_payment"))
+    return dq.payment_relief_status(
+        book(t, cfg, reused=True), t.loan_deferment, t.optional("loan_skip_payment"), dq.book_month_ends(cfg)
+    )
 
 
 def borrower_segments(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
