@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import ReportConfig
+from ..functions.aggregates import distinct_counts
 from ..functions.columns import code, dlit
 
 TENANT = "credit_union"
@@ -62,12 +63,15 @@ def member_account_stats(account: DataFrame, cfg: ReportConfig) -> DataFrame:
     dormant_before = F.date_sub(dlit(cfg.as_of), 90)
     dep = account.filter(is_deposit())
     last = F.col("last_activity")
-    out = dep.groupBy(TENANT, "member_number").agg(
-        F.count_distinct("account_id").alias("total"),
-        F.count_distinct(F.when(F.col("date_closed").isNotNull(), F.col("account_id"))).alias("closed"),
-        F.count_distinct(F.when(last.isNull() | (last < dormant_before), F.col("account_id"))).alias(
-            "dormant"
-        ),
+    out = distinct_counts(
+        dep,
+        [TENANT, "member_number"],
+        "account_id",
+        {
+            "total": F.lit(True),
+            "closed": F.col("date_closed").isNotNull(),
+            "dormant": last.isNull() | (last < dormant_before),
+        },
     )
     return out.withColumn("has_several", F.col("total") > 1)
 

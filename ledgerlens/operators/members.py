@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import ReportConfig
+from ..functions.aggregates import distinct_counts
 from ..functions.columns import below, cap_first, code, dlit, text
 
 TENANT = "credit_union"
@@ -273,10 +274,8 @@ def member_open_accounts(account: DataFrame) -> DataFrame:
     """Per (credit_union, member_number): open accounts in total and by kind."""
     disc = code("discriminator")
     open_acc = account.filter(F.col("date_closed").isNull())
-    aggs = [F.count_distinct("account_id").alias("open_accounts")]
-    for k, name in MIX_KINDS:
-        aggs.append(F.count_distinct(F.when(disc == k, F.col("account_id"))).alias(name))
-    return open_acc.groupBy(TENANT, "member_number").agg(*aggs)
+    tests = {"open_accounts": F.lit(True), **{name: disc == k for k, name in MIX_KINDS}}
+    return distinct_counts(open_acc, [TENANT, "member_number"], "account_id", tests)
 
 
 def member_product_mix(member: DataFrame, account: DataFrame) -> DataFrame:
@@ -680,11 +679,12 @@ def member_profile(
     contacts = entity_contacts(entity, phone_number)
     disc = code("discriminator")
     is_open = F.col("date_closed").isNull()
-    acct = F.col("account_id")
-    summary = account.groupBy(TENANT, "member_number").agg(
-        F.count_distinct(F.when(is_open, acct)).alias("open_accounts"),
-        *[F.count_distinct(F.when(is_open & (disc == k), acct)).alias(n) for k, n in MIX_KINDS],
-        F.max("date_closed").alias("_last_closed"),
+    summary = distinct_counts(
+        account,
+        [TENANT, "member_number"],
+        "account_id",
+        {"open_accounts": is_open, **{n: is_open & (disc == k) for k, n in MIX_KINDS}},
+        carry={"_last_closed": (F.col("date_closed"), "max")},
     )
     # A code lookup of a few groups per tenant, broadcast: most members sit
     # in one default group, which a shuffle on the group id would send to a
