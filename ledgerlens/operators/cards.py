@@ -4,9 +4,10 @@ card portfolio report.
 
 Physical cards come from ``eft_card_file`` and are classified through the
 global ``card_product`` lookup (no tenant column).  Credit lines are loan
-accounts with a credit limit.  Lookups are joined without hints: adaptive
-execution broadcasts them when their measured size is small and falls back
-to a shuffle join otherwise.
+accounts with a credit limit.  The fixed product lookup is broadcast, since
+cards are joined to it on the card type alone; per-member lookups are joined
+on (tenant, member), where adaptive execution broadcasts them when their
+measured size is small and falls back to a shuffle join otherwise.
 """
 
 from __future__ import annotations
