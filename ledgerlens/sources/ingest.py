@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import code, text
 from .clean import clean_eom_loan, clean_ledger, clean_transactions, latest_by
@@ -61,13 +62,20 @@ def merge_into_journal(
     The merged partitions are first written to ``staging_path`` (a fresh
     folder in shared storage), then copied over the journal's partitions, so
     the journal is never read and overwritten by the same stage.
+
+    A touched partition left with no rows (every posting in it moved to
+    another month) is rewritten empty, found from the files its rows were
+    read from; there is normally none.  A run stopped half-way is repaired by
+    running the same batch again.
     """
     fresh = clean_transactions(batch)
     existing = read_journal(spark, journal_path)
     batch_keys = fresh.select(*JOURNAL_KEY).distinct()
     moved = existing.join(batch_keys, JOURNAL_KEY, "left_semi").select(*JOURNAL_PARTITIONS)
     touched = fresh.select(*JOURNAL_PARTITIONS).unionByName(moved).distinct()
-    current = existing.join(touched, JOURNAL_PARTITIONS, "left_semi")
+    # At most one row per (tenant, month): broadcast, so the journal is
+    # filtered where it lies instead of being shuffled by tenant and month.
+    current = existing.join(F.broadcast(touched), JOURNAL_PARTITIONS, "left_semi")
     columns = fresh.columns
     merged = latest_by(
         current.select(*columns).unionByName(fresh.select(*columns)),
@@ -75,10 +83,29 @@ def merge_into_journal(
         ["modified_timestamp"],
     )
     write_partitioned(merged.select(*columns), staging_path, JOURNAL_PARTITIONS)
-    write_partitioned(spark.read.parquet(staging_path).select(*columns), journal_path, JOURNAL_PARTITIONS)
+    staged = spark.read.schema(existing.schema).parquet(staging_path).select(*columns)
+    emptied = _emptied_partition_folders(existing, touched, staged)
+    write_partitioned(staged, journal_path, JOURNAL_PARTITIONS)
+    data_schema = T.StructType([f for f in staged.schema.fields if f.name not in JOURNAL_PARTITIONS])
+    for folder in emptied:
+        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
     return read_journal(spark, journal_path)
 
 
+def _emptied_partition_folders(existing: DataFrame, touched: DataFrame, staged: DataFrame) -> list[str]:
+    """Folders of touched journal partitions that the merge leaves without rows.
+
+    The list holds one entry per such partition (bounded by the tenants and
+    months a batch touches, normally empty), not rows of data.
+    """
+    files = existing.select(*JOURNAL_PARTITIONS, F.input_file_name().alias("_file"))
+    gone = files.join(F.broadcast(touched), JOURNAL_PARTITIONS, "left_semi").join(
+        staged.select(*JOURNAL_PARTITIONS).distinct(), JOURNAL_PARTITIONS, "left_anti"
+    )
+    folders = gone.select(F.regexp_extract("_file", "^(.*)/[^/]+$", 1).alias("_folder")).distinct()
+    return sorted(r["_folder"] for r in folders.collect())
+
+
 # ------------------------------------------------------------------- ledger
 
 
