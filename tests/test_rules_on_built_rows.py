@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import ReportConfig
 from ledgerlens.functions.aggregates import distinct_counts
+from ledgerlens.operators import cards as cd
 from ledgerlens.operators import delinquency as dq
 from ledgerlens.operators import loans
 from ledgerlens.sources.schemas import SCHEMAS
@@ -386,3 +387,173 @@ def test_with_tenant_keeps_rows_and_folds_codes(spark):
     assert got == {1: (100, "First"), 2: (100, "First"), 3: (200, "Second"), 4: (None, None), 5: (None, None)}
     active = {r["n"]: r["credit_union_name"] for r in with_tenant(report, tenant_map, info, active_only=True).collect()}
     assert active[3] is None and active[1] == "First"
+
+
+# ---------------------------------------------------------- collections
+
+
+def test_collection_activity_matches_brute_force(spark):
+    rng = random.Random(8)
+    as_of = CFG.as_of
+    start = dt.datetime.combine(as_of - dt.timedelta(days=90), dt.time())
+    actions = [{"credit_union": cu, "collection_custom_action_id": i, "description": f"Action {i}"}
+               for cu in ("CU1", "CU2") for i in (1, 2, 3)]
+    actions.append(dict(actions[0]))  # the lookup delivered twice
+    rows, used = [], set()
+    for _ in range(150):
+        ts = dt.datetime.combine(as_of, dt.time(12)) - dt.timedelta(minutes=rng.randint(0, 130 * 24 * 60))
+        if ts in used:  # keep contact times distinct so "latest" is well defined
+            continue
+        used.add(ts)
+        promise = rng.choice((0, 1, None))
+        rows.append({
+            "credit_union": rng.choice(("CU1", "CU2")), "account_id": rng.choice((1, 2, 3)),
+            "collection_custom_action_id": rng.choice((1, 2, 3, 9, None)), "promise_to_pay": promise,
+            "created_by_userid": rng.choice(("U1", "U2", None)),
+            "promise_to_pay_amt": Decimal(rng.randint(1, 500)) if promise == 1 else None,
+            "actual_amount_paid": rng.choice((None, Decimal("0.00"), Decimal("20.00"))),
+            "promise_to_pay_date": as_of + dt.timedelta(days=rng.randint(-20, 45)), "created_timestamp": ts,
+        })
+    got = dq.collection_activity(
+        frame(spark, "collection_history", rows), frame(spark, "collection_custom_action", actions), CFG
+    ).collect()
+
+    names = {(a["credit_union"], a["collection_custom_action_id"]): a["description"] for a in actions}
+    groups = defaultdict(list)
+    for r in rows:
+        if r["created_timestamp"] >= start:
+            groups[(r["credit_union"], r["account_id"])].append(r)
+
+    def total(vals):
+        vals = [v for v in vals if v is not None]
+        return sum(vals) if vals else None
+
+    want = {}
+    for k, rs in groups.items():
+        latest = max(rs, key=lambda r: r["created_timestamp"])
+        with_user = [r for r in rs if r["created_by_userid"] is not None]
+        promised = total(r["promise_to_pay_amt"] for r in rs)
+        collected = total(r["actual_amount_paid"] for r in rs)
+        due = total(r["promise_to_pay_amt"] for r in rs if r["promise_to_pay"] == 1
+                    and as_of <= r["promise_to_pay_date"] <= as_of + dt.timedelta(days=30))
+        last = latest["created_timestamp"]
+        want[k] = (
+            len(rs),
+            len({r["created_timestamp"].date() for r in rs}),
+            sum(1 for r in rs if r["promise_to_pay"] == 1),
+            promised,
+            collected,
+            last,
+            names.get((k[0], latest["collection_custom_action_id"]), "UNSPECIFIED"),
+            max(with_user, key=lambda r: r["created_timestamp"])["created_by_userid"] if with_user else None,
+            due if due is not None else Decimal("0.00"),
+            (as_of - last.date()).days,
+            (collected * 100 / promised).quantize(Decimal("0.01"), "ROUND_HALF_UP")
+            if promised and collected is not None else None,
+        )
+    assert keyed(got, 2) == want
+
+
+# ------------------------------------------------------------------- cards
+
+
+def _card_product(spark):
+    return frame(spark, "card_product", [
+        {"card_type": "D", "description": "Debit", "card_issuer": "Visa", "credit_card": "N", "debit_card": "Y",
+         "atm_card": "N", "inactive_flag": 0},
+        {"card_type": "A", "description": "ATM", "card_issuer": None, "credit_card": "N", "debit_card": "N",
+         "atm_card": "y", "inactive_flag": 0},
+        {"card_type": "C", "description": "Gold", "card_issuer": "Visa", "credit_card": "Y", "debit_card": "N",
+         "atm_card": "N", "inactive_flag": 0},
+        {"card_type": "X", "description": "Retired", "card_issuer": None, "credit_card": "N", "debit_card": "Y",
+         "atm_card": "N", "inactive_flag": 1},
+    ])
+
+
+def test_physical_card_status_rules(spark):
+    as_of = CFG.as_of
+    cards = frame(spark, "eft_card_file", [
+        {"credit_union": "CU1", "record_number": 1001, "member_number": 1, "card_type": " d ",
+         "reject_code": "34", "block_date": D(2026, 1, 1), "share_acct_bal": Decimal("5.00")},
+        {"credit_union": "CU1", "record_number": 1002, "member_number": 2, "card_type": "A", "reject_code": "34 "},
+        {"credit_union": "CU1", "record_number": 1003, "member_number": 3, "card_type": "C", "reject_code": "00",
+         "expire_date": as_of - dt.timedelta(days=1), "share_acct_bal": Decimal("9.00")},
+        {"credit_union": "CU1", "record_number": 1004, "member_number": 4, "card_type": "X"},
+        {"credit_union": "CU2", "record_number": 1005, "member_number": 1, "card_type": "zz"},
+        {"credit_union": "CU1", "record_number": 1006, "member_number": 5, "card_type": "D", "reject_code": "0",
+         "lost_or_stolen": " ", "issue_date": D(2025, 5, 1), "draft_acct_bal": Decimal("7.00")},
+        {"credit_union": "CU1", "record_number": 1007, "member_number": 5, "card_type": "D", "reject_code": "41",
+         "lost_or_stolen": "L"},
+        {"credit_union": "CU1", "record_number": 1008, "member_number": None, "card_type": "D", "reject_code": "07",
+         "last_pin_used_date": D(2026, 9, 1), "expire_date": D(2028, 1, 1)},
+    ])
+    got = {r["record_number"]: (r["status"], r["fraud_incident"], r["balance"], r["card_source"])
+           for r in cd.physical_card_status(cards, _card_product(spark), CFG).collect()}
+    assert got == {
+        1001: ("Blocked", True, Decimal("5.00"), "Physical Debit"),
+        1002: ("Fraud Block", True, Decimal("0.00"), "Physical ATM"),
+        1003: ("Expired", False, Decimal("0.00"), "Physical Credit"),
+        1006: ("Issued Not Used", False, Decimal("7.00"), "Physical Debit"),
+        1007: ("Lost/Stolen Block", True, Decimal("0.00"), "Physical Debit"),
+        1008: ("Special Handling", False, Decimal("0.00"), "Physical Debit"),
+    }
+
+
+def test_member_card_mix_rules(spark):
+    cards = frame(spark, "eft_card_file", [
+        {"credit_union": "CU1", "record_number": 1, "member_number": 1, "card_type": "D"},
+        {"credit_union": "CU1", "record_number": 2, "member_number": 2, "card_type": "a"},
+        {"credit_union": "CU1", "record_number": 3, "member_number": 3, "card_type": "C"},
+        {"credit_union": "CU1", "record_number": 4, "member_number": 4, "card_type": "X"},
+        {"credit_union": "CU2", "record_number": 5, "member_number": 1, "card_type": "C"},
+        {"credit_union": "CU1", "record_number": 6, "member_number": None, "card_type": "D"},
+    ])
+    account = frame(spark, "account", [
+        # a credit line makes member 1 hold both kinds
+        {"credit_union": "CU1", "account_id": 10, "member_number": 1, "discriminator": " l "},
+        # no limit: not a credit line
+        {"credit_union": "CU1", "account_id": 11, "member_number": 5, "discriminator": "L"},
+        # the invalid member 0 is left out
+        {"credit_union": "CU1", "account_id": 12, "member_number": 0, "discriminator": "L"},
+    ])
+    terms = frame(spark, "account_loan", [
+        {"credit_union": "CU1", "account_id": 10, "credit_limit": Decimal("1000.00")},
+        {"credit_union": "CU1", "account_id": 11, "credit_limit": Decimal("0.00")},
+        {"credit_union": "CU1", "account_id": 12, "credit_limit": Decimal("500.00")},
+    ])
+    got = keyed(cd.member_card_mix(cards, _card_product(spark), account, terms).collect(), 2)
+    assert got == {
+        ("CU1", 1): ("Both",),
+        ("CU1", 2): ("Debit Only",),
+        ("CU1", 3): ("Credit Only",),
+        ("CU2", 1): ("Credit Only",),
+    }
+
+
+# ------------------------------------------------------- first payment
+
+
+def test_first_payment_default_rules(spark):
+    rd = ENDS[0]
+    rows = [
+        (1, None, rd - dt.timedelta(days=45), 45),
+        (2, None, rd, 0),
+        (3, None, rd + dt.timedelta(days=5), -5),
+        (4, D(2026, 7, 1), rd - dt.timedelta(days=10), 10),
+        (5, None, None, None),
+        (6, None, rd - dt.timedelta(days=150), 150),
+    ]
+    book = spark.createDataFrame(
+        [("CU1", a, rd, last, nxt, dpd) for a, last, nxt, dpd in rows],
+        "credit_union string, account_id long, record_date date, last_payment_date date,"
+        " next_payment_date date, dpd int",
+    )
+    got = keyed(dq.first_payment_default(book).collect(), 3)
+    assert got == {
+        ("CU1", 1, rd): (True, "Missed First Payment (Overdue)", 45, "Missed 31-60 days"),
+        ("CU1", 2, rd): (False, "Due Today (Not Paid Yet)", None, "Due Today"),
+        ("CU1", 3, rd): (False, "No Payment Yet (Not Due)", None, "Not Due Yet"),
+        ("CU1", 4, rd): (False, "Has Made Payment(s)", None, "Has Made Payments"),
+        ("CU1", 5, rd): (False, "Unknown", None, "No Date Data"),
+        ("CU1", 6, rd): (True, "Missed First Payment (Overdue)", 150, "Missed Over 120 days (Critical)"),
+    }
