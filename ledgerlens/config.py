@@ -35,12 +35,12 @@ class ReportConfig:
     card_loan_types: tuple[str, ...] = ("CC", "PCO", "PCCO")
     # Special-product loan types that the loan report files as mortgages.
     mortgage_special_types: tuple[str, ...] = ("CENT", "MHS", "MH24")
-    # Users whose ids mark accounts opened by automation.
-    automation_user_ids: tuple[str, ...] = ("87", "88", "92", "95")
+    # User ids that mark accounts opened by automated processes.
+    automation_user_ids: tuple[str, ...] = ("88", "87", "92", "95", "XXZ")
     # User id that marks accounts brought over by a data migration.
-    migration_user_id: str = "XXZ"
-    # User id of the online-banking system.
-    online_system_user_id: str = "PCN"
+    migration_user_id: str = "PCN"
+    # User id of the system that files loan applications automatically.
+    application_system_user_id: str = "SYS"
     # Branch number of the head office.
     head_office_branch: str = "0"
     # Home state of the institution, for borrower context.

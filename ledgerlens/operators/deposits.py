@@ -83,9 +83,9 @@ def opening_channel(has_application: Column, cfg: ReportConfig) -> Column:
     user = F.trim("created_by_userid")
     return (
         F.when(has_application, "Online Application")
-        .when(user.isin(*cfg.automation_user_ids, cfg.migration_user_id), "Automated Process")
+        .when(user.isin(*cfg.automation_user_ids), "Automated Process")
         .when(user.rlike("^[0-9]+$"), "Staff-Assisted")
-        .when(user == cfg.online_system_user_id, "Migration")
+        .when(user == cfg.migration_user_id, "Migration")
         .otherwise("Unknown")
     )
 

@@ -271,7 +271,7 @@ def loan_portfolio(
 # ------------------------------------------------------------ applications
 
 # Creating users that mark an online application.
-ONLINE_APPLICATION_USERS = tuple(str(u) for u in range(102, 110))
+ONLINE_APPLICATION_USERS = ("102", "103", "104", "105", "106", "107", "108", "109")
 
 
 def application_outcome(
@@ -316,11 +316,11 @@ def application_outcome(
 def application_channel_column(cfg: ReportConfig) -> Column:
     user = F.trim("created_by_userid")
     return (
-        F.when(user.isin(*ONLINE_APPLICATION_USERS), "Online")
-        .when(user == cfg.online_system_user_id, "System")
-        .when(user.rlike("^[0-9]{1,2}$"), "In-Branch")
-        .when(user.isNotNull(), "Staff")
-        .otherwise("Unknown")
+        F.when(user.isin(*ONLINE_APPLICATION_USERS), "ONLINE")
+        .when(user == cfg.application_system_user_id, "SYSTEM/AUTOMATED")
+        .when(user.rlike("^[0-9]{1,2}$"), "IN-BRANCH")
+        .when(user.isNotNull(), "STAFF_ASSISTED")
+        .otherwise("UNKNOWN")
     )
 
 

@@ -20,6 +20,7 @@ from ledgerlens.config import ReportConfig
 from ledgerlens.functions.aggregates import distinct_counts
 from ledgerlens.operators import cards as cd
 from ledgerlens.operators import delinquency as dq
+from ledgerlens.operators import deposits
 from ledgerlens.operators import loans
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tenant import with_tenant
@@ -557,3 +558,33 @@ def test_first_payment_default_rules(spark):
         ("CU1", 5, rd): (False, "Unknown", None, "No Date Data"),
         ("CU1", 6, rd): (True, "Missed First Payment (Overdue)", 150, "Missed Over 120 days (Critical)"),
     }
+
+
+# ---------------------------------------------------------------- channels
+
+
+def test_account_opening_channel_rules(spark):
+    users = {1: "88", 2: " XXZ ", 3: "1234", 4: "PCN", 5: "ab", 6: None, 7: "95"}
+    account = frame(spark, "account", [
+        {"credit_union": "CU1", "account_id": a, "member_number": 10 + a, "created_by_userid": u}
+        for a, u in users.items()
+    ])
+    # Member 17 applied online twice; the same member number in CU2 did not.
+    applied = frame(spark, "member_application", [
+        {"credit_union": "CU1", "member_number": 17}, {"credit_union": "CU1", "member_number": 17},
+        {"credit_union": "CU2", "member_number": 11},
+    ])
+    got = {r["account_id"]: r["estimated_channel"]
+           for r in deposits.account_opening_channel(account, applied, CFG).collect()}
+    assert got == {1: "Automated Process", 2: "Automated Process", 3: "Staff-Assisted", 4: "Migration",
+                   5: "Unknown", 6: "Unknown", 7: "Online Application"}
+
+
+def test_application_channel_rules(spark):
+    users = {1: "102", 2: "109 ", 3: "SYS", 4: "7", 5: "55", 6: "110", 7: "AB", 8: None}
+    apps = frame(spark, "loan_application", [
+        {"credit_union": "CU1", "loan_application_id": i, "created_by_userid": u} for i, u in users.items()
+    ])
+    got = {r["loan_application_id"]: r["channel"] for r in loans.application_channel(apps, CFG).collect()}
+    assert got == {1: "ONLINE", 2: "ONLINE", 3: "SYSTEM/AUTOMATED", 4: "IN-BRANCH", 5: "IN-BRANCH",
+                   6: "STAFF_ASSISTED", 7: "STAFF_ASSISTED", 8: "UNKNOWN"}
