@@ -44,9 +44,9 @@ class ReportConfig:
     # Branch number of the head office.
     head_office_branch: str = "0"
     # Home state of the institution, for borrower context.
-    home_state: str = "TX"
+    home_state: str = "CO"
     # Neighbouring states counted as the institution's major market.
-    major_states: tuple[str, ...] = ("OK", "LA", "NM", "AR")
+    major_states: tuple[str, ...] = ("TX", "AZ", "CA", "NM", "FL", "KS", "WA", "MO", "OK")
 
     # Options where the two source dialects disagree.
     age_basis: str = "calendar"  # or "completed"

@@ -55,7 +55,7 @@ TENURE_SEGMENTS = [
 ]
 # Interest-rate tiers (percent); the gaps between tiers fall to "No Rate Data".
 RATE_TIERS = [
-    (None, "5.00", "Prime (<=5%)"),
+    (None, "5.00", "Prime (≤5%)"),
     ("5.01", "8.00", "Near-Prime (5-8%)"),
     ("8.01", "12.00", "Standard (8-12%)"),
     ("12.01", "18.00", "Subprime (12-18%)"),
@@ -91,14 +91,14 @@ AMOUNT_BANDS = [
 ]
 # Ratio bands of the risk view, as (low, high, label); gaps fall through.
 UTILISATION_BANDS = [
-    (None, "25", "Low Utilization (<=25%)"),
+    (None, "25", "Low Utilization (≤25%)"),
     ("25.01", "50", "Moderate Utilization (25-50%)"),
     ("50.01", "75", "High Utilization (50-75%)"),
     ("75.01", "90", "Very High Utilization (75-90%)"),
     ("90", None, "Critical Utilization (>90%)"),
 ]
 PAYDOWN_BANDS = [
-    (None, "10", "Minimal Paydown (<=10%)"),
+    (None, "10", "Minimal Paydown (≤10%)"),
     ("10.01", "25", "Low Paydown (10-25%)"),
     ("25.01", "50", "Moderate Paydown (25-50%)"),
     ("50.01", "75", "Good Paydown (50-75%)"),
@@ -112,7 +112,7 @@ CAPACITY_BANDS = [
     ("8", None, "Excellent Capacity (>8%)"),
 ]
 LIFECYCLE_BANDS = [
-    (None, "25", "Early Stage (<=25%)"),
+    (None, "25", "Early Stage (≤25%)"),
     ("25.01", "50", "Mid-Early Stage (25-50%)"),
     ("50.01", "75", "Mid-Late Stage (50-75%)"),
     ("75", None, "Final Stage (>75%)"),
@@ -148,7 +148,7 @@ BRANCH_SIZES = [
 ]
 # Member exposure bands on the total loan balance.
 EXPOSURE_BANDS = [
-    (None, "10000", "Low Exposure (<=$10K)"),
+    (None, "10000", "Low Exposure (≤$10K)"),
     ("10001", "50000", "Medium Exposure ($10K-$50K)"),
     ("50001", "100000", "High Exposure ($50K-$100K)"),
     ("100000", None, "Very High Exposure (>$100K)"),

@@ -513,7 +513,7 @@ def transaction_activity_scores(journal: DataFrame, account: DataFrame, cfg: Rep
 
 VOLUME_BANDS = [
     (0, "No Transactions"),
-    (12, "Low Volume (<=12/year)"),
+    (12, "Low Volume (≤12/year)"),
     (52, "Medium Volume (13-52/year)"),
     (156, "High Volume (53-156/year)"),
 ]
