@@ -4,14 +4,17 @@ The extracts repeat rows and resend changed rows: a voided posting comes back
 with a later ``modified_timestamp``, a ledger line with a higher ``version``.
 Every report reads the cleaned form, one row per business key.
 
-The newest version is picked with a grouped ``max_by`` rather than a window:
-the aggregate runs partially on the map side, so each task ships at most one
-row per key it saw, and no key is sorted whole.
+The newest version is picked with ``row_number`` over the business key, kept
+where it is 1.  Spark plans that filter as a window group limit: each task
+keeps only the newest row per key it saw before the shuffle, as a partial
+aggregate would.  Unlike an aggregate that packs the row into a struct, the
+window lets column pruning through, so a report that reads four columns of
+the journal scans and shuffles four columns, not every memo.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +27,9 @@ def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     Rows that tie on every ordering column must be copies of each other, which
     the extracts promise; any of them is then the same answer.
     """
-    payload = [c for c in df.columns if c not in keys]
-    order_key = F.struct(*[F.col(c) for c in order])
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*payload), order_key).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    ranked = df.withColumn("_version_rank", F.row_number().over(newest_first))
+    return ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
