@@ -409,31 +409,58 @@ def period_starts(cfg: ReportConfig) -> dict[str, Column | None]:
     }
 
 
-def member_postings(journal: DataFrame, account: DataFrame) -> DataFrame:
-    """Clean postings with their owner's member number; postings of unowned accounts drop."""
-    owners = account.select(TENANT, "account_id", "member_number", "account_type").filter(
-        F.col("member_number").isNotNull()
-    )
-    return journal.join(owners, [TENANT, "account_id"], "inner")
+MEASURES = ("count", "abs_sum", "debit_count", "debit_sum", "credit_count", "credit_sum")
 
 
-def _period_aggs(cfg: ReportConfig) -> list[Column]:
+def account_activity(journal: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Per (tenant, account): posting counts and sums over the five periods,
+    and the first and last posting dates.
+
+    Postings are summed per account before they meet the account table, so
+    the busiest account (a tenth of all postings) is collapsed map-side and
+    the owner join sees one row per account instead of one per posting.
+    Every part adds up across accounts, so a member's figures are the sums
+    (and the least and greatest dates) of their accounts' figures.
+    """
     amt = F.col("total_amount")
     absamt = F.abs(amt)
     d = F.col("date_actual")
-    dec25 = T.DecimalType(25, 2)
-    aggs = []
+    parts = []
     for p, start in period_starts(cfg).items():
         inp = F.lit(True) if start is None else (d >= start)
-        aggs += [
+        parts += [
             F.count_if(inp).alias(f"count_{p}"),
-            F.coalesce(F.sum(F.when(inp, absamt)), F.lit(0)).cast(dec25).alias(f"abs_sum_{p}"),
+            F.sum(F.when(inp, absamt)).alias(f"abs_sum_{p}"),
             F.count_if(inp & (amt < 0)).alias(f"debit_count_{p}"),
-            F.coalesce(F.sum(F.when(inp & (amt < 0), absamt)), F.lit(0)).cast(dec25).alias(f"debit_sum_{p}"),
+            F.sum(F.when(inp & (amt < 0), absamt)).alias(f"debit_sum_{p}"),
             F.count_if(inp & (amt > 0)).alias(f"credit_count_{p}"),
-            F.coalesce(F.sum(F.when(inp & (amt > 0), amt)), F.lit(0)).cast(dec25).alias(f"credit_sum_{p}"),
+            F.sum(F.when(inp & (amt > 0), amt)).alias(f"credit_sum_{p}"),
         ]
-    return aggs
+    return journal.groupBy(TENANT, "account_id").agg(*parts, F.min(d).alias("first_date"), F.max(d).alias("last_date"))
+
+
+def member_account_activity(journal: DataFrame, account: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Per-account activity with the owner's member number and product type;
+    accounts without an owner drop out."""
+    owners = account.select(TENANT, "account_id", "member_number", "account_type").filter(
+        F.col("member_number").isNotNull()
+    )
+    return account_activity(journal, cfg).join(owners, [TENANT, "account_id"], "inner")
+
+
+def _period_totals() -> list[Column]:
+    """Member figures from per-account figures: counts and sums add up; an
+    empty period has count and sum 0."""
+    dec25 = T.DecimalType(25, 2)
+    out = []
+    for p in PERIODS:
+        for m in MEASURES:
+            total = F.sum(f"{m}_{p}")
+            if m.endswith("count"):
+                out.append(total.alias(f"{m}_{p}"))
+            else:
+                out.append(F.coalesce(total, F.lit(0)).cast(dec25).alias(f"{m}_{p}"))
+    return out
 
 
 def _with_means(df: DataFrame) -> DataFrame:
@@ -473,7 +500,7 @@ def transaction_period_kpis(journal: DataFrame, account: DataFrame, cfg: ReportC
     Debit sums are of absolute amounts.  An empty period has count and sum 0
     and a NULL mean.
     """
-    agg = member_postings(journal, account).groupBy(TENANT, "member_number").agg(*_period_aggs(cfg))
+    agg = member_account_activity(journal, account, cfg).groupBy(TENANT, "member_number").agg(*_period_totals())
     return _with_means(agg).select(TENANT, "member_number", *kpi_columns())
 
 
@@ -492,14 +519,10 @@ def activity_score_columns(cfg: ReportConfig) -> dict[str, Column]:
 
 def transaction_activity_scores(journal: DataFrame, account: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Recency, 30/90-day activity flags and the 0-50 posting-volume score per member."""
-    starts = period_starts(cfg)
-    d = F.col("date_actual")
-    agg = member_postings(journal, account).groupBy(TENANT, "member_number").agg(
-        F.min(d).alias("first_date"),
-        F.max(d).alias("last_date"),
-        F.count_if(d >= starts["30d"]).alias("count_30d"),
-        F.count_if(d >= starts["90d"]).alias("count_90d"),
-        F.count_if(d >= starts["12m"]).alias("count_12m"),
+    agg = member_account_activity(journal, account, cfg).groupBy(TENANT, "member_number").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *[F.sum(f"count_{p}").alias(f"count_{p}") for p in ("30d", "90d", "12m")],
     )
     cols = activity_score_columns(cfg)
     return agg.select(
@@ -540,21 +563,20 @@ def member_transactions(
     card_types = account_types.groupBy(TENANT, F.upper(F.trim("account_type")).alias("account_type")).agg(
         F.max(F.trim("credit_card") == "1").alias("_is_card")
     )
-    postings = member_postings(journal, account).withColumn(
+    accounts = member_account_activity(journal, account, cfg).withColumn(
         "account_type", F.upper(F.trim("account_type"))
     )
-    postings = postings.join(F.broadcast(card_types), [TENANT, "account_type"], "left")
-    starts = period_starts(cfg)
-    d = F.col("date_actual")
-    card12 = F.coalesce(F.col("_is_card"), F.lit(False)) & (d >= starts["12m"])
-    agg = postings.groupBy(TENANT, "member_number").agg(
-        *_period_aggs(cfg),
-        F.count_if(card12).alias("card_count_12m"),
-        F.coalesce(F.sum(F.when(card12, F.abs("total_amount"))), F.lit(0))
+    accounts = accounts.join(F.broadcast(card_types), [TENANT, "account_type"], "left")
+    # Card spend: the 12-month postings of accounts whose product is a card.
+    card = F.coalesce(F.col("_is_card"), F.lit(False))
+    agg = accounts.groupBy(TENANT, "member_number").agg(
+        *_period_totals(),
+        F.coalesce(F.sum(F.when(card, F.col("count_12m"))), F.lit(0)).alias("card_count_12m"),
+        F.coalesce(F.sum(F.when(card, F.col("abs_sum_12m"))), F.lit(0))
         .cast(T.DecimalType(25, 2))
         .alias("card_sum_12m"),
-        F.min(d).alias("first_date"),
-        F.max(d).alias("last_date"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
     agg = _with_means(agg)
     n12 = F.col("count_12m")
