@@ -199,9 +199,11 @@ def monthly_account_flows(journal: DataFrame, account: DataFrame, cfg: ReportCon
     ).select(TENANT, "account_id", "transaction_history_id", "total_amount", "date_effective")
     accts = account.filter(is_deposit() & (F.col("member_number") > 0)).select(TENANT, "account_id")
     amt = F.col("total_amount")
+    # Summed per account-month first (map-side partial aggregation collapses
+    # the busiest account), then kept for deposit accounts: the semi-join
+    # sees one row per account-month instead of one per posting.
     flows = (
-        posts.join(accts, [TENANT, "account_id"], "left_semi")
-        .groupBy(TENANT, "account_id", F.trunc("date_effective", "month").alias("month"))
+        posts.groupBy(TENANT, "account_id", F.trunc("date_effective", "month").alias("month"))
         .agg(
             F.count("transaction_history_id").alias("postings"),
             F.count_if(amt > 0).alias("deposits"),
@@ -209,6 +211,7 @@ def monthly_account_flows(journal: DataFrame, account: DataFrame, cfg: ReportCon
             F.coalesce(F.sum(F.when(amt > 0, amt)), F.lit(0)).cast(DEC25).alias("credits"),
             F.coalesce(F.sum(F.when(amt < 0, amt)), F.lit(0)).cast(DEC25).alias("debits"),
         )
+        .join(accts, [TENANT, "account_id"], "left_semi")
     )
     return flows.withColumn("net", (F.col("credits") + F.col("debits")).cast(DEC25))
 
