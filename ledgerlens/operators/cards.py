@@ -438,16 +438,22 @@ def card_activity_by_product(
     credit_label = credit_label.otherwise("Credit (Unknown)")
     product = F.when(is_debit, debit_label).when(is_credit, credit_label).otherwise("Other")
     card_kind = F.when(is_debit, "DEBIT").when(is_credit, "CREDIT").otherwise("ACCOUNT")
+    # Postings are summed per (month, code prefix, account, member) before the
+    # owner lookups: the product depends only on the prefix and the owner, so
+    # the joins see one row per account-month instead of one per posting.
+    pre = posts.groupBy(TENANT, "month", "_prefix", "account_id", "member_id").agg(
+        F.count(F.lit(1)).alias("_n0"), F.sum("_amt").alias("_sum0")
+    )
     labelled = (
-        posts.join(owners, [TENANT, "account_id"], "inner")
+        pre.join(owners, [TENANT, "account_id"], "inner")
         .join(best, [TENANT, "_owner"], "left")
         .select(
             TENANT, "month", product.alias("card_product"), card_kind.alias("_kind"), "account_id",
-            "member_id", "_amt",
+            "member_id", "_n0", "_sum0",
         )
     )
     per_pair = labelled.groupBy(TENANT, "month", "card_product", "_kind", "account_id", "member_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_amt").alias("_sum")
+        F.sum("_n0").alias("_n"), F.sum("_sum0").cast(DEC25).alias("_sum")
     )
     card_key = F.when(
         F.col("_kind") == "DEBIT", F.struct(F.col("_kind"), F.col("account_id"), F.col("member_id"))
