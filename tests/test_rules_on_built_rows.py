@@ -588,3 +588,61 @@ def test_application_channel_rules(spark):
     got = {r["loan_application_id"]: r["channel"] for r in loans.application_channel(apps, CFG).collect()}
     assert got == {1: "ONLINE", 2: "ONLINE", 3: "SYSTEM/AUTOMATED", 4: "IN-BRANCH", 5: "IN-BRANCH",
                    6: "STAFF_ASSISTED", 7: "STAFF_ASSISTED", 8: "UNKNOWN"}
+
+
+# ------------------------------------------------------ vintage and risk
+
+
+def _loan_book(spark, rows):
+    return spark.createDataFrame(
+        rows,
+        "credit_union string, account_id long, record_date date, date_opened date, number_of_payments int,"
+        " opening_balance decimal(15,2), balance decimal(15,2), payment_periodic decimal(15,2)",
+    )
+
+
+def test_loan_vintage_band_edges(spark):
+    rd = D(2026, 8, 31)
+    book = _loan_book(spark, [
+        ("CU1", 1, rd, D(2025, 8, 31), 12, Decimal("5000.00"), Decimal("1.00"), Decimal("1.00")),
+        ("CU1", 2, rd, D(2026, 2, 28), 999, Decimal("5000.50"), Decimal("1.00"), Decimal("1.00")),
+        ("CU1", 3, rd, None, 0, None, Decimal("1.00"), Decimal("1.00")),
+        ("CU1", 4, rd, D(2020, 1, 15), 85, Decimal("100000.00"), Decimal("1.00"), Decimal("1.00")),
+        ("CU1", 5, rd, D(2021, 8, 31), 13, Decimal("100000.01"), Decimal("1.00"), Decimal("1.00")),
+    ])
+    got = {r["account_id"]: (r["loan_age_months"], r["loan_age_band"], r["term_band"], r["amount_band"])
+           for r in dq.loan_vintage_bands(book).collect()}
+    assert got == {
+        1: (12, "7-12 months", "1 year or less", "Micro ($0-$5K)"),
+        2: (6, "0-6 months", "Line of Credit", "No Amount Data"),  # 5000.50 falls between two bands
+        3: (None, "No Account Data", "No Term Data", "No Amount Data"),
+        4: (79, "Over 60 months", "Over 84 months", "Large ($50K-$100K)"),
+        5: (60, "37-60 months", "13-24 months", "Jumbo ($100K+)"),
+    }
+
+
+def test_loan_risk_levels(spark):
+    rd = D(2026, 8, 31)
+    opened = D(2024, 8, 31)  # 24 months before the snapshot
+    book = _loan_book(spark, [
+        # 95% used, payment 1% of the balance: high risk
+        ("CU1", 1, rd, opened, 48, Decimal("1000.00"), Decimal("950.00"), Decimal("9.50")),
+        # 80% used, payment 2.5%: elevated
+        ("CU1", 2, rd, opened, 48, Decimal("1000.00"), Decimal("800.00"), Decimal("20.00")),
+        # 40% used, payment 5%: low risk
+        ("CU1", 3, rd, opened, 48, Decimal("1000.00"), Decimal("400.00"), Decimal("20.00")),
+        # 60% used, payment 3.5%: moderate
+        ("CU1", 4, rd, opened, 48, Decimal("1000.00"), Decimal("600.00"), Decimal("21.00")),
+        # no payment amount: insufficient data
+        ("CU1", 5, rd, opened, 0, Decimal("1000.00"), Decimal("600.00"), Decimal("0.00")),
+    ])
+    got = {r["account_id"]: r for r in dq.loan_risk_ratios(book).collect()}
+    assert {k: r["risk_level"] for k, r in got.items()} == {
+        1: "High Risk", 2: "Elevated Risk", 3: "Low Risk", 4: "Moderate Risk", 5: "Insufficient Data"}
+    # A payment of exactly 1% of the balance is in the 1-2% band.
+    assert (got[1]["utilisation_band"], got[1]["capacity_band"]) == ("Critical Utilization (>90%)", "Low Capacity (1-2%)")
+    assert (got[3]["utilisation_band"], got[3]["paydown_band"], got[3]["capacity_band"]) == (
+        "Moderate Utilization (25-50%)", "Good Paydown (50-75%)", "Good Capacity (4-8%)")
+    assert (got[3]["term_elapsed_pct"], got[3]["lifecycle_band"]) == (50.0, "Mid-Early Stage (25-50%)")
+    assert (got[5]["capacity_band"], got[5]["lifecycle_band"], got[5]["term_elapsed_pct"]) == (
+        "No Data", "No Term Data", None)
