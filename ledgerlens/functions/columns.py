@@ -100,6 +100,18 @@ def pct(num: Column, den: Column) -> Column:
     return F.when(d != 0, n / d * F.lit(100.0))
 
 
+def exact_pct(num: Column, den: Column) -> Column:
+    """``num * 100 / den`` in decimal arithmetic, NULL on a zero or NULL base.
+
+    For comparing with band edges: 9.50 of 950.00 is exactly 1, where the
+    same ratio in doubles comes out a hair under 1 and lands in the band
+    below.  ``num`` and ``den`` are money or whole numbers.
+    """
+    n = num.cast(T.DecimalType(20, 2))
+    d = den.cast(T.DecimalType(20, 2))
+    return F.when(d != 0, n * F.lit(100) / d)
+
+
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double, NULL on a zero or NULL base."""
     n = num.cast(T.DoubleType())

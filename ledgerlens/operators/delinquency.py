@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import ReportConfig, month_ends_before
-from ..functions.columns import code, dlit, pct, ratio, round_ratio
+from ..functions.columns import code, dlit, exact_pct, pct, ratio, round_ratio
 from ..sources.clean import clean_eom_loan
 from .loans import bureau_category
 
@@ -104,6 +104,7 @@ PAYDOWN_BANDS = [
     ("50.01", "75", "Good Paydown (50-75%)"),
     ("75", None, "Excellent Paydown (>75%)"),
 ]
+# Payment capacity; the first band is strict (below 1), the others inclusive.
 CAPACITY_BANDS = [
     (None, "1", "Very Low Capacity (<1%)"),
     ("1", "2", "Low Capacity (1-2%)"),
@@ -642,8 +643,9 @@ def risk_columns() -> dict[str, Column]:
     paydown = F.when(ob > 0, pct(ob - bal, ob))
     capacity = F.when((bal > 0) & (pay > 0), pct(pay, bal))
     progress = F.when(term > 0, pct(age, term))
-    util_any = pct(bal, ob)
-    cap_any = pct(pay, bal)
+    # Bands and the risk level compare exact decimal ratios with their edges.
+    util_any = exact_pct(bal, ob)
+    cap_any = exact_pct(pay, bal)
     risk = (
         F.when((ob == 0) | (bal == 0) | (pay == 0), "Insufficient Data")
         .when((util_any > 90) & (cap_any < 2), "High Risk")
@@ -655,14 +657,16 @@ def risk_columns() -> dict[str, Column]:
         "utilisation_pct": F.round(util, 6),
         "utilisation_band": F.when(ob == 0, "No Data").otherwise(_bands(util_any, UTILISATION_BANDS, "Unknown")),
         "paydown_pct": F.round(paydown, 6),
-        "paydown_band": F.when(ob == 0, "No Data").otherwise(_bands(pct(ob - bal, ob), PAYDOWN_BANDS, "Unknown")),
-        "payment_to_balance_pct": F.round(capacity, 6),
-        "capacity_band": F.when((bal == 0) | (pay == 0), "No Data").otherwise(
-            _bands(cap_any, CAPACITY_BANDS, "Unknown")
+        "paydown_band": F.when(ob == 0, "No Data").otherwise(
+            _bands(exact_pct(ob - bal, ob), PAYDOWN_BANDS, "Unknown")
         ),
+        "payment_to_balance_pct": F.round(capacity, 6),
+        "capacity_band": F.when((bal == 0) | (pay == 0), "No Data")
+        .when(cap_any < 1, CAPACITY_BANDS[0][2])
+        .otherwise(_bands(cap_any, CAPACITY_BANDS[1:], "Unknown")),
         "term_elapsed_pct": F.round(progress, 6),
         "lifecycle_band": F.when(term == 0, "No Term Data").otherwise(
-            _bands(pct(age, term), LIFECYCLE_BANDS, "Unknown")
+            _bands(exact_pct(age, term), LIFECYCLE_BANDS, "Unknown")
         ),
         "risk_level": risk,
     }
