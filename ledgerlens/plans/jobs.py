@@ -34,10 +34,21 @@ def tables(spark: SparkSession, root: str) -> Tables:
 
 
 def journal(t: Tables) -> DataFrame:
+    """The clean member journal: the one the ingest job wrote (``journal``)
+    when the folder holds it, else the delivered postings cleaned here.
+
+    Reading the written journal skips the newest-version pick, a shuffle of
+    the largest table, and lets date filters reach the scan."""
+    if t.has("journal"):
+        return t.journal
     return clean_transactions(t.transaction_history)
 
 
 def ledger(t: Tables) -> DataFrame:
+    """The clean general ledger: the ingest job's (``ledger``) when present,
+    else the delivered lines cleaned here."""
+    if t.has("ledger"):
+        return t.ledger
     return clean_ledger(t.gl_history)
 
 

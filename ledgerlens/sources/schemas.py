@@ -152,3 +152,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "credit_union_info": _schema("credit_union string, credit_union_name string, flag_inactive string"),
     "tenant_map": _schema("tenant_code string, idfi long"),
 }
+
+# The clean journal and ledger the ingest jobs write: the delivered columns
+# plus the derived ones, one row per posting or ledger line.  Reports read
+# them instead of cleaning the delivered extracts when a folder holds them.
+SCHEMAS["journal"] = T.StructType(
+    list(SCHEMAS["transaction_history"].fields) + [T.StructField("month", T.DateType(), True)]
+)
+SCHEMAS["ledger"] = T.StructType(
+    list(SCHEMAS["gl_history"].fields)
+    + [T.StructField("gl_major", T.IntegerType(), True), T.StructField("month", T.DateType(), True)]
+)
