@@ -16,6 +16,9 @@ REPORT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark remove the checkpoint files of a checkpointed book once no
+    # report refers to it, so a long-lived session does not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
