@@ -20,7 +20,7 @@ from ledgerlens.config import ReportConfig
 from ledgerlens.functions.aggregates import distinct_counts
 from ledgerlens.operators import cards as cd
 from ledgerlens.operators import delinquency as dq
-from ledgerlens.operators import deposits
+from ledgerlens.operators import deposits, holdings
 from ledgerlens.operators import loans
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tenant import with_tenant
@@ -646,3 +646,67 @@ def test_loan_risk_levels(spark):
     assert (got[3]["term_elapsed_pct"], got[3]["lifecycle_band"]) == (50.0, "Mid-Early Stage (25-50%)")
     assert (got[5]["capacity_band"], got[5]["lifecycle_band"], got[5]["term_elapsed_pct"]) == (
         "No Data", "No Term Data", None)
+
+
+# ---------------------------------------------------------------- holdings
+
+
+def test_product_holdings_active_and_live_rules(spark):
+    as_of = CFG.as_of
+    account = frame(spark, "account", [
+        {"credit_union": "CU1", "account_id": 1, "member_number": 5, "discriminator": "S", "access_control": "B",
+         "account_number": "100"},
+        {"credit_union": "CU1", "account_id": 2, "member_number": 5, "discriminator": "d", "account_number": "100",
+         "date_closed": D(2026, 1, 1)},
+        {"credit_union": "CU1", "account_id": 3, "member_number": 5, "discriminator": "L", "account_type": "AUTO",
+         "account_number": "300"},
+        # a card-type loan: no loan row, but its credit line counts
+        {"credit_union": "CU1", "account_id": 4, "member_number": 5, "discriminator": "L", "account_type": " cc ",
+         "account_number": "400"},
+        {"credit_union": "CU1", "account_id": 6, "member_number": 5, "discriminator": "L", "account_type": "AUTO",
+         "account_number": "600", "charge_off_date": D(2026, 2, 1)},
+        # the invalid member 0 holds nothing in the report
+        {"credit_union": "CU1", "account_id": 7, "member_number": 0, "discriminator": "S", "account_number": "700"},
+    ])
+    terms = frame(spark, "account_loan", [
+        {"credit_union": "CU1", "account_id": 3, "credit_limit": Decimal("1000.00")},
+        {"credit_union": "CU1", "account_id": 4, "credit_limit": Decimal("500.00")},
+        {"credit_union": "CU1", "account_id": 6, "credit_limit": Decimal("0.00")},
+    ])
+    later = as_of + dt.timedelta(days=400)
+    used = as_of - dt.timedelta(days=10)
+    cards = frame(spark, "eft_card_file", [
+        {"credit_union": "CU1", "record_number": 11, "member_number": 5, "card_type": "D", "reject_code": "00",
+         "lost_or_stolen": " ", "expire_date": later, "last_pin_used_date": used},
+        {"credit_union": "CU1", "record_number": 12, "member_number": 5, "card_type": "PC", "reject_code": "07",
+         "lost_or_stolen": "", "expire_date": later, "last_pin_used_date": used},
+        {"credit_union": "CU1", "record_number": 13, "member_number": 5, "card_type": "a", "reject_code": "05",
+         "lost_or_stolen": "", "expire_date": later, "last_pin_used_date": as_of - dt.timedelta(days=200)},
+        {"credit_union": "CU1", "record_number": 14, "member_number": 5, "card_type": "DI", "reject_code": "00",
+         "lost_or_stolen": None, "expire_date": later, "last_pin_used_date": used},
+        {"credit_union": "CU1", "record_number": 15, "member_number": 5, "card_type": "C", "reject_code": "00",
+         "lost_or_stolen": "", "expire_date": later, "last_pin_used_date": used, "block_date": D(2026, 5, 1)},
+    ])
+    journal = frame(spark, "transaction_history", [
+        {"credit_union": "CU1", "account_id": 1, "void_flag": 0, "date_actual": as_of - dt.timedelta(days=5)},
+        {"credit_union": "CU1", "account_id": 2, "void_flag": 1, "date_actual": as_of - dt.timedelta(days=5)},
+        {"credit_union": "CU1", "account_id": 3, "void_flag": 0, "date_actual": as_of - dt.timedelta(days=120)},
+    ])
+    held = holdings.product_holdings(account, terms, cards, journal, CFG)
+    got = {r["product_id"]: (r["category_product"], r["is_active"], r["recent_activity"], r["live"])
+           for r in held.collect()}
+    assert got == {
+        "ACCOUNT_1": ("Savings Account", True, True, False),
+        "ACCOUNT_2": ("Checking Account", False, False, False),
+        "LOAN_3": ("Loan", True, False, True),
+        "LOAN_6": ("Loan", False, False, False),
+        "CREDIT_ACCOUNT_3": ("Credit Card Account", True, False, True),
+        "CREDIT_ACCOUNT_4": ("Credit Card Account", True, False, True),
+        "5_CARD_11": ("Debit Card", True, True, True),
+        "5_CREDITCARD_12": ("Credit Platinum Card", False, True, False),
+        "5_CARD_13": ("ATM Card", False, False, True),
+        "5_CARD_14": ("Debit Instant Card", False, True, False),
+        "5_CREDITCARD_15": ("Credit Gold Card", False, True, False),
+    }
+    live = holdings.live_product_count(held).collect()
+    assert [(r["credit_union"], r["member_number"], r["live_products"]) for r in live] == [("CU1", 5, 5)]
