@@ -24,9 +24,16 @@ JOURNAL_PARTITIONS = [TENANT, "month"]
 
 
 def write_partitioned(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; others stay as they are."""
+    """Overwrite only the partitions present in ``df``; others stay as they are.
+
+    The rows are rebalanced on the partition columns first: adaptive
+    execution gathers each partition's rows into few tasks, splits a large
+    one (the biggest tenant's months) over several and merges small ones, so
+    each partition gets a few files of a sensible size instead of one small
+    file from every task."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partitions)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
@@ -162,11 +169,7 @@ def normalise_accounts(
     clean = normalise_account_rows(
         read_table(spark, account_path, "account"), read_table(spark, member_path, "cu_member")
     )
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(TENANT).parquet(
-        clean_path
-    )
+    write_partitioned(clean, clean_path, [TENANT])
     written = spark.read.parquet(clean_path)
-    written.filter(~F.col("owner_found")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(TENANT).parquet(orphans_path)
+    write_partitioned(written.filter(~F.col("owner_found")), orphans_path, [TENANT])
     return written
