@@ -21,7 +21,9 @@ from ledgerlens.functions.aggregates import distinct_counts
 from ledgerlens.operators import cards as cd
 from ledgerlens.operators import delinquency as dq
 from ledgerlens.operators import deposits, holdings
+from ledgerlens.operators import ledger as gl
 from ledgerlens.operators import loans
+from ledgerlens.sources.clean import clean_ledger
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tenant import with_tenant
 
@@ -710,3 +712,60 @@ def test_product_holdings_active_and_live_rules(spark):
     }
     live = holdings.live_product_count(held).collect()
     assert [(r["credit_union"], r["member_number"], r["live_products"]) for r in live] == [("CU1", 5, 5)]
+
+
+# ------------------------------------------------------------ ledger lines
+
+
+def _ledger_lines(spark, rows):
+    base = {"credit_union": "CU1", "version": 1, "effective_date": D(2026, 3, 2),
+            "created_timestamp": dt.datetime(2026, 3, 2), "modified_timestamp": dt.datetime(2026, 3, 2)}
+    return clean_ledger(frame(spark, "gl_history", [{**base, **r} for r in rows]))
+
+
+def test_gl_posting_kind_rules(spark):
+    lines = _ledger_lines(spark, [
+        {"record_number": 1, "source": " cu ", "entry_desc": "EOD", "description": "Monthly interest", "amount": Decimal("1")},
+        {"record_number": 2, "source": "JE", "entry_desc": "JS-1234", "description": "Dividend adj", "amount": Decimal("1")},
+        {"record_number": 3, "source": "XX", "entry_desc": "Depreciation", "description": None, "amount": Decimal("1")},
+        {"record_number": 4, "source": "FA", "entry_desc": "ME Loan Accr", "description": "Revenue share", "amount": Decimal("1")},
+        {"record_number": 5, "source": "AP", "entry_desc": "INVOICE", "description": "Wire fee", "amount": Decimal("1")},
+    ])
+    got = {r["record_number"]: (r["source_description"], r["entry_description"], r["transaction_nature"],
+                                r["processing_type"]) for r in gl.gl_posting_kind(lines).collect()}
+    assert got == {
+        1: ("Credit Union System (EOD Processing)", "End of Day Processing", "Interest Transaction", "Automated EOD"),
+        2: ("Journal Entry (Manual/System)", "Manual Entry - User JS", "Dividend Transaction", "Manual Entry"),
+        3: ("Other: XX", "Asset Depreciation", "Regular Transaction", "Other Processing"),
+        # "REV" matches inside REVENUE, as the keyword rule is written
+        4: ("Fixed Assets/Depreciation", "Member Loan Accrual", "Reversal Transaction", "System Generated"),
+        5: ("Accounts Payable", "Invoice Payment/Processing", "Fee Transaction", "System Generated"),
+    }
+
+
+def test_gl_posting_risk_rules(spark):
+    chart = frame(spark, "gl_chart_of_accounts", [
+        {"credit_union": "CU1", "record_number": 1, "account_number": "720.10", "account_type": "B"},
+        {"credit_union": "CU1", "record_number": 2, "account_number": "0910.00", "account_type": "b"},
+        {"credit_union": "CU1", "record_number": 3, "account_number": "400.00", "account_type": "I"},
+    ])
+    lines = _ledger_lines(spark, [
+        {"record_number": 1, "gl_account_number": "720.10", "source": "CU", "amount": Decimal("0.00")},
+        {"record_number": 2, "gl_account_number": "720.10", "source": "CU", "amount": Decimal("-150000.00")},
+        {"record_number": 3, "gl_account_number": "910.00", "source": "CU", "amount": Decimal("200000.00")},
+        {"record_number": 4, "gl_account_number": "400.00", "source": "JE", "entry_desc": "AB-1",
+         "amount": Decimal("20000.00")},
+        {"record_number": 5, "gl_account_number": "400.00", "source": "CU", "description": "Fee reversal",
+         "amount": Decimal("50.00")},
+        {"record_number": 6, "gl_account_number": "400.00", "source": "CU", "amount": Decimal("600000.00")},
+    ])
+    got = {r["record_number"]: (r["size_band"], r["volume_indicator"], r["risk_level"])
+           for r in gl.gl_posting_risk(lines, chart).collect()}
+    assert got == {
+        1: ("Zero Amount", "Standard Volume", "ZERO_RISK"),
+        2: ("Exceptional ($100K+)", "Very High Volume", "HIGH_RISK_LARGE_CONTRA"),
+        3: ("Exceptional ($100K+)", "Very High Volume", "HIGH_RISK_LARGE_CONTRA"),
+        4: ("Very Large ($10K - $100K)", "High Volume", "MEDIUM_RISK_MANUAL_LARGE"),
+        5: ("Small (< $100)", "Standard Volume", "MEDIUM_RISK_ADJUSTMENT"),
+        6: ("Exceptional ($100K+)", "Exceptional Volume", "LOW_RISK"),
+    }
