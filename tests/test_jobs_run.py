@@ -34,6 +34,28 @@ GRAIN = {
     "delinquency_month_over_month": ["credit_union", "account_id"],
     "card_portfolio": ["credit_union", "card_source", "card_id"],
     "gl_monthly_balances": ["credit_union", "account_number", "month"],
+    "loan_status": ["credit_union", "account_id"],
+    "loan_bureau_category": ["credit_union", "account_id"],
+    "physical_card_status": ["credit_union", "record_number"],
+    "credit_line_status": ["credit_union", "account_id"],
+    "member_card_mix": ["credit_union", "member_number"],
+    "live_product_count": ["credit_union", "member_number"],
+    "product_holdings": ["credit_union", "origin", "product_id"],
+    "deposit_classification": ["credit_union", "account_id"],
+    "account_opening_channel": ["credit_union", "account_id"],
+    "member_engagement": ["credit_union", "member_number"],
+    "gl_posting_kind": ["credit_union", "record_number"],
+    "gl_posting_risk": ["credit_union", "record_number"],
+    "dividend_classification": ["credit_union", "transaction_history_id"],
+    "first_payment_default": ["credit_union", "account_id", "record_date"],
+    "borrower_segments": ["credit_union", "account_id", "record_date"],
+    "loan_vintage_bands": ["credit_union", "account_id", "record_date"],
+    "loan_risk_ratios": ["credit_union", "account_id", "record_date"],
+    "borrower_context": ["credit_union", "account_id", "record_date"],
+    "payment_relief_status": ["credit_union", "account_id", "record_date"],
+    "accrual_variance_alerts": ["credit_union", "month", "product_type"],
+    "loan_interest_reconciliation": ["credit_union", "month", "product_type"],
+    "certificate_dividend_reconciliation": ["credit_union", "month", "product_type"],
 }
 
 
