@@ -1018,9 +1018,10 @@ def delinquency_history(
     movement against its previous snapshot, share of the book, deferment and
     skip relief and borrower segments.
 
-    The shares come from per-month totals joined back; the previous rank is
-    a lag over (tenant, loan), so no snapshot is joined to itself; relief is
-    one interval join and one aggregate on narrow keys.
+    The shares come from per-month totals broadcast back; the previous rank
+    is a lag over (tenant, loan), so no snapshot is joined to itself; relief
+    comes from deferments and skips expanded to the book's month-ends and
+    aggregated per snapshot, then equi-joined.
     """
     w = Window.partitionBy(TENANT, "account_id").orderBy("record_date")
     rank = rank_column()
