@@ -81,7 +81,8 @@ def merge_into_journal(
     moved = existing.join(batch_keys, JOURNAL_KEY, "left_semi").select(*JOURNAL_PARTITIONS)
     touched = fresh.select(*JOURNAL_PARTITIONS).unionByName(moved).distinct()
     # At most one row per (tenant, month): broadcast, so the journal is
-    # filtered where it lies instead of being shuffled by tenant and month.
+    # filtered where it lies instead of being shuffled by tenant and month,
+    # and dynamic partition pruning reads only the touched partitions.
     current = existing.join(F.broadcast(touched), JOURNAL_PARTITIONS, "left_semi")
     columns = fresh.columns
     merged = latest_by(
