@@ -132,6 +132,22 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(col(c), "month")
 
 
+def dated_from(date_col: str, start: Column) -> Column:
+    """``date_col >= start``, with the same bound on the ``month`` column.
+
+    The clean journal and ledger carry ``month`` (the first of ``date_col``'s
+    month) and are stored by it, so the second test lets Spark skip whole
+    months when it reads them; on rows cleaned in the same query it changes
+    nothing."""
+    return (F.col(date_col) >= start) & (F.col("month") >= F.trunc(start, "month"))
+
+
+def dated_before(date_col: str, end: Column) -> Column:
+    """``date_col < end`` for ``end`` on the first of a month, with the same
+    bound on ``month`` (see ``dated_from``)."""
+    return (F.col(date_col) < end) & (F.col("month") < end)
+
+
 def is_true_flag(c: str | Column) -> Column:
     """Boolean from 0/1, Y/N or true/false text."""
     v = F.upper(F.trim(col(c).cast(T.StringType())))

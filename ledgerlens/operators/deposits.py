@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..config import ReportConfig
 from ..functions.aggregates import distinct_counts
-from ..functions.columns import code, dlit
+from ..functions.columns import code, dated_before, dated_from, dlit
 
 TENANT = "credit_union"
 DEPOSIT_KINDS = ("S", "D", "C", "U")
@@ -193,8 +193,8 @@ def monthly_account_flows(journal: DataFrame, account: DataFrame, cfg: ReportCon
     """
     start, end = year_bounds(cfg.as_of)
     posts = journal.filter(
-        (F.col("date_effective") >= dlit(start))
-        & (F.col("date_effective") < dlit(end))
+        dated_from("date_effective", dlit(start))
+        & dated_before("date_effective", dlit(end))
         & (F.coalesce(F.col("void_flag"), F.lit(0)) != 1)
     ).select(TENANT, "account_id", "transaction_history_id", "total_amount", "date_effective")
     accts = account.filter(is_deposit() & (F.col("member_number") > 0)).select(TENANT, "account_id")

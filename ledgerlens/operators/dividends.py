@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import ReportConfig
-from ..functions.columns import code, dlit, round_ratio
+from ..functions.columns import code, dated_from, dlit, round_ratio
 
 TENANT = "credit_union"
 DIVIDEND_CODES = ("SHDV", "CTDV")
@@ -49,7 +49,7 @@ def dividend_postings(journal: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Non-void, non-zero SHDV and CTDV postings from ``dividend_start``."""
     tc = F.upper(F.trim("tran_code"))
     return journal.filter(
-        (F.col("date_effective") >= dlit(cfg.dividend_start))
+        dated_from("date_effective", dlit(cfg.dividend_start))
         & tc.isin(*DIVIDEND_CODES)
         & (F.coalesce(F.col("void_flag"), F.lit(0)) != 1)
         & (F.col("total_amount") != 0)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import ReportConfig, months_back
-from ..functions.columns import code, dlit, gl_key, gl_major, round_ratio
+from ..functions.columns import code, dated_from, dlit, gl_key, gl_major, round_ratio
 
 TENANT = "credit_union"
 DEC25 = T.DecimalType(25, 2)
@@ -37,7 +37,7 @@ def gl_monthly_activity(ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
     amt = F.col("amount")
     zero = F.lit(0).cast(MONEY)
     return (
-        ledger.filter(F.col("effective_date") >= dlit(cfg.ledger_start))
+        ledger.filter(dated_from("effective_date", dlit(cfg.ledger_start)))
         .groupBy(TENANT, "gl_account_number", F.trunc("effective_date", "month").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -582,7 +582,7 @@ def gl_journal(
     newest first.
     """
     since = F.add_months(dlit(cfg.as_of), -cfg.ledger_detail_months)
-    lines = ledger.filter(F.col("effective_date") >= since)
+    lines = ledger.filter(dated_from("effective_date", since))
     joined = lines_with_chart(lines, chart).filter(F.col("_type").isin("B", "I"))
     joined = lines_with_branch(joined, branch_config, entity)
     t = F.col("_type")

@@ -53,3 +53,12 @@ def test_date_filter_reaches_the_clean_journal_scan(spark, both):
     mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     plan = df._jdf.queryExecution().explainString(mode)
     assert any("date_effective" in line for line in plan.splitlines() if "PushedFilters" in line)
+
+
+def test_clean_journal_months_outside_the_bound_are_skipped(spark, both):
+    _, clean = both
+    df = REPORTS["monthly_flows"](clean)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
+    partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line and "month" in line]
+    assert partition_filters and ">=" in partition_filters[0]
