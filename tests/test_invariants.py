@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT
 from ledgerlens.operators import delinquency as dq
+from ledgerlens.operators import holdings as hld
+from ledgerlens.operators import ledger as gl
 from ledgerlens.operators import members as mem
 from ledgerlens.plans import jobs
 from ledgerlens.sources.schemas import SCHEMAS
@@ -104,15 +106,26 @@ def _with_copy_tenant(spark, root: str, name: str):
     return t, Tables(spark, root=root, frames=frames)
 
 
-@pytest.mark.parametrize("report", ["kpis", "brackets", "key_trends"])
+ISOLATED_REPORTS = {
+    "kpis": lambda t: mem.transaction_period_kpis(jobs.journal(t), t.account, DEFAULT),
+    "brackets": lambda t: dq.delinquency_brackets(jobs.book(t, DEFAULT)),
+    "key_trends": lambda t: mem.member_key_trends(t.cu_member, t.account),
+    "relief": lambda t: dq.payment_relief_status(
+        jobs.book(t, DEFAULT), t.loan_deferment, t.optional("loan_skip_payment"), dq.book_month_ends(DEFAULT)
+    ),
+    "gl_activity": lambda t: gl.gl_monthly_activity(jobs.ledger(t), DEFAULT),
+    "profile": lambda t: mem.member_profile(
+        t.cu_member, t.entity, t.account, t.optional("phone_number"), t.optional("eligibility_group"), DEFAULT
+    ),
+    "holdings": lambda t: hld.product_holdings(t.account, t.account_loan, t.eft_card_file, jobs.journal(t), DEFAULT),
+}
+
+
+@pytest.mark.parametrize("report", sorted(ISOLATED_REPORTS))
 def test_a_second_tenant_with_the_same_ids_changes_nothing(spark, sf001, report):
     # The copied institution code is made up for the test.
     base, doubled = _with_copy_tenant(spark, sf001, "ZZ_COPY")
-    run = {
-        "kpis": lambda t: mem.transaction_period_kpis(jobs.journal(t), t.account, DEFAULT),
-        "brackets": lambda t: dq.delinquency_brackets(jobs.book(t, DEFAULT)),
-        "key_trends": lambda t: mem.member_key_trends(t.cu_member, t.account),
-    }[report]
+    run = ISOLATED_REPORTS[report]
     before = Counter(map(tuple, run(base).collect()))
     after_df = run(doubled)
     after = Counter(map(tuple, after_df.filter(F.col("credit_union") != "ZZ_COPY").collect()))
