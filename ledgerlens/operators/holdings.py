@@ -84,49 +84,45 @@ def product_holdings(
     acct_recent = F.coalesce(F.col("_recent"), F.lit(False))
     access = code("access_control")
 
-    deposits = accts.filter(kind.isin(*DEPOSIT_KINDS)).select(
-        TENANT,
-        "member_number",
-        F.concat(F.lit("ACCOUNT_"), F.col("account_id").cast("string")).alias("product_id"),
-        F.lit("Accounts").alias("main_category"),
-        _map(kind, DEPOSIT_PRODUCTS, None).alias("category_product"),
-        F.col("account_number").alias("product_number"),
-        F.col("date_opened").alias("date_opened_product"),
-        F.col("date_closed").alias("date_closed_product"),
-        open_.alias("is_active"),
-        acct_recent.alias("recent_activity"),
-        F.lit("account").alias("origin"),
-        (open_ & (access.isNull() | ~access.isin("B", "R"))).alias("live"),
+    # The three account-based families come from one pass over the accounts:
+    # each account yields up to three holding rows (0 deposit, 1 loan, 2
+    # credit line), so the accounts, their terms and the recent-activity flag
+    # (read from the journal) are each read once rather than once per family.
+    # Only the family code is exploded and the columns are computed after it,
+    # so a reader that skips a column (the live count skips recent activity)
+    # still prunes what feeds it.
+    terms = account_loan.select(TENANT, "account_id", "credit_limit", F.lit(True).alias("_has_terms"))
+    with_terms = accts.join(terms, [TENANT, "account_id"], "left")
+    is_loan = (kind == "L") & F.coalesce(F.col("_has_terms"), F.lit(False))
+    loan_live = open_ & not_charged
+    codes = F.array(
+        F.when(kind.isin(*DEPOSIT_KINDS), F.lit(0)),
+        F.when(is_loan & ~acct_type.isin(*cfg.card_loan_types), F.lit(1)),
+        F.when(is_loan & (F.col("credit_limit") > 0), F.lit(2)),
     )
-    terms = account_loan.select(TENANT, "account_id", "credit_limit")
-    loan_accts = accts.filter(kind == "L").join(terms, [TENANT, "account_id"], "inner")
-    loans = loan_accts.filter(~acct_type.isin(*cfg.card_loan_types)).select(
-        TENANT,
-        "member_number",
-        F.concat(F.lit("LOAN_"), F.col("account_id").cast("string")).alias("product_id"),
-        F.lit("Loans").alias("main_category"),
-        F.lit("Loan").alias("category_product"),
-        F.col("account_number").alias("product_number"),
-        F.col("date_opened").alias("date_opened_product"),
-        F.col("date_closed").alias("date_closed_product"),
-        (open_ & not_charged).alias("is_active"),
-        acct_recent.alias("recent_activity"),
-        F.lit("account_loan").alias("origin"),
-        (open_ & not_charged).alias("live"),
-    )
-    lines = loan_accts.filter(F.col("credit_limit") > 0).select(
+    fam = F.col("_family")
+
+    def by_family(deposit, loan, line) -> Column:
+        return F.when(fam == 0, deposit).when(fam == 1, loan).otherwise(line)
+
+    account_products = with_terms.withColumn("_family", F.explode(F.array_compact(codes))).select(
         TENANT,
         "member_number",
-        F.concat(F.lit("CREDIT_ACCOUNT_"), F.col("account_id").cast("string")).alias("product_id"),
-        F.lit("Cards").alias("main_category"),
-        F.lit("Credit Card Account").alias("category_product"),
+        F.concat(
+            by_family(F.lit("ACCOUNT_"), F.lit("LOAN_"), F.lit("CREDIT_ACCOUNT_")),
+            F.col("account_id").cast("string"),
+        ).alias("product_id"),
+        by_family(F.lit("Accounts"), F.lit("Loans"), F.lit("Cards")).alias("main_category"),
+        by_family(_map(kind, DEPOSIT_PRODUCTS, None), F.lit("Loan"), F.lit("Credit Card Account")).alias(
+            "category_product"
+        ),
         F.col("account_number").alias("product_number"),
         F.col("date_opened").alias("date_opened_product"),
         F.col("date_closed").alias("date_closed_product"),
-        (open_ & not_charged).alias("is_active"),
+        by_family(open_, loan_live, loan_live).alias("is_active"),
         acct_recent.alias("recent_activity"),
-        F.lit("account_loan_credit").alias("origin"),
-        (open_ & not_charged).alias("live"),
+        by_family(F.lit("account"), F.lit("account_loan"), F.lit("account_loan_credit")).alias("origin"),
+        by_family(open_ & (access.isNull() | ~access.isin("B", "R")), loan_live, loan_live).alias("live"),
     )
 
     cards = eft_card_file.filter(valid).withColumn("_type", F.upper(F.trim("card_type")))
@@ -166,13 +162,7 @@ def product_holdings(
 
     debit = card_arm(DEBIT_TYPES, DEBIT_PRODUCTS, "Other Debit Card", "_CARD_", "eft_card_file_debit")
     credit = card_arm(CREDIT_TYPES, CREDIT_PRODUCTS, "Other Credit Card", "_CREDITCARD_", "eft_card_file_credit")
-    return (
-        deposits.unionByName(loans)
-        .unionByName(debit)
-        .unionByName(credit)
-        .unionByName(lines)
-        .select(*HOLDING_COLUMNS)
-    )
+    return account_products.unionByName(debit).unionByName(credit).select(*HOLDING_COLUMNS)
 
 
 def live_product_count(holdings: DataFrame) -> DataFrame:
