@@ -737,10 +737,21 @@ def delinquency_roll(book: DataFrame, cfg: ReportConfig) -> DataFrame:
     (the last month-end): ranks in both, Paid Off when absent from the m2
     book, else Deteriorated, Improved or Unchanged, and a deterioration flag."""
     m2, m1 = book_month_ends(cfg, 2)
-    ranked = book.select(TENANT, "account_id", "record_date", rank_column().alias("rank"))
-    r1 = ranked.filter(F.col("record_date") == dlit(m1)).select(TENANT, "account_id", F.col("rank").alias("rank_m1"))
-    r2 = ranked.filter(F.col("record_date") == dlit(m2)).select(TENANT, "account_id", F.col("rank").alias("rank_m2"))
-    j = r1.join(r2, [TENANT, "account_id"], "left")
+    # The book holds one row per (tenant, loan, month-end), so both months'
+    # ranks come from one aggregate per loan instead of joining the book to
+    # itself: one read of the book and one shuffle, combined map-side.
+    rd = F.col("record_date")
+    rank = rank_column()
+    j = (
+        book.filter(rd.isin(dlit(m1), dlit(m2)))
+        .groupBy(TENANT, "account_id")
+        .agg(
+            F.max(rd == dlit(m1)).alias("_in_m1"),
+            F.max(F.when(rd == dlit(m1), rank)).alias("rank_m1"),
+            F.max(F.when(rd == dlit(m2), rank)).alias("rank_m2"),
+        )
+        .filter(F.col("_in_m1"))
+    )
     roll = (
         F.when(F.col("rank_m2").isNull(), "Paid Off")
         .when(F.col("rank_m2") > F.col("rank_m1"), "Deteriorated")
