@@ -1159,7 +1159,26 @@ def delinquency_month_over_month(
           for m, tag in ((m1, "m1"), (m2, "m2"))
           for c in ("loans", "balance", "late_loans", "late_balance", "late_loans_pct", "late_balance_pct")]
     )
-    change = portfolio_delinquency_change(summary, cfg)
+    # The change from m1 to m2 comes from the same per-tenant totals (a
+    # missing month counts as 0), so the book summary is computed once.
+    zero = F.lit(0)
+    d_late_bal = (F.coalesce(F.col("late_balance_m2"), zero) - F.coalesce(F.col("late_balance_m1"), zero)).cast(DEC25)
+    d_late_loans = (F.coalesce(F.col("late_loans_m2"), zero) - F.coalesce(F.col("late_loans_m1"), zero)).cast(
+        T.LongType()
+    )
+    totals = totals.select(
+        "*",
+        (F.coalesce(F.col("loans_m2"), zero) - F.coalesce(F.col("loans_m1"), zero)).cast(T.LongType()).alias(
+            "loans_delta"
+        ),
+        (F.coalesce(F.col("balance_m2"), zero) - F.coalesce(F.col("balance_m1"), zero)).cast(DEC25).alias(
+            "balance_delta"
+        ),
+        d_late_loans.alias("late_loans_delta"),
+        d_late_bal.alias("late_balance_delta"),
+        pct(d_late_bal, F.coalesce(F.col("late_balance_m1"), zero)).alias("late_balance_change_pct"),
+        pct(d_late_loans, F.coalesce(F.col("late_loans_m1"), zero)).alias("late_loans_change_pct"),
+    )
     vin = vintage_columns()
     risk = risk_columns()
     ctx = context_columns(cfg)
@@ -1175,7 +1194,6 @@ def delinquency_month_over_month(
         .join(exposure, [TENANT, "member_number"], "left")
         .join(contacts, [TENANT, "member_number"], "left")
         .join(F.broadcast(totals), [TENANT], "left")
-        .join(F.broadcast(change), [TENANT], "left")
     )
     as_of = dlit(cfg.as_of)
     end = F.col("end_deferment_date")
