@@ -9,11 +9,12 @@ report selects reach the scan.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .schemas import SCHEMAS
 
@@ -23,6 +24,25 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame | None:
+    """The Parquet table at ``path`` on any storage Spark can read, or None if nothing is there.
+
+    Only a missing path counts as absent; any other failure is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty frame if nothing is there yet."""
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Cast a caller's DataFrame to the declared schema; missing columns become NULL."""
     cols = []
@@ -57,33 +77,27 @@ class Tables:
         self.frames = dict(frames or {})
         self._cache: dict[str, DataFrame] = {}
 
-    def _path(self, name: str) -> str | None:
-        if self.root is None:
-            return None
-        return os.path.join(self.root, f"{name}.parquet")
-
-    def has(self, name: str) -> bool:
-        if name in self.frames:
-            return True
-        path = self._path(name)
-        if path is not None and os.path.exists(path):
-            return True
-        if self.catalog is not None:
-            return self.spark.catalog.tableExists(f"{self.catalog}.{name}")
-        return False
-
-    def get(self, name: str) -> DataFrame:
+    def _find(self, name: str) -> DataFrame | None:
         if name in self._cache:
             return self._cache[name]
+        df = None
         if name in self.frames:
             df = conform(self.frames[name], name)
-        elif (path := self._path(name)) is not None and os.path.exists(path):
-            df = read_table(self.spark, path, name)
-        elif self.catalog is not None:
+        elif self.root is not None:
+            df = read_if_present(self.spark, f"{self.root.rstrip('/')}/{name}.parquet", SCHEMAS[name])
+        if df is None and self.catalog is not None and self.spark.catalog.tableExists(f"{self.catalog}.{name}"):
             df = conform(self.spark.table(f"{self.catalog}.{name}"), name)
-        else:
+        if df is not None:
+            self._cache[name] = df
+        return df
+
+    def has(self, name: str) -> bool:
+        return self._find(name) is not None
+
+    def get(self, name: str) -> DataFrame:
+        df = self._find(name)
+        if df is None:
             raise KeyError(f"table {name!r} is not available")
-        self._cache[name] = df
         return df
 
     def optional(self, name: str) -> DataFrame:
