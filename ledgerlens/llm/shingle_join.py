@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.components import connected_components
@@ -30,10 +30,14 @@ from .words import LOWER, find_words, hash_windows, hash_words, mix, text_blocks
 WIDTH = 5
 #: Documents are linked if 100 * shared shingles >= PERCENT * all shingles of both.
 PERCENT = 80
+#: Similar sets lack at most one in so many of their shingles in each other: (1 + 0.8) / (1 - 0.8).
+LACK = (100 + PERCENT) // (100 - PERCENT)
 #: A shingle is frequent if the prefixes of more documents than this have it.
 FREQUENT = 32
-#: Bits of the tables that mark shingles or documents: 8 MB, whatever the input.
-BITS = 26
+#: Tables that mark shingles or documents have at most 2 to this power bits (128 MB).
+MAX_BITS = 30
+#: Numbers in the sketch of a set, of 64 bits each.
+SKETCH = 16
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -61,41 +65,52 @@ def n_single(n: int) -> int:
     return n - -(-PERCENT * n // 100) + 1
 
 
+def parity_sketch(shingles: np.ndarray) -> list[int]:
+    """For each of 1024 classes of shingles, whether the set has an odd number of them.
+
+    Every class in which two sets differ holds a shingle that only one of them
+    has, so differing bits are never more than such shingles.
+    """
+    odd = np.bincount((shingles >> np.uint64(40)).astype(int) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def is_marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
-    at = values & np.uint64((1 << BITS) - 1)
+    at = values & np.uint64(64 * len(marks) - 1)
     return (marks[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
 def mark_table(values: DataFrame) -> np.ndarray:
     """A bit for each value of the only column, by its last bits.
 
-    Its size is fixed, so it can be sent to every task.  Values that share
-    their last bits with a marked one count as marked too; all uses allow that.
+    The table has room for 16 times as many marks, within ``MAX_BITS``, so it
+    can be sent to every task.  Values that share their last bits with a marked
+    one count as marked too; all uses allow that.
     """
-    at = F.col(values.columns[0]).bitwiseAND((1 << BITS) - 1)
-    parts = values.select((at / 64).cast("int").alias("part"), F.expr("1L").alias("one"), (at % 64).cast("int").alias("bit"))
-    found = parts.groupBy("part").agg(F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits")).toPandas()
-    marks = np.zeros(1 << (BITS - 6), np.uint64)
+    values = materialize(values)
+    bits = min(MAX_BITS, max(16, (16 * values.count()).bit_length()))
+    at = F.col(values.columns[0]).bitwiseAND((1 << bits) - 1)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+    found = values.groupBy((at / 64).cast("int").alias("part")).agg(F.bit_or(one).alias("bits")).toPandas()
+    marks = np.zeros(1 << (bits - 6), np.uint64)
     marks[found["part"].to_numpy(int)] = found["bits"].to_numpy(np.int64).view(np.uint64)
     return marks
 
 
-def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The keys under which a set is indexed; any two similar sets share one.
+def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+    """The keys under which a set is indexed, and how many of them are single shingles.
 
-    With rare shingles first, the first one that two similar sets share is
-    among the first ``n_single`` of both.  If it is frequent, so are all that
-    they share.  At most a fifth of a set is missing from the other; however
+    Any two similar sets share a key.  With rare shingles first, the first one that
+    they share is among the first ``n_single`` of both.  If it is frequent, so
+    are all that they share.  At most a fifth of a set is missing from the other; however
     those lie, two shared shingles are neighbours in both sets within the
     first two fifths and two more.
     """
     common = is_marked(frequent, shingles)
     rare, common, n = shingles[~common], shingles[common], len(shingles)
-    keys = rare[: n_single(n)]
-    if len(rare) < n_single(n):
-        common = common[: max(0, 2 * n // 5 + 2 - len(rare))]
-        keys = np.concatenate([keys, hash_windows(common, 2)])
-    return keys
+    if len(rare) >= n_single(n):
+        return rare[: n_single(n)], n_single(n)
+    return np.concatenate([rare, hash_windows(common[: max(0, 2 * n // 5 + 2 - len(rare))], 2)]), len(rare)
 
 
 def _scan(docs: DataFrame, rows: Callable, schema: str) -> DataFrame:
@@ -130,24 +145,27 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def index_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``digest`` of the set and its index ``keys``.
+    """``doc_id``, ``n_shingles``, ``digest`` of the set, its index ``keys``, how many are ``single``, and its ``sketch``.
 
-    Of copies within a task only one has keys.
+    Of copies within a task only one has keys and a sketch.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def indexed(doc_ids, sets, seen):
-        n, digests, keys = [], [], []
+        n, digests, keys, single, sketches = [], [], [], [], []
         for s in sets:
             digest = set_digest(s)
-            n.append(len(s))
-            digests.append(digest)
-            keys.append(np.zeros(0, np.uint64) if digest in seen else index_keys(s, frequent.value))
+            own = (np.zeros(0, np.uint64), 0) if digest in seen else index_keys(s, frequent.value)
+            sketch = None if digest in seen else parity_sketch(s)
             seen.add(digest)
-        columns = [doc_ids, pa.array(n, pa.int64()), pa.array(digests, pa.int64()), _lists(keys)]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "keys"])
+            for column, value in zip((n, digests, keys, single, sketches), (len(s), digest, *own, sketch), strict=True):
+                column.append(value)
+        columns = [doc_ids, *(pa.array(c, pa.int64()) for c in (n, digests, single))]
+        columns += [_lists(keys), pa.array(sketches, pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "single", "keys", "sketch"])
 
-    return _scan(docs, indexed, "doc_id long, n_shingles long, digest long, keys array<long>")
+    schema = "doc_id long, n_shingles long, digest long, single long, keys array<long>, sketch array<long>"
+    return _scan(docs, indexed, schema)
 
 
 def sets_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
@@ -167,12 +185,61 @@ def sets_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     return _scan(docs, chosen, "digest long, shingles array<long>").dropDuplicates(["digest"])
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the ``a``, ``b`` pairs whose sets are similar enough."""
+def may_be_similar(a: Column, b: Column) -> Column:
+    """Whether two (``n``, ``room``) structs that meet under their first shared key allow a link.
+
+    Similar sets are of similar size, and together they lack at most a ninth of
+    their shingles in each other: (1 - 0.8) / (1 + 0.8).  ``room`` is the size
+    less nine times the shingles before the key, none of which is shared.
+    """
+    n, m = a["n"], b["n"]
+    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (a["room"] + b["room"] >= 0)
+
+
+def meetings(documents: DataFrame) -> DataFrame:
+    """``key``, ``digest`` and ``size`` (``n``, ``room``) of sets that meet others under a key.
+
+    ``first`` and ``first_size`` are the set of each key with the most room,
+    which is the likeliest to be similar to others; they are compared with it
+    first.  Sets without a possible partner under a key are left out.
+    """
+    keys = documents.select("digest", F.col("n_shingles").alias("n"), "single", F.posexplode("keys").alias("at", "key"))
+    room = F.col("n") - LACK * F.least("at", "single")
+    keys = keys.select("key", "digest", F.struct("n", room.alias("room")).alias("size"))
+    together = Window.partitionBy("key")
+    both = keys.withColumn("low", F.min("digest").over(together)).withColumn("high", F.max("digest").over(together))
+    met = both.where("low < high").groupBy("key", "digest").agg(F.max(F.struct("size.room", "size.n")).alias("size"))
+    met = met.select("key", "digest", F.struct("size.n", "size.room").alias("size"))
+    by_size = together.orderBy("size.n", "digest")
+    near = met.select("*", F.lag("size.n").over(by_size).alias("less"), F.lead("size.n").over(by_size).alias("more"))
+    n = F.col("size.n")
+    near = near.where((PERCENT * n <= 100 * F.col("less")) | (PERCENT * F.col("more") <= 100 * n))
+    first = F.max(F.struct("size.room", "digest", "size")).over(together)
+    return (
+        near.withColumn("first", first)
+        .where(F.col("size.room") + F.col("first.room") >= 0)
+        .select("key", "digest", "size", F.col("first.digest").alias("first"), F.col("first.size").alias("first_size"))
+    )
+
+
+def differ_little(a: str, b: str) -> Column:
+    """Whether the sketches in the columns of both sides allow a link."""
+    n_unlike = sum((F.bit_count(F.col(f"{a}_{k}").bitwiseXOR(F.col(f"{b}_{k}"))) for k in range(SKETCH)), F.lit(0))
+    return LACK * n_unlike <= F.col(f"{a}_n") + F.col(f"{b}_n")
+
+
+def similar(docs: DataFrame, copies: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the ``a``, ``b`` pairs of digests whose sets are similar enough.
+
+    ``copies`` names a document for each digest, whose text is read again.
+    """
+    pairs = materialize(pairs)
+    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
+    sets = materialize(sets_of(docs, copies.join(wanted, "digest").select("doc_id")))
     side = lambda name: sets.select(F.col("digest").alias(name), F.col("shingles").alias(f"set_{name}"))
     n_a, n_b = F.size("set_a"), F.size("set_b")
-    both = pairs.join(side("b"), "b").join(side("a"), "a").where(100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b))
     shared = F.size(F.array_intersect("set_a", "set_b"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a")
     return both.where(100 * shared >= PERCENT * (n_a + n_b - shared)).select("a", "b")
 
 
@@ -187,23 +254,31 @@ def cluster(docs: DataFrame) -> DataFrame:
     columns are ignored.
     """
     documents = materialize(index_documents(docs))
-    keys = documents.select("digest", F.explode("keys").alias("key"))
-    meet = Window.partitionBy("key")
-    met = keys.select("key", "digest", F.min("digest").over(meet).alias("first"), F.max("digest").over(meet).alias("last"))
-    met = materialize(met.where("first < last").select("key", "digest", "first"))
-
     copies = documents.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    sets = materialize(sets_of(docs, copies.join(met.select("digest").distinct(), "digest").select("doc_id")))
-    tried = met.where("digest > first").select(F.col("first").alias("a"), F.col("digest").alias("b")).distinct()
-    links = materialize(similar(tried, sets))
+    met = materialize(meetings(documents))
+    sketches = documents.where("sketch is not null").dropDuplicates(["digest"]).join(met.select("digest").distinct(), "digest")
+    sketches = materialize(sketches.select("digest", "n_shingles", "sketch"))
+
+    def sketched(name: str) -> list[Column]:
+        parts = [F.col("sketch")[k].alias(f"{name}_{k}") for k in range(SKETCH)]
+        return [F.col("digest").alias(name), F.col("n_shingles").alias(f"{name}_n"), *parts]
+
+    tried = met.where((F.col("digest") != F.col("first")) & may_be_similar(F.col("size"), F.col("first_size")))
+    tried = tried.select(F.col("digest").alias("a"), F.col("first").alias("b")).distinct()
+    tried = tried.join(sketches.select(sketched("a")), "a").join(sketches.select(sketched("b")), "b")
+    links = materialize(similar(docs, copies, tried.where(differ_little("a", "b")).select("a", "b")))
 
     groups = connected_components(links).withColumnsRenamed({"node": "digest", "component": "group"})
-    placed = met.join(groups, "digest", "left").select("key", "digest", F.coalesce("group", "digest").alias("group"))
+    placed = met.join(groups, "digest", "left").select("key", "digest", "size", F.coalesce("group", "digest").alias("group"))
     mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("key"), "key").distinct()
-    left, right = (apart.select("key", F.col("digest").alias(d), F.col("group").alias(g)) for d, g in (("a", "ga"), ("b", "gb")))
-    rest = left.join(right, "key").where("a < b and ga != gb").select("a", "b").distinct()
-    links = links.union(similar(rest.join(tried, ["a", "b"], "left_anti"), sets))
+    apart = placed.join(mixed.select("key"), "key").join(sketches, "digest")
+    left, right = (apart.select("key", *sketched(x), *(F.col(c).alias(f"{x}_{c}") for c in ("size", "group"))) for x in "ab")
+    rest = left.join(right, "key").where(
+        F.expr("a < b and a_group != b_group")
+        & may_be_similar(F.col("a_size"), F.col("b_size"))
+        & differ_little("a", "b")
+    )
+    links = links.union(similar(docs, copies, rest.select("a", "b").distinct()))
 
     groups = connected_components(links).withColumnsRenamed({"node": "digest", "component": "group"})
     named = copies.join(groups, "digest", "left").select("digest", "doc_id", F.coalesce("group", "digest").alias("group"))
