@@ -29,6 +29,13 @@ class ReportConfig:
     ledger_detail_months: int = 36
     ledger_grid_months: int = 36
 
+    # Folder with the ``journal`` and ``ledger`` that the ingest jobs wrote.  Without
+    # it, reports clean the delivered postings and ledger lines themselves.
+    clean_tables: str | None = None
+    # Folder for the tables that jobs write.  Without it, each run takes a new
+    # folder under the cluster's checkpoint folder.
+    output: str | None = None
+
     # Card-flag codes on account_types.credit_card that mark a card product.
     card_flag_codes: tuple[str, ...] = ("Y", "X", "1")
     # Loan account types that are card products, excluded from loan reports.

@@ -161,8 +161,7 @@ def round_ratio(
 
     ``num`` and ``den`` are decimals (or integers) with ``num_scale`` and
     ``den_scale`` places.  Both are turned into whole numbers and the rounded
-    quotient is the floor of ``(2N + D) / 2D``, which decimal division gives
-    exactly while the operands stay below 10^18; no double is involved.
+    quotient is the whole part of ``(2N + D) / 2D``; no double is involved.
     NULL when ``den`` is zero or NULL.
     """
     whole = T.DecimalType(38, 0)
@@ -173,9 +172,9 @@ def round_ratio(
         n = n * F.lit(10**e)
     else:
         d = d * F.lit(10 ** (-e))
-    top = (n * F.lit(2) + d).cast(T.DecimalType(20, 0))
-    bottom = (d * F.lit(2)).cast(T.DecimalType(20, 0))
-    q = F.floor(top / bottom).cast(whole)
+    top = (n * F.lit(2) + d).cast(whole)
+    bottom = F.nullif((d * F.lit(2)).cast(whole), F.lit(0).cast(whole))
+    q = F.call_function("div", top, bottom).cast(whole)
     signed = F.when(F.signum(num) * F.signum(den) < 0, -q).otherwise(q)
     value = (signed / F.lit(10**scale)).cast(T.DecimalType(precision, scale))
     return F.when(d != 0, value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import materialize
+from ledgerlens.session import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours in one place.
     """
     a, b = links.columns
-    edges = materialize(_downward(links.select(F.col(a).alias("node"), F.col(b).alias("to"))))
+    edges = store(_downward(links.select(F.col(a).alias("node"), F.col(b).alias("to"))))
     state = None
     while state != (state := _fingerprint(edges)):
         both = edges.union(edges.select("to", "node"))
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _downward(both.join(least, "node").where("to > node").select(F.col("to").alias("node"), "least"))
         least = edges.groupBy("node").agg(F.min("to").alias("least"))
         moved = edges.join(least, "node").select(F.col("to").alias("node"), "least")
-        edges = materialize(_downward(moved.union(least)))
+        edges = store(_downward(moved.union(least)))
     return edges.select("node", F.col("to").alias("component")).union(edges.select("to", "to").distinct())
 
 

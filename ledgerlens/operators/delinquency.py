@@ -823,7 +823,7 @@ def collection_activity(collection_history: DataFrame, actions: DataFrame, cfg:
         F.sum("promise_to_pay_amt").cast(DEC25).alias("promised_90d"),
         F.sum("actual_amount_paid").cast(DEC25).alias("collected_90d"),
         F.max(ts).alias("last_contact"),
-        F.max_by(F.coalesce(F.col("_action"), F.lit("UNSPECIFIED")), ts).alias("last_action"),
+        F.max_by(F.coalesce("custom_action_description", "_action", F.lit("UNSPECIFIED")), ts).alias("last_action"),
         F.max_by(user, F.when(user.isNotNull(), F.struct(ts, user))).alias("last_user"),
         F.coalesce(F.sum(F.when(due, F.col("promise_to_pay_amt"))), F.lit(0)).cast(DEC25).alias("promises_due_30d"),
     )
@@ -1129,7 +1129,9 @@ def delinquency_month_over_month(
     book2 = book.filter(F.col("record_date").isin(m1, m2))
     c1 = book2.filter(F.col("record_date") == dlit(m1))
     roll = delinquency_roll(book2, cfg)
-    exposure = member_loan_exposure(eom_loan, account, cfg).select(
+    # Here a member's exposure is what is still owed; closed and settled loans don't count.
+    owed = eom_loan.filter(F.col("date_closed").isNull() & (F.col("balance") > 0))
+    exposure = member_loan_exposure(owed, account, cfg).select(
         TENANT,
         "member_number",
         F.col("loans").alias("member_total_loans"),
@@ -1263,13 +1265,14 @@ def delinquency_month_over_month(
         "rank_m2",
         F.col("roll").alias("delinquency_movement"),
         F.col("deteriorated").alias("deterioration_flag"),
-        "member_total_loans",
-        "member_total_loan_balance",
-        "member_total_delinquent_balance",
-        "member_worst_delinquency_days",
-        "member_delinquent_loan_count",
+        # A member without a loan at m2 shows the loan of this row.
+        F.coalesce("member_total_loans", F.lit(1)).alias("member_total_loans"),
+        F.coalesce(total_bal, F.col("balance")).cast(DEC25).alias("member_total_loan_balance"),
+        F.coalesce("member_total_delinquent_balance", F.lit(0)).cast(DEC25).alias("member_total_delinquent_balance"),
+        F.coalesce("member_worst_delinquency_days", m1_days).alias("member_worst_delinquency_days"),
+        F.coalesce("member_delinquent_loan_count", F.lit(0)).alias("member_delinquent_loan_count"),
         exposure_band(total_bal).alias("member_exposure_category"),
-        "has_multiple_delinquent_loans",
+        F.coalesce("has_multiple_delinquent_loans", F.lit(False)).alias("has_multiple_delinquent_loans"),
         "contacts_90d",
         "contact_days_90d",
         "promises_90d",

@@ -165,7 +165,7 @@ def dividend_payments(
     """Report: every dividend posting with member, account, product, GL
     account, branch and implied rate.  Lookups are one row per key, so the
     report has exactly one row per posting."""
-    from .ledger import DEFAULT_BRANCH_LABELS, lines_with_branch
+    from .ledger import branch_labels, lines_with_branch
 
     rows = _with_gl(_with_account(dividend_postings(journal, cfg), account), chart)
     members = member.select(TENANT, "member_id", "member_number").dropDuplicates([TENANT, "member_id"])
@@ -175,7 +175,7 @@ def dividend_payments(
     rates = implied_rate_columns()
     bn = F.col("branch_number")
     branch_cat = None
-    for k, labels in DEFAULT_BRANCH_LABELS.items():
+    for k, labels in branch_labels(cfg).items():
         name = labels[0].split("/")[0]
         branch_cat = F.when(bn == k, name) if branch_cat is None else branch_cat.when(bn == k, name)
     return rows.select(

@@ -11,6 +11,7 @@ lines are large; the chart of accounts is a bounded lookup per tenant.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +66,11 @@ def ledger_accounts(chart: DataFrame) -> DataFrame:
     return chart.withColumn("_type", code("account_type")).filter(F.col("_type").isin("B", "I"))
 
 
+def grid_activity(ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Monthly activity of the grid's months alone, so earlier ones aren't read."""
+    return gl_monthly_activity(ledger, replace(cfg, ledger_start=grid_bounds(cfg)[0]))
+
+
 def gl_month_grid(chart: DataFrame, activity: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Every B/I account by every grid month, with lines and net (0 without activity).
 
@@ -175,7 +181,7 @@ def _chart_attrs(chart: DataFrame) -> DataFrame:
 
 
 def _balances(chart: DataFrame, ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
-    grid = gl_month_grid(chart, gl_monthly_activity(ledger, cfg), cfg)
+    grid = gl_month_grid(chart, grid_activity(ledger, cfg), cfg)
     w = Window.partitionBy(TENANT, "account_number").orderBy("month")
     running = grid.withColumn(
         "balance", F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(DEC25)
@@ -795,3 +801,47 @@ def certificate_dividend_reconciliation(
     paid figure already net of it, as the business rule is written."""
     out = accrual_variance_alerts(accrual_totals(ledger, account_types, "CERT", cfg), "CERT", cfg)
     return out.orderBy(F.col("month").desc()) if ordered else out
+
+
+# ------------------------------------------------- postings against the ledger
+
+
+def ledger_posting_reconciliation(journal: DataFrame, ledger: DataFrame, chart: DataFrame) -> DataFrame:
+    """Member postings beside ledger lines, per GL account and month.
+
+    Both sides are summed before they meet, so busy accounts shrink to a row a
+    month; a side without rows counts 0, and postings whose chart row is
+    missing are kept under UNKNOWN.
+    """
+    numbers = chart.groupBy(TENANT, F.col("record_number").alias("gl_chart_of_account_id")).agg(
+        F.max(gl_key("account_number")).alias("account_number")
+    )
+    postings = (
+        journal.where(~F.col("void_flag").eqNullSafe(1))
+        .groupBy(TENANT, "gl_chart_of_account_id", "month")
+        .agg(F.count("*").alias("n"), F.sum("total_amount").alias("amount"))
+        .join(F.broadcast(numbers), [TENANT, "gl_chart_of_account_id"], "left")
+        .select(TENANT, F.coalesce("account_number", F.lit("UNKNOWN")).alias("account_number"), "month",
+                F.col("n").alias("postings"), F.col("amount").alias("posted"))
+    )
+    lines = (
+        ledger.where(F.col("status") != "D")
+        .groupBy(TENANT, gl_key("gl_account_number").alias("account_number"), "month")
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("booked"))
+    )
+    money = T.DecimalType(25, 2)
+    sums = postings.unionByName(lines, allowMissingColumns=True).groupBy(TENANT, "account_number", "month").agg(
+        *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("postings", "lines")),
+        *(F.coalesce(F.sum(m), F.lit(0)).cast(money).alias(m) for m in ("posted", "booked")),
+    )
+    difference = (F.col("booked") - F.col("posted")).cast(money)
+    state = (
+        F.when(F.col("lines") == 0, "Only Posted")
+        .when(F.col("postings") == 0, "Only Booked")
+        .when(difference == 0, "Matched")
+        .otherwise("Different")
+    )
+    return sums.select(
+        TENANT, "account_number", "month", "postings", "posted", "lines", "booked",
+        difference.alias("difference"), state.alias("state"),
+    )

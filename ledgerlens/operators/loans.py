@@ -274,47 +274,44 @@ def loan_portfolio(
 ONLINE_APPLICATION_USERS = ("102", "103", "104", "105", "106", "107", "108", "109")
 
 
-def application_outcome(
-    loan_application: DataFrame, loan_app_status: DataFrame, cfg: ReportConfig
-) -> DataFrame:
+STATUS_FLAGS = {"approved": "Approved", "adverse_action": "Denied", "withdrawn": "Withdrawn", "incomplete": "Incomplete"}
+
+
+def outcome_column() -> Column:
+    """The first status flag that is set, else Pending."""
+    outcome = F.lit("Pending")
+    for flag, label in reversed(STATUS_FLAGS.items()):
+        outcome = F.when(F.col(f"status_{flag}_flag") == 1, label).otherwise(outcome)
+    return outcome
+
+
+def application_outcome(loan_application: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Outcome, reason and days to decision of each application.
 
-    Outcome from the status flags: approved, denied (adverse action),
-    withdrawn, incomplete, else pending.  Reason: the denial reasons joined,
-    else the free-text reason, else the status description.  Days to decision
-    run to ``as_of`` while undecided.
+    The reason is the denial reasons joined, else the free text, else a fixed
+    text for what the status means.  Days to decision run to ``as_of`` while
+    undecided.
     """
-    status = loan_app_status.select(
-        TENANT,
-        "loan_app_status_id",
-        "approved_flag",
-        "adverse_action_flag",
-        "withdrawn_flag",
-        "incomplete_flag",
-        F.col("description").alias("status_description"),
-    ).dropDuplicates([TENANT, "loan_app_status_id"])
-    j = loan_application.join(F.broadcast(status), [TENANT, "loan_app_status_id"], "left")
-    outcome = (
-        F.when(F.col("approved_flag") == 1, "Approved")
-        .when(F.col("adverse_action_flag") == 1, "Denied")
-        .when(F.col("withdrawn_flag") == 1, "Withdrawn")
-        .when(F.col("incomplete_flag") == 1, "Incomplete")
-        .otherwise("Pending")
-    )
     reasons = F.concat_ws("; ", text("denial_reason1"), text("denial_reason2"), text("denial_reason3"))
-    reason = F.coalesce(F.nullif(reasons, F.lit("")), text("loan_app_denial_other"), F.col("status_description"))
+    status = code("status_description")
+    meaning = (
+        F.when(F.col("status_approved_flag") == 1, "APPROVED")
+        .when(status == "PENDING", "UNDER REVIEW")
+        .when(status == "WITHDRAW", "MEMBER WITHDREW")
+        .otherwise("NO REASON SPECIFIED")
+    )
     decided = F.coalesce(F.col("action_date"), dlit(cfg.as_of))
-    return j.select(
+    return loan_application.select(
         TENANT,
         "loan_application_id",
-        outcome.alias("application_outcome"),
-        reason.alias("decision_reason"),
+        outcome_column().alias("application_outcome"),
+        F.coalesce(F.nullif(reasons, F.lit("")), text("loan_app_denial_other"), meaning).alias("decision_reason"),
         F.datediff(decided, F.col("application_date")).alias("days_to_decision"),
     )
 
 
 def application_channel_column(cfg: ReportConfig) -> Column:
-    user = F.trim("created_by_userid")
+    user = code("created_by_userid")
     return (
         F.when(user.isin(*ONLINE_APPLICATION_USERS), "ONLINE")
         .when(user == cfg.application_system_user_id, "SYSTEM/AUTOMATED")
@@ -332,42 +329,50 @@ def application_channel(loan_application: DataFrame, cfg: ReportConfig) -> DataF
     )
 
 
-def loan_applications(
-    loan_application: DataFrame,
-    loan_app_status: DataFrame,
-    loan_type: DataFrame,
-    cfg: ReportConfig,
-    ordered: bool = False,
-) -> DataFrame:
-    """Report: one row per application with outcome, reason, channel, loan
-    type, amount, flags, officers and days to decision.  The two lookups are
-    small per tenant and joined on (tenant, id)."""
-    outcome = application_outcome(loan_application, loan_app_status, cfg)
-    types = loan_type.select(TENANT, "loan_type_id", F.col("description").alias("loan_type")).dropDuplicates(
-        [TENANT, "loan_type_id"]
+def application_funnel(loan_application: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Per month, loan type and channel: applications, their outcomes, funded
+    loans, the amount asked for and the mean days to a decision."""
+    outcome = outcome_column()
+    count = lambda test: F.count_if(test)
+    return loan_application.groupBy(
+        TENANT,
+        F.trunc("application_date", "month").alias("month"),
+        F.coalesce("loan_type_description", F.lit("Unknown")).alias("loan_type"),
+        application_channel_column(cfg).alias("channel"),
+    ).agg(
+        F.count("*").alias("applications"),
+        *(count(outcome == label).alias(label.lower()) for label in (*STATUS_FLAGS.values(), "Pending")),
+        count(F.col("funded_flag") == 1).alias("funded"),
+        F.coalesce(F.sum("loan_amount"), F.lit(0)).cast(T.DecimalType(25, 2)).alias("requested"),
+        F.avg(F.datediff("action_date", "application_date")).alias("avg_days"),
     )
-    out = (
-        loan_application.join(outcome, [TENANT, "loan_application_id"], "left")
-        .join(F.broadcast(types), [TENANT, "loan_type_id"], "left")
-        .select(
-            TENANT,
-            "loan_application_id",
-            "member_number",
-            "account_id",
-            "application_date",
-            "action_date",
-            "application_outcome",
-            "decision_reason",
-            application_channel_column(cfg).alias("channel"),
-            "loan_type",
-            "loan_amount",
-            F.coalesce(F.col("funded_flag") == 1, F.lit(False)).alias("funded"),
-            F.coalesce(F.col("closed_flag") == 1, F.lit(False)).alias("closed"),
-            F.coalesce(F.col("auto_approved_flag") == 1, F.lit(False)).alias("auto_approved"),
-            "loan_officer_userid",
-            "approving_loan_officer_userid",
-            "days_to_decision",
-        )
+
+
+def loan_applications(loan_application: DataFrame, cfg: ReportConfig, ordered: bool = False) -> DataFrame:
+    """Report: one row per application with status, outcome, reason, channel,
+    loan type, amount, flags, officers, submission and days to decision."""
+    outcome = application_outcome(loan_application, cfg)
+    out = loan_application.join(outcome, [TENANT, "loan_application_id"], "left").select(
+        TENANT,
+        "loan_application_id",
+        "member_number",
+        "account_id",
+        "application_date",
+        "action_date",
+        F.col("status_description").alias("application_status"),
+        "application_outcome",
+        "decision_reason",
+        application_channel_column(cfg).alias("channel"),
+        F.col("loan_type_description").alias("loan_type"),
+        "loan_amount",
+        F.coalesce(F.col("funded_flag") == 1, F.lit(False)).alias("funded"),
+        F.coalesce(F.col("closed_flag") == 1, F.lit(False)).alias("closed"),
+        F.coalesce(F.col("auto_approved_flag") == 1, F.lit(False)).alias("auto_approved"),
+        "loan_officer_userid",
+        "approving_loan_officer_userid",
+        "days_to_decision",
+        F.col("created_timestamp").alias("submitted_at"),
+        F.col("created_by_userid").alias("submitted_by"),
     )
     if ordered:
         out = out.orderBy(F.col("application_date").desc())

@@ -8,10 +8,11 @@ Nothing is collected; the caller writes or displays the DataFrame.
 
 from __future__ import annotations
 
-import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
 from ..operators import cards as crd
@@ -19,103 +20,108 @@ from ..operators import delinquency as dq
 from ..operators import deposits as dep
 from ..operators import dividends as div
 from ..operators import holdings as hld
+from ..operators import households as hh
 from ..operators import ledger as gl
 from ..operators import loans as lns
 from ..operators import members as mem
+from ..operators import outlook as out
 from ..session import checkpoint_root, materialize
 from ..sources import ingest as ing
 from ..sources.clean import clean_ledger, clean_transactions
-from ..sources.tables import Tables
+from ..sources.reports import publish
+from ..sources.tables import Tables, read_table
+from ..sources.tenant import with_tenant
 
 
-def tables(spark: SparkSession, root: str) -> Tables:
-    """The extracts under ``root``, read with their declared schemas."""
-    return Tables(spark, root=root)
+def tables(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> Tables:
+    """The extracts under ``root``, with the clean tables that ``cfg`` names."""
+    clean = {name: read_table(spark, f"{cfg.clean_tables}/{name}", name) for name in CLEAN} if cfg.clean_tables else {}
+    return Tables(spark, root=root, frames=clean)
+
+
+CLEAN = ("journal", "ledger")
 
 
 def journal(t: Tables) -> DataFrame:
-    """The clean member journal: the one the ingest job wrote (``journal``)
-    when the folder holds it, else the delivered postings cleaned here.
+    """The clean member journal: the one the caller gave, else the delivered
+    postings cleaned here.
 
     Reading the written journal skips the newest-version pick, a shuffle of
-    the largest table, and lets date filters reach the scan."""
-    if t.has("journal"):
-        return t.journal
-    return clean_transactions(t.transaction_history)
+    the largest table, and lets date filters reach the scan.  Whether it is up
+    to date is the caller's to know, so it is never taken up by itself."""
+    return t.get("journal") if "journal" in t.frames else clean_transactions(t.transaction_history)
 
 
 def ledger(t: Tables) -> DataFrame:
-    """The clean general ledger: the ingest job's (``ledger``) when present,
-    else the delivered lines cleaned here."""
-    if t.has("ledger"):
-        return t.ledger
-    return clean_ledger(t.gl_history)
+    """The clean general ledger: the one the caller gave, else the delivered
+    lines cleaned here."""
+    return t.get("ledger") if "ledger" in t.frames else clean_ledger(t.gl_history)
 
 
 # ------------------------------------------------------------------ members
 
 
 def member_status_flags(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return mem.member_status_flags(tables(spark, source_dir).cu_member)
+    return mem.member_status_flags(tables(spark, source_dir, cfg).cu_member)
 
 
 def member_names(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return mem.member_names(tables(spark, source_dir).entity)
+    return mem.member_names(tables(spark, source_dir, cfg).entity)
 
 
 def member_demographics(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return mem.member_demographics(tables(spark, source_dir).entity, cfg)
+    return mem.member_demographics(tables(spark, source_dir, cfg).entity, cfg)
 
 
 def member_tenure(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return mem.member_tenure(tables(spark, source_dir).cu_member, cfg)
+    return mem.member_tenure(tables(spark, source_dir, cfg).cu_member, cfg)
 
 
 def credit_score_bands(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return mem.credit_score_bands(tables(spark, source_dir).entity)
+    return mem.credit_score_bands(tables(spark, source_dir, cfg).entity)
 
 
 def member_addresses(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return mem.member_addresses(tables(spark, source_dir).entity)
+    return mem.member_addresses(tables(spark, source_dir, cfg).entity)
 
 
 def member_contacts(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.member_contacts(t.cu_member, t.entity, t.optional("phone_number"))
 
 
 def member_product_mix(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.member_product_mix(t.cu_member, t.account)
 
 
 def member_engagement(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.member_engagement(t.cu_member, t.account, cfg)
 
 
 def member_attrition(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.member_attrition(t.cu_member, t.account)
 
 
 def member_key_trends(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.member_key_trends(t.cu_member, t.account)
 
 
 def transaction_period_kpis(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.transaction_period_kpis(journal(t), t.account, cfg)
 
 
 def transaction_activity_scores(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.transaction_activity_scores(journal(t), t.account, cfg)
 
 
 def member_transactions(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.member_transactions(journal(t), t.account, t.account_types, t.cu_member, cfg)
 
 
@@ -123,40 +129,43 @@ def member_transactions(spark: SparkSession, source_dir: str, cfg: ReportConfig
 
 
 def member_account_stats(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dep.member_account_stats(tables(spark, source_dir).account, cfg)
+    return dep.member_account_stats(tables(spark, source_dir, cfg).account, cfg)
 
 
 def account_opening_channel(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dep.account_opening_channel(t.account, t.optional("member_application"), cfg)
 
 
 def deposit_classification(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dep.deposit_classification(tables(spark, source_dir).account)
+    return dep.deposit_classification(tables(spark, source_dir, cfg).account)
 
 
 def recent_account_activity(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dep.recent_account_activity(t.account, journal(t), cfg)
 
 
 def monthly_account_flows(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dep.monthly_account_flows(journal(t), t.account, cfg)
 
 
 def opening_balance_backcast(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dep.opening_balance_backcast(dep.monthly_account_flows(journal(t), t.account, cfg), t.account)
 
 
 def account_monthly_activity(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
-    return dep.account_monthly_activity(journal(t), t.account, cfg)
+    """The report as written, by institution and in order of presentation."""
+    t = tables(spark, source_dir, cfg)
+    report = dep.account_monthly_activity(journal(t), t.account, cfg)
+    order = [F.col("month").desc(), "discriminator", "account_id"]
+    return publish(report, output_folder(spark, "account_monthly_activity", cfg), order)
 
 
 def deposit_accounts(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dep.deposit_accounts(
         t.account,
         t.cu_member,
@@ -172,27 +181,27 @@ def deposit_accounts(spark: SparkSession, source_dir: str, cfg: ReportConfig = D
 
 
 def loan_bureau_category(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return lns.loan_bureau_category(t.account, t.account_types, cfg)
 
 
 def installments_paid(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return lns.installments_paid(t.account, t.account_loan, cfg)
 
 
 def loan_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return lns.loan_status(t.account, t.account_loan, cfg)
 
 
 def loan_profitability(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return lns.loan_profitability(t.account, t.account_loan, cfg)
 
 
 def loan_portfolio(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return lns.loan_portfolio(t.account, t.account_loan, t.account_types, cfg)
 
 
@@ -200,26 +209,26 @@ def loan_portfolio(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEF
 
 
 def preferred_card_product(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return crd.preferred_card_product(tables(spark, source_dir).eft_card_file)
+    return crd.preferred_card_product(tables(spark, source_dir, cfg).eft_card_file)
 
 
 def physical_card_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return crd.physical_card_status(t.eft_card_file, t.card_product, cfg)
 
 
 def credit_line_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return crd.credit_line_status(t.account, t.account_loan, cfg)
 
 
 def member_card_mix(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return crd.member_card_mix(t.eft_card_file, t.card_product, t.account, t.account_loan)
 
 
 def card_portfolio(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return crd.card_portfolio(
         t.eft_card_file,
         t.card_product,
@@ -233,11 +242,11 @@ def card_portfolio(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEF
 
 
 def card_activity_by_channel(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return crd.card_activity_by_channel(journal(tables(spark, source_dir)), cfg)
+    return crd.card_activity_by_channel(journal(tables(spark, source_dir, cfg)), cfg)
 
 
 def card_activity_by_product(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return crd.card_activity_by_product(journal(t), t.eft_card_file, t.account, cfg)
 
 
@@ -245,12 +254,12 @@ def card_activity_by_product(spark: SparkSession, source_dir: str, cfg: ReportCo
 
 
 def gl_monthly_activity(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return gl.gl_monthly_activity(ledger(tables(spark, source_dir)), cfg)
+    return gl.gl_monthly_activity(ledger(tables(spark, source_dir, cfg)), cfg)
 
 
 def gl_month_grid(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
-    return gl.gl_month_grid(t.gl_chart_of_accounts, gl.gl_monthly_activity(ledger(t), cfg), cfg)
+    t = tables(spark, source_dir, cfg)
+    return gl.gl_month_grid(t.gl_chart_of_accounts, gl.grid_activity(ledger(t), cfg), cfg)
 
 
 def gl_running_balance(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -258,66 +267,69 @@ def gl_running_balance(spark: SparkSession, source_dir: str, cfg: ReportConfig =
 
 
 def gl_balance_classification(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return gl.gl_balance_classification(t.gl_chart_of_accounts, ledger(t), cfg)
 
 
 def gl_monthly_balances(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
-    return gl.gl_monthly_balances(t.gl_chart_of_accounts, ledger(t), cfg)
+    """The report as written, by institution and in order of presentation."""
+    t = tables(spark, source_dir, cfg)
+    report = gl.gl_monthly_balances(t.gl_chart_of_accounts, ledger(t), cfg)
+    order = [F.col("month").desc(), "account_type", "account_number"]
+    return publish(report, output_folder(spark, "gl_monthly_balances", cfg), order)
 
 
 def gl_account_nature(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return gl.gl_account_nature(tables(spark, source_dir).gl_chart_of_accounts)
+    return gl.gl_account_nature(tables(spark, source_dir, cfg).gl_chart_of_accounts)
 
 
 def gl_posting_impact(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return gl.gl_posting_impact(ledger(t), t.gl_chart_of_accounts)
 
 
 def gl_posting_calendar(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return gl.gl_posting_calendar(ledger(tables(spark, source_dir)))
+    return gl.gl_posting_calendar(ledger(tables(spark, source_dir, cfg)))
 
 
 def gl_posting_kind(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return gl.gl_posting_kind(ledger(tables(spark, source_dir)))
+    return gl.gl_posting_kind(ledger(tables(spark, source_dir, cfg)))
 
 
 def gl_posting_risk(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return gl.gl_posting_risk(ledger(t), t.gl_chart_of_accounts)
 
 
 def branch_attribution(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return gl.branch_attribution(ledger(t), t.optional("branch_config"), t.entity, cfg)
 
 
 def gl_journal(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return gl.gl_journal(ledger(t), t.gl_chart_of_accounts, t.optional("branch_config"), t.entity, cfg)
 
 
 def accrual_monthly_totals(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return gl.accrual_monthly_totals(ledger(t), t.account_types, "LOAN", cfg)
 
 
 def accrual_variance_alerts(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return gl.accrual_variance_alerts(gl.accrual_totals(ledger(t), t.account_types, "LOAN", cfg), "LOAN", cfg)
 
 
 def loan_interest_reconciliation(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return gl.loan_interest_reconciliation(ledger(t), t.account_types, cfg)
 
 
 def certificate_dividend_reconciliation(
     spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT
 ) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return gl.certificate_dividend_reconciliation(ledger(t), t.account_types, cfg)
 
 
@@ -325,17 +337,17 @@ def certificate_dividend_reconciliation(
 
 
 def dividend_implied_rate(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return div.dividend_implied_rate(journal(t), t.account, cfg)
 
 
 def dividend_classification(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return div.dividend_classification(journal(t), t.account, t.gl_chart_of_accounts, cfg)
 
 
 def dividend_payments(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return div.dividend_payments(
         journal(t),
         t.account,
@@ -347,6 +359,30 @@ def dividend_payments(spark: SparkSession, source_dir: str, cfg: ReportConfig =
     )
 
 
+def ledger_posting_reconciliation(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir, cfg)
+    return gl.ledger_posting_reconciliation(journal(t), ledger(t), t.gl_chart_of_accounts)
+
+
+# ------------------------------------------------------------- applications
+
+
+def application_outcome(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return lns.application_outcome(tables(spark, source_dir, cfg).loan_application, cfg)
+
+
+def application_channel(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return lns.application_channel(tables(spark, source_dir, cfg).loan_application, cfg)
+
+
+def loan_applications(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return lns.loan_applications(tables(spark, source_dir, cfg).loan_application, cfg)
+
+
+def application_funnel(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return lns.application_funnel(tables(spark, source_dir, cfg).loan_application, cfg)
+
+
 # -------------------------------------------------------------- delinquency
 
 
@@ -365,86 +401,86 @@ def contacts(t: Tables) -> DataFrame:
 
 
 def month_end_loan_book(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.month_end_loan_book(book(tables(spark, source_dir), cfg))
+    return dq.month_end_loan_book(book(tables(spark, source_dir, cfg), cfg))
 
 
 def delinquency_brackets(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.delinquency_brackets(book(tables(spark, source_dir), cfg))
+    return dq.delinquency_brackets(book(tables(spark, source_dir, cfg), cfg))
 
 
 def first_payment_default(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.first_payment_default(book(tables(spark, source_dir), cfg))
+    return dq.first_payment_default(book(tables(spark, source_dir, cfg), cfg))
 
 
 def portfolio_balance_share(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.portfolio_balance_share(book(tables(spark, source_dir), cfg, reused=True))
+    return dq.portfolio_balance_share(book(tables(spark, source_dir, cfg), cfg, reused=True))
 
 
 def delinquency_transitions(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.delinquency_transitions(dq.delinquency_brackets(book(tables(spark, source_dir), cfg)))
+    return dq.delinquency_transitions(dq.delinquency_brackets(book(tables(spark, source_dir, cfg), cfg)))
 
 
 def deferment_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
-    return dq.deferment_at_snapshot(book(t, cfg, reused=True), t.loan_deferment, dq.book_month_ends(cfg))
+    t = tables(spark, source_dir, cfg)
+    return dq.deferment_at_snapshot(book(t, cfg), t.loan_deferment, dq.book_month_ends(cfg))
 
 
 def skip_payments_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dq.skip_payments_at_snapshot(book(t, cfg), t.optional("loan_skip_payment"), dq.book_month_ends(cfg))
 
 
 def payment_relief_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dq.payment_relief_status(
         book(t, cfg, reused=True), t.loan_deferment, t.optional("loan_skip_payment"), dq.book_month_ends(cfg)
     )
 
 
 def borrower_segments(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.borrower_segments(book(tables(spark, source_dir), cfg))
+    return dq.borrower_segments(book(tables(spark, source_dir, cfg), cfg))
 
 
 def loan_vintage_bands(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.loan_vintage_bands(book(tables(spark, source_dir), cfg))
+    return dq.loan_vintage_bands(book(tables(spark, source_dir, cfg), cfg))
 
 
 def loan_risk_ratios(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.loan_risk_ratios(book(tables(spark, source_dir), cfg))
+    return dq.loan_risk_ratios(book(tables(spark, source_dir, cfg), cfg))
 
 
 def borrower_context(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.borrower_context(book(tables(spark, source_dir), cfg), cfg)
+    return dq.borrower_context(book(tables(spark, source_dir, cfg), cfg), cfg)
 
 
 def delinquency_roll(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.delinquency_roll(book(tables(spark, source_dir), cfg, last_two(cfg), reused=True), cfg)
+    return dq.delinquency_roll(book(tables(spark, source_dir, cfg), cfg, last_two(cfg)), cfg)
 
 
 def member_loan_exposure(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dq.member_loan_exposure(t.eom_loan, t.account, cfg)
 
 
 def collection_activity(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dq.collection_activity(t.optional("collection_history"), t.optional("collection_custom_action"), cfg)
 
 
 def collection_queue_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dq.collection_queue_status(
         t.optional("account_join_collection_queue"), t.optional("collection_queue"), cfg
     )
 
 
 def charge_off_recovery(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dq.charge_off_recovery(t.account, t.optional("charge_off"), cfg)
 
 
 def portfolio_delinquency_summary(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.portfolio_delinquency_summary(book(tables(spark, source_dir), cfg, last_two(cfg)), cfg)
+    return dq.portfolio_delinquency_summary(book(tables(spark, source_dir, cfg), cfg, last_two(cfg)), cfg)
 
 
 def portfolio_delinquency_change(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -453,22 +489,22 @@ def portfolio_delinquency_change(spark: SparkSession, source_dir: str, cfg: Repo
 
 
 def deferment_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.deferment_status(tables(spark, source_dir).loan_deferment, cfg)
+    return dq.deferment_status(tables(spark, source_dir, cfg).loan_deferment, cfg)
 
 
 def skip_payment_summary(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.skip_payment_summary(tables(spark, source_dir).optional("loan_skip_payment"), cfg)
+    return dq.skip_payment_summary(tables(spark, source_dir, cfg).optional("loan_skip_payment"), cfg)
 
 
 def delinquency_history(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dq.delinquency_history(
         book(t, cfg, reused=True), t.loan_deferment, t.optional("loan_skip_payment"), contacts(t), cfg
     )
 
 
 def delinquency_month_over_month(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return dq.delinquency_month_over_month(
         book(t, cfg, last_two(cfg), reused=True),
         t.eom_loan,
@@ -485,16 +521,30 @@ def delinquency_month_over_month(spark: SparkSession, source_dir: str, cfg: Repo
     )
 
 
+def loan_vintage_performance(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return out.loan_vintage_performance(book(tables(spark, source_dir, cfg), cfg, dq.book_month_ends(cfg, 24)))
+
+
+def delinquency_forecast(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    ends = dq.book_month_ends(cfg, 12)
+    return out.delinquency_forecast(book(tables(spark, source_dir, cfg), cfg, ends), ends)
+
+
 # ------------------------------------------------------ reports on members
 
 
+def household_groups(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir, cfg)
+    return hh.household_groups(t.entity, t.optional("phone_number"))
+
+
 def member_details(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.member_details(t.account, t.cu_member, t.entity, t.optional("phone_number"), cfg)
 
 
 def member_profile(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return mem.member_profile(
         t.cu_member, t.entity, t.account, t.optional("phone_number"), t.optional("eligibility_group"), cfg
     )
@@ -508,24 +558,55 @@ def holdings(t: Tables, cfg: ReportConfig) -> DataFrame:
 
 
 def product_holdings(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return holdings(tables(spark, source_dir), cfg)
+    return holdings(tables(spark, source_dir, cfg), cfg)
 
 
 def live_product_count(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return hld.live_product_count(holdings(tables(spark, source_dir), cfg))
+    return hld.live_product_count(holdings(tables(spark, source_dir, cfg), cfg))
 
 
 def product_overview(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    t = tables(spark, source_dir)
+    t = tables(spark, source_dir, cfg)
     return hld.product_overview(holdings(t, cfg), t.cu_member, contacts(t))
 
 
+# ----------------------------------------------------------------- publishing
+
+
+def publish_reports(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Write the finished reports with external id and tenant name on every
+    row; returns the rows written per report and institution."""
+    t = tables(spark, source_dir, cfg)
+    folder = output_folder(spark, "reports", cfg)
+    loans = book(t, cfg, reused=True)
+    skips = t.optional("loan_skip_payment")
+    reports = {
+        "member_profile": member_profile(spark, source_dir, cfg),
+        "member_key_trends": member_key_trends(spark, source_dir, cfg),
+        "account_monthly_activity": dep.account_monthly_activity(journal(t), t.account, cfg),
+        "gl_monthly_balances": gl.gl_monthly_balances(t.gl_chart_of_accounts, ledger(t), cfg),
+        "delinquency_history": dq.delinquency_history(loans, t.loan_deferment, skips, contacts(t), cfg),
+        "delinquency_month_over_month": delinquency_month_over_month(spark, source_dir, cfg),
+    }
+    keys = {"account_monthly_activity": ["account_id"], "gl_monthly_balances": ["account_number"]}
+    written = []
+    for name, report in reports.items():
+        named = with_tenant(report, t.optional("tenant_map"), t.optional("credit_union_info"))
+        named = named.withColumn("idfi", F.col("idfi").cast("string")).withColumnRenamed("credit_union_name", "tenant_name")
+        key = keys.get(name, [c for c in ("member_number", "account_id") if c in report.columns])
+        rows = publish(named, f"{folder}/{name}", key).groupBy("credit_union", "idfi", "tenant_name")
+        written.append(rows.agg(F.count("*").alias("rows")).select(F.lit(name).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, written)
+
+
 # ------------------------------------------------------------------- ingest
 
 
-def output_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` in the cluster's shared checkpoint storage."""
-    return os.path.join(checkpoint_root(spark), "ledgerlens", job, uuid.uuid4().hex)
+def output_folder(spark: SparkSession, job: str, cfg: ReportConfig = DEFAULT) -> str:
+    """The folder of ``job`` where ``cfg`` puts outputs, else a new one in shared checkpoint storage."""
+    if cfg.output:
+        return f"{cfg.output.rstrip('/')}/{job}"
+    return f"{checkpoint_root(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
 
 
 JOURNAL_COLUMNS = [
@@ -544,16 +625,16 @@ JOURNAL_COLUMNS = [
 
 
 def ingest_transaction_history(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    out = output_folder(spark, "ingest_transaction_history")
+    folder = output_folder(spark, "ingest_transaction_history", cfg)
     journal_rows = ing.ingest_transaction_history(
-        spark, os.path.join(source_dir, "transaction_history.parquet"), os.path.join(out, "journal")
+        spark, f"{source_dir}/transaction_history.parquet", f"{folder}/journal"
     )
     return journal_rows.select(*JOURNAL_COLUMNS)
 
 
 def ingest_gl_history(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    out = output_folder(spark, "ingest_gl_history")
-    rows = ing.ingest_gl_history(spark, os.path.join(source_dir, "gl_history.parquet"), os.path.join(out, "ledger"))
+    folder = output_folder(spark, "ingest_gl_history", cfg)
+    rows = ing.ingest_gl_history(spark, f"{source_dir}/gl_history.parquet", f"{folder}/ledger")
     return rows.select(
         "credit_union",
         "record_number",
@@ -570,8 +651,8 @@ def ingest_gl_history(spark: SparkSession, source_dir: str, cfg: ReportConfig =
 
 
 def ingest_eom_loan(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    out = output_folder(spark, "ingest_eom_loan")
-    rows = ing.ingest_eom_loan(spark, os.path.join(source_dir, "eom_loan.parquet"), os.path.join(out, "snapshots"))
+    folder = output_folder(spark, "ingest_eom_loan", cfg)
+    rows = ing.ingest_eom_loan(spark, f"{source_dir}/eom_loan.parquet", f"{folder}/snapshots")
     return rows.select(
         "credit_union",
         "account_id",
@@ -586,13 +667,13 @@ def ingest_eom_loan(spark: SparkSession, source_dir: str, cfg: ReportConfig = DE
 
 
 def normalise_accounts(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    out = output_folder(spark, "normalise_accounts")
+    folder = output_folder(spark, "normalise_accounts", cfg)
     rows = ing.normalise_accounts(
         spark,
-        os.path.join(source_dir, "account.parquet"),
-        os.path.join(source_dir, "cu_member.parquet"),
-        os.path.join(out, "account"),
-        os.path.join(out, "orphans"),
+        f"{source_dir}/account.parquet",
+        f"{source_dir}/cu_member.parquet",
+        f"{folder}/account",
+        f"{folder}/orphans",
     )
     return rows.select(
         "credit_union",

@@ -7,6 +7,8 @@ of all rows and one business account a tenth of all postings.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 REPORT_CONF = {
@@ -21,14 +23,27 @@ REPORT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
-def build_session(master: str | None = None, app: str = "ledgerlens", **conf: str) -> SparkSession:
+def build_session(
+    master: str | None = None, app: str = "ledgerlens", scratch: str | None = None, **conf: str
+) -> SparkSession:
+    """A session with the settings of the reports.
+
+    ``scratch`` is a checkpoint folder for local runs, used only where the
+    installation names none.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     for k, v in {**REPORT_CONF, **conf}.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    if scratch and not session.conf.get("spark.checkpoint.dir", None):
+        session.stop()  # the setting can only be given at the start
+        session = builder.config("spark.checkpoint.dir", scratch).getOrCreate()
+    return session
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,3 +68,22 @@ def materialize(df: DataFrame) -> DataFrame:
     its lineage is cut, and the written copy survives the loss of executors.
     """
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table under the shared checkpoint folder and continue from that.
+
+    Like ``materialize``, for jobs of many large steps: Parquet is smaller than
+    a checkpoint, later steps read only the columns they use, and what was
+    shuffled for the table is removed at once, so the job takes the disk of its
+    largest step.  The tables stay until the folder is cleared.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/ledgerlens/steps/{uuid.uuid4().hex}"
+    before = spark.conf.get(REMOVE_SHUFFLES, "false")
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -2,21 +2,25 @@
 newest version of each record, and write the clean tables partitioned by
 tenant and month, where every report reads them.
 
-Writes use dynamic partition overwrite: a job replaces exactly the
-(tenant, month) partitions it produces.  Re-running after a failure rewrites
-the same partitions with the same rows, so a stop never leaves lost or
-doubled rows behind, and no job deletes anything it did not write.
+A full ingest replaces the whole table, so rows that have left a month, or
+tenants that have left altogether, leave nothing behind; after a stop, running
+it again gives the same table.  A merge replaces only the (tenant, month)
+partitions that its batch touches, from a staged copy that outlives a stop.
+Written tables are always read with their declared schema: guessed partition
+types would turn a tenant ``001`` into the number 1.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import code, text
 from .clean import clean_eom_loan, clean_ledger, clean_transactions, latest_by
-from .tables import read_table
+from .tables import read_or_empty, read_table
 
 TENANT = "credit_union"
 JOURNAL_KEY = [TENANT, "transaction_history_id"]
@@ -40,6 +44,18 @@ def write_partitioned(df: DataFrame, path: str, partitions: list[str]) -> None:
     )
 
 
+def write_whole(df: DataFrame, path: str, partitions: list[str]) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` and return it as written."""
+    (
+        df.hint("rebalance", *partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # ------------------------------------------------------------------ journal
 
 
@@ -47,18 +63,19 @@ def ingest_transaction_history(spark: SparkSession, raw_path: str, journal_path:
     """Load raw postings, keep the newest version of each, and write the
     clean journal partitioned by tenant and month.  Returns the clean rows."""
     clean = clean_transactions(read_table(spark, raw_path, "transaction_history"))
-    write_partitioned(clean, journal_path, JOURNAL_PARTITIONS)
-    return read_journal(spark, journal_path)
+    return write_whole(clean, journal_path, JOURNAL_PARTITIONS)
 
 
 def read_journal(spark: SparkSession, journal_path: str) -> DataFrame:
     """The clean journal as written, with its partition columns."""
-    return spark.read.parquet(journal_path)
+    return read_table(spark, journal_path, "journal")
 
 
-def merge_into_journal(
-    spark: SparkSession, batch: DataFrame, journal_path: str, staging_path: str
-) -> DataFrame:
+#: What has become of each staged merge: ``staged`` once it is whole, then ``copied``.
+MERGE_LOG = "staging string, state string"
+
+
+def merge_into_journal(spark: SparkSession, batch: DataFrame, journal_path: str, staging_root: str) -> DataFrame:
     """Merge a batch of raw postings into the clean journal in place.
 
     For every (tenant, posting id) the row with the greatest
@@ -66,15 +83,19 @@ def merge_into_journal(
     replaying a batch changes nothing.  Only the partitions the batch touches
     are rewritten: those of the batch rows, and those holding older versions
     of the batch's postings (a resent posting may move to another month).
-    The merged partitions are first written to ``staging_path`` (a fresh
-    folder in shared storage), then copied over the journal's partitions, so
-    the journal is never read and overwritten by the same stage.
+
+    The merged partitions are first written to a new folder under
+    ``staging_root``, which belongs to this journal, and then copied over the
+    journal's.  A stop while copying may leave a partition missing from the
+    journal, but not from the staged copy: the next merge, or
+    ``finish_merges``, copies that again before anything else.
 
     A touched partition left with no rows (every posting in it moved to
     another month) is rewritten empty, found from the files its rows were
-    read from; there is normally none.  A run stopped half-way is repaired by
-    running the same batch again.
+    read from; there is normally none.
     """
+    finish_merges(spark, journal_path, staging_root)
+    staging = f"{staging_root}/{uuid.uuid4().hex}"
     fresh = clean_transactions(batch)
     existing = read_journal(spark, journal_path)
     batch_keys = fresh.select(*JOURNAL_KEY).distinct()
@@ -90,16 +111,32 @@ def merge_into_journal(
         JOURNAL_KEY,
         ["modified_timestamp"],
     )
-    write_partitioned(merged.select(*columns), staging_path, JOURNAL_PARTITIONS)
-    staged = spark.read.schema(existing.schema).parquet(staging_path).select(*columns)
+    write_partitioned(merged.select(*columns), f"{staging}/rows", JOURNAL_PARTITIONS)
+    staged = read_table(spark, f"{staging}/rows", "journal")
     emptied = _emptied_partition_folders(existing, touched, staged)
-    write_partitioned(staged, journal_path, JOURNAL_PARTITIONS)
-    data_schema = T.StructType([f for f in staged.schema.fields if f.name not in JOURNAL_PARTITIONS])
-    for folder in emptied:
-        spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
+    spark.createDataFrame([(folder,) for folder in emptied], "folder string").write.parquet(f"{staging}/emptied")
+    _note(spark, staging_root, staging, "staged")
+    finish_merges(spark, journal_path, staging_root)
     return read_journal(spark, journal_path)
 
 
+def _note(spark: SparkSession, staging_root: str, staging: str, state: str) -> None:
+    spark.createDataFrame([(staging, state)], MERGE_LOG).write.mode("append").parquet(f"{staging_root}/log")
+
+
+def finish_merges(spark: SparkSession, journal_path: str, staging_root: str) -> None:
+    """Copy into the journal what was staged whole but not copied whole: one merge at most."""
+    log = read_or_empty(spark, f"{staging_root}/log", MERGE_LOG)
+    open_merges = log.groupBy("staging").agg(F.min("state").alias("state")).where("state = 'staged'")
+    for staging, _ in open_merges.collect():
+        rows = read_table(spark, f"{staging}/rows", "journal")
+        write_partitioned(rows, journal_path, JOURNAL_PARTITIONS)
+        data = T.StructType([f for f in rows.schema.fields if f.name not in JOURNAL_PARTITIONS])
+        for (folder,) in read_or_empty(spark, f"{staging}/emptied", "folder string").collect():
+            spark.createDataFrame([], data).write.mode("overwrite").parquet(folder)
+        _note(spark, staging_root, staging, "copied")
+
+
 def _emptied_partition_folders(existing: DataFrame, touched: DataFrame, staged: DataFrame) -> list[str]:
     """Folders of touched journal partitions that the merge leaves without rows.
 
@@ -122,8 +159,7 @@ def ingest_gl_history(spark: SparkSession, raw_path: str, ledger_path: str) -> D
     version, then modification time), and write the ledger partitioned by
     tenant and month."""
     clean = clean_ledger(read_table(spark, raw_path, "gl_history"))
-    write_partitioned(clean, ledger_path, [TENANT, "month"])
-    return spark.read.parquet(ledger_path)
+    return write_whole(clean, ledger_path, [TENANT, "month"])
 
 
 # --------------------------------------------------------------- snapshots
@@ -133,8 +169,7 @@ def ingest_eom_loan(spark: SparkSession, raw_path: str, snapshot_path: str) -> D
     """Load loan snapshots, collapse exact repeats, flag true month-end rows
     and compute days past due; write partitioned by tenant and record date."""
     clean = clean_eom_loan(read_table(spark, raw_path, "eom_loan"))
-    write_partitioned(clean, snapshot_path, [TENANT, "record_date"])
-    return spark.read.parquet(snapshot_path)
+    return write_whole(clean, snapshot_path, [TENANT, "record_date"])
 
 
 # ----------------------------------------------------------------- accounts
@@ -170,7 +205,6 @@ def normalise_accounts(
     clean = normalise_account_rows(
         read_table(spark, account_path, "account"), read_table(spark, member_path, "cu_member")
     )
-    write_partitioned(clean, clean_path, [TENANT])
-    written = spark.read.parquet(clean_path)
-    write_partitioned(written.filter(~F.col("owner_found")), orphans_path, [TENANT])
+    written = write_whole(clean, clean_path, [TENANT])
+    write_whole(written.filter(~F.col("owner_found")), orphans_path, [TENANT])
     return written

@@ -116,7 +116,9 @@ SCHEMAS: dict[str, T.StructType] = {
         " auto_approved_flag int, denial_reason1 string, denial_reason2 string,"
         " denial_reason3 string, loan_app_denial_other string, created_by_userid string,"
         " loan_officer_userid string, approving_loan_officer_userid string, loan_amount money,"
-        " application_date date, action_date date, created_timestamp ts"
+        " application_date date, action_date date, created_timestamp ts, status_description string,"
+        " status_approved_flag int, status_adverse_action_flag int, status_withdrawn_flag int,"
+        " status_incomplete_flag int, loan_type_description string"
     ),
     "loan_app_status": _schema(
         "credit_union string, loan_app_status_id long, approved_flag int, adverse_action_flag int,"
@@ -130,7 +132,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "collection_history": _schema(
         "credit_union string, account_id long, collection_custom_action_id long,"
         " promise_to_pay int, created_by_userid string, promise_to_pay_amt money,"
-        " actual_amount_paid money, promise_to_pay_date date, created_timestamp ts"
+        " actual_amount_paid money, promise_to_pay_date date, created_timestamp ts,"
+        " custom_action_description string"
     ),
     "collection_custom_action": _schema(
         "credit_union string, collection_custom_action_id long, description string"

@@ -12,15 +12,13 @@ in the stream.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.clean import clean_transactions
 from ..sources.ingest import JOURNAL_PARTITIONS, merge_into_journal, write_partitioned
 from ..sources.schemas import SCHEMAS
+from ..sources.tables import read_if_present
 
 
 def start_journal_stream(
@@ -34,8 +32,8 @@ def start_journal_stream(
 ) -> StreamingQuery:
     """Start the stream from ``landing_path`` into ``journal_path``.
 
-    Each micro-batch is staged under ``staging_root/<batch id>``, a folder
-    only this query writes.  With ``available_now`` the query processes what
+    Merges are staged under ``staging_root``, a folder that belongs to the
+    journal and stays the same when the stream is started again.  With ``available_now`` the query processes what
     has landed and stops; otherwise it runs until stopped.
     """
     reader = spark.readStream.schema(SCHEMAS["transaction_history"])
@@ -44,19 +42,12 @@ def start_journal_stream(
     raw = reader.parquet(landing_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if not _journal_exists(spark, journal_path):
+        if read_if_present(spark, journal_path, SCHEMAS["journal"]) is None:
             write_partitioned(clean_transactions(batch), journal_path, JOURNAL_PARTITIONS)
-            return
-        merge_into_journal(spark, batch, journal_path, os.path.join(staging_root, f"batch-{batch_id}"))
+        else:
+            merge_into_journal(spark, batch, journal_path, staging_root)
 
     writer = raw.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
-
-def _journal_exists(spark: SparkSession, journal_path: str) -> bool:
-    try:
-        spark.read.parquet(journal_path).schema
-    except AnalysisException:
-        return False
-    return True

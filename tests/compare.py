@@ -52,11 +52,16 @@ def rows_of(records) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in records)
 
 
-def compare(df: DataFrame, sql: str, source_dir: str) -> None:
-    """Assert same columns, same types and the same multiset of rows."""
+def compare(df: DataFrame, sql: str, source_dir: str, stated_only: bool = False) -> None:
+    """Assert same columns, same types and the same multiset of rows.
+
+    With ``stated_only``, columns of ``df`` that the statement doesn't state are left out.
+    """
     rel = duck(source_dir).sql(sql)
     duck_cols = list(rel.columns)
     duck_types = [str(t) for t in rel.types]
+    if stated_only:
+        df = df.select(duck_cols)
     spark_cols = df.columns
     assert spark_cols == duck_cols, f"columns differ:\n spark {spark_cols}\n duck  {duck_cols}"
     spark_types = [_duck_type(f.dataType) for f in df.schema.fields]

@@ -26,16 +26,13 @@ def spark():
     session = build_session(
         "local[4]",
         app="ledgerlens-tests",
+        scratch=tempfile.mkdtemp(prefix="ledgerlens-ckpt-"),
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "8",
             "spark.driver.memory": "4g",
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

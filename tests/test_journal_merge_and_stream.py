@@ -79,14 +79,14 @@ def test_merge_keeps_newest_version_and_is_idempotent(spark):
 
     untouched = os.path.join(journal, "credit_union=CU3")
     extra = [("CU3", 1, 0, Decimal("1.00"), dt.date(2026, 1, 5), dt.datetime(2026, 1, 5))]
-    merge_into_journal(spark, to_frame(spark, extra), journal, os.path.join(out, "staging-0"))
+    merge_into_journal(spark, to_frame(spark, extra), journal, os.path.join(out, "staging"))
     files_before = sorted(glob.glob(os.path.join(untouched, "*", "*.parquet")))
 
     batch = to_frame(spark, later)
-    merge_into_journal(spark, batch, journal, os.path.join(out, "staging-1"))
+    merge_into_journal(spark, batch, journal, os.path.join(out, "staging"))
     assert journal_rows(spark, journal) == newest(first + later + extra)
     # Replaying the same batch changes nothing.
-    merge_into_journal(spark, batch, journal, os.path.join(out, "staging-2"))
+    merge_into_journal(spark, batch, journal, os.path.join(out, "staging"))
     assert journal_rows(spark, journal) == newest(first + later + extra)
     # Partitions the batches never touched keep their files.
     assert sorted(glob.glob(os.path.join(untouched, "*", "*.parquet"))) == files_before
@@ -103,7 +103,7 @@ def test_merge_moves_a_posting_out_of_a_partition_it_leaves_empty(spark):
     journal = os.path.join(out, "journal")
     ingest_transaction_history(spark, raw_path, journal)
     for run in (1, 2):  # the second run replays the batch
-        merge_into_journal(spark, to_frame(spark, [fixed]), journal, os.path.join(out, f"staging-{run}"))
+        merge_into_journal(spark, to_frame(spark, [fixed]), journal, os.path.join(out, "staging"))
         assert journal_rows(spark, journal) == sorted([fixed, other])
 
 
@@ -118,11 +118,11 @@ def test_stream_resumes_and_matches_newest_versions(spark):
     journal = os.path.join(out, "journal")
     checkpoint = os.path.join(out, "checkpoint")
     to_frame(spark, drops[0]).write.mode("append").parquet(landing)
-    start_journal_stream(spark, landing, journal, checkpoint, os.path.join(out, "staging-a")).awaitTermination()
+    start_journal_stream(spark, landing, journal, checkpoint, os.path.join(out, "staging")).awaitTermination()
     assert journal_rows(spark, journal) == newest(drops[0])
     for d in drops[1:]:
         to_frame(spark, d).write.mode("append").parquet(landing)
     start_journal_stream(
-        spark, landing, journal, checkpoint, os.path.join(out, "staging-b"), max_files_per_trigger=1
+        spark, landing, journal, checkpoint, os.path.join(out, "staging"), max_files_per_trigger=1
     ).awaitTermination()
     assert journal_rows(spark, journal) == newest(rows)
