@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.components import connected_components
-from ledgerlens.session import materialize
+from ledgerlens.session import store
 
 from .tables import read
 from .words import LOWER, find_words, hash_windows, hash_words, mix, text_blocks
@@ -87,7 +87,7 @@ def mark_table(values: DataFrame) -> np.ndarray:
     can be sent to every task.  Values that share their last bits with a marked
     one count as marked too; all uses allow that.
     """
-    values = materialize(values)
+    values = store(values)
     bits = min(MAX_BITS, max(16, (16 * values.count()).bit_length()))
     at = F.col(values.columns[0]).bitwiseAND((1 << bits) - 1)
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
@@ -169,59 +169,55 @@ def index_documents(docs: DataFrame) -> DataFrame:
 
 
 def sets_of(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """``digest`` and ``shingles`` of the documents in ``doc_ids``, and of a few more."""
+    """``doc_id`` and ``shingles`` of the documents in ``doc_ids``, and of a few more."""
     wanted = docs.sparkSession.sparkContext.broadcast(mark_table(doc_ids))
 
     def chosen(doc_ids, sets, seen):
         keep = is_marked(wanted.value, np.array(doc_ids.fill_null(0)).view(np.uint64))
-        digests, found = [], []
-        for s, kept in zip(sets, keep.tolist(), strict=True):
-            if kept and (digest := set_digest(s)) not in seen:
-                seen.add(digest)
-                digests.append(digest)
-                found.append(s)
-        return pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), _lists(found)], ["digest", "shingles"])
+        found = [s for s, kept in zip(sets, keep.tolist(), strict=True) if kept]
+        return pa.RecordBatch.from_arrays([doc_ids.filter(pa.array(keep)), _lists(found)], ["doc_id", "shingles"])
 
-    return _scan(docs, chosen, "digest long, shingles array<long>").dropDuplicates(["digest"])
+    return _scan(docs, chosen, "doc_id long, shingles array<long>")
 
 
-def may_be_similar(a: Column, b: Column) -> Column:
-    """Whether two (``n``, ``room``) structs that meet under their first shared key allow a link.
+def may_be_similar(n_a: Column, room_a: Column, n_b: Column, room_b: Column) -> Column:
+    """Whether two sets that meet under their first shared key allow a link.
 
-    Similar sets are of similar size, and together they lack at most a ninth of
-    their shingles in each other: (1 - 0.8) / (1 + 0.8).  ``room`` is the size
-    less nine times the shingles before the key, none of which is shared.
+    Similar sets are of similar size, and at most one in ``LACK`` of their
+    shingles is missing from the other.  ``room`` is the size ``n`` less
+    ``LACK`` times the shingles before the key, none of which is shared.
     """
-    n, m = a["n"], b["n"]
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (a["room"] + b["room"] >= 0)
+    return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & (room_a + room_b >= 0)
 
 
 def meetings(documents: DataFrame) -> DataFrame:
-    """``key``, ``digest`` and ``size`` (``n``, ``room``) of sets that meet others under a key.
+    """``key``, ``digest``, ``n`` and ``room`` of sets that meet others under a key.
 
-    ``first`` and ``first_size`` are the set of each key with the most room,
-    which is the likeliest to be similar to others; they are compared with it
-    first.  Sets without a possible partner under a key are left out.
+    ``first``, ``first_n`` and ``first_room`` are the set of each key with the
+    most room, which is the likeliest to be similar to others; they are
+    compared with it first.  Sets without a possible partner under a key are
+    left out.
     """
     keys = documents.select("digest", F.col("n_shingles").alias("n"), "single", F.posexplode("keys").alias("at", "key"))
-    room = F.col("n") - LACK * F.least("at", "single")
-    keys = keys.select("key", "digest", F.struct("n", room.alias("room")).alias("size"))
+    # Size and place in one number: this is the largest shuffle of the job.
+    keys = keys.select("key", "digest", (F.col("n") * (1 << 31) + F.least("at", "single")).alias("size"))
     together = Window.partitionBy("key")
     both = keys.withColumn("low", F.min("digest").over(together)).withColumn("high", F.max("digest").over(together))
-    met = both.where("low < high").groupBy("key", "digest").agg(F.max(F.struct("size.room", "size.n")).alias("size"))
-    met = met.select("key", "digest", F.struct("size.n", "size.room").alias("size"))
-    by_size = together.orderBy("size.n", "digest")
-    near = met.select("*", F.lag("size.n").over(by_size).alias("less"), F.lead("size.n").over(by_size).alias("more"))
-    n = F.col("size.n")
-    near = near.where((PERCENT * n <= 100 * F.col("less")) | (PERCENT * F.col("more") <= 100 * n))
-    first = F.max(F.struct("size.room", "digest", "size")).over(together)
-    return (
-        near.withColumn("first", first)
-        .where(F.col("size.room") + F.col("first.room") >= 0)
-        .select("key", "digest", "size", F.col("first.digest").alias("first"), F.col("first.size").alias("first_size"))
+    met = both.where("low < high").groupBy("key", "digest").agg(F.min("size").alias("size"))
+    n = F.shiftright("size", 31)
+    met = met.select("key", "digest", n.alias("n"), (n - LACK * (F.col("size") % (1 << 31))).alias("room"))
+    by_size = together.orderBy("n", "digest")
+    near = met.select("*", F.lag("n").over(by_size).alias("less"), F.lead("n").over(by_size).alias("more"))
+    near = near.where((PERCENT * F.col("n") <= 100 * F.col("less")) | (PERCENT * F.col("more") <= 100 * F.col("n")))
+    most = near.withColumn("most", F.max(F.struct("room", "digest", "n")).over(together))
+    return most.where(F.col("room") + F.col("most.room") >= 0).select(
+        "key", "digest", "n", "room", *(F.col(f"most.{c}").alias(name) for c, name in FIRST.items())
     )
 
 
+FIRST = {"digest": "first", "n": "first_n", "room": "first_room"}
+
+
 def differ_little(a: str, b: str) -> Column:
     """Whether the sketches in the columns of both sides allow a link."""
     n_unlike = sum((F.bit_count(F.col(f"{a}_{k}").bitwiseXOR(F.col(f"{b}_{k}"))) for k in range(SKETCH)), F.lit(0))
@@ -233,13 +229,13 @@ def similar(docs: DataFrame, copies: DataFrame, pairs: DataFrame) -> DataFrame:
 
     ``copies`` names a document for each digest, whose text is read again.
     """
-    pairs = materialize(pairs)
-    wanted = pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-    sets = materialize(sets_of(docs, copies.join(wanted, "digest").select("doc_id")))
-    side = lambda name: sets.select(F.col("digest").alias(name), F.col("shingles").alias(f"set_{name}"))
-    n_a, n_b = F.size("set_a"), F.size("set_b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a")
+    named = lambda side: copies.select(F.col("digest").alias(side), F.col("doc_id").alias(f"doc_{side}"))
+    pairs = store(pairs.join(named("a"), "a").join(named("b"), "b"))
+    wanted = pairs.select(F.col("doc_a").alias("doc_id")).union(pairs.select("doc_b")).distinct()
+    sets = sets_of(docs, wanted)
+    with_b = pairs.join(sets, F.col("doc_b") == F.col("doc_id")).select("a", "b", "doc_a", F.col("shingles").alias("set_b"))
+    both = with_b.join(sets, F.col("doc_a") == F.col("doc_id"))
+    n_a, n_b, shared = F.size("shingles"), F.size("set_b"), F.size(F.array_intersect("shingles", "set_b"))
     return both.where(100 * shared >= PERCENT * (n_a + n_b - shared)).select("a", "b")
 
 
@@ -253,29 +249,30 @@ def cluster(docs: DataFrame) -> DataFrame:
     shingles and no links.  Repeated rows are copies of each other, and other
     columns are ignored.
     """
-    documents = materialize(index_documents(docs))
+    documents = store(index_documents(docs))
     copies = documents.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    met = materialize(meetings(documents))
+    met = store(meetings(documents))
     sketches = documents.where("sketch is not null").dropDuplicates(["digest"]).join(met.select("digest").distinct(), "digest")
-    sketches = materialize(sketches.select("digest", "n_shingles", "sketch"))
+    sketches = store(sketches.select("digest", "n_shingles", "sketch"))
 
     def sketched(name: str) -> list[Column]:
         parts = [F.col("sketch")[k].alias(f"{name}_{k}") for k in range(SKETCH)]
         return [F.col("digest").alias(name), F.col("n_shingles").alias(f"{name}_n"), *parts]
 
-    tried = met.where((F.col("digest") != F.col("first")) & may_be_similar(F.col("size"), F.col("first_size")))
+    possible = may_be_similar(*(F.col(c) for c in ("n", "room", "first_n", "first_room")))
+    tried = met.where((F.col("digest") != F.col("first")) & possible)
     tried = tried.select(F.col("digest").alias("a"), F.col("first").alias("b")).distinct()
     tried = tried.join(sketches.select(sketched("a")), "a").join(sketches.select(sketched("b")), "b")
-    links = materialize(similar(docs, copies, tried.where(differ_little("a", "b")).select("a", "b")))
+    links = store(similar(docs, copies, tried.where(differ_little("a", "b")).select("a", "b")))
 
     groups = connected_components(links).withColumnsRenamed({"node": "digest", "component": "group"})
-    placed = met.join(groups, "digest", "left").select("key", "digest", "size", F.coalesce("group", "digest").alias("group"))
+    placed = met.join(groups, "digest", "left").select("key", "digest", "room", F.coalesce("group", "digest").alias("group"))
     mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     apart = placed.join(mixed.select("key"), "key").join(sketches, "digest")
-    left, right = (apart.select("key", *sketched(x), *(F.col(c).alias(f"{x}_{c}") for c in ("size", "group"))) for x in "ab")
+    left, right = (apart.select("key", *sketched(x), *(F.col(c).alias(f"{x}_{c}") for c in ("room", "group"))) for x in "ab")
     rest = left.join(right, "key").where(
         F.expr("a < b and a_group != b_group")
-        & may_be_similar(F.col("a_size"), F.col("b_size"))
+        & may_be_similar(*(F.col(c) for c in ("a_n", "a_room", "b_n", "b_room")))
         & differ_little("a", "b")
     )
     links = links.union(similar(docs, copies, rest.select("a", "b").distinct()))
