@@ -69,7 +69,8 @@ def test_quality_rules(spark):
     odd = {r.doc_id: r for r in apply_quality_rules(documents(spark, [*ODD, "again and again. " * 30]), model).collect()}
     assert len(odd) == len(ODD) + 1 and all(r.base_failed and not r.kept for r in odd.values())
     assert apply_quality_rules(docs.limit(0), model).count() == 0
-    assert apply_quality_rules(docs, fit_quality(docs, labels.limit(0))).where("kept").count() == 300
+    unlabelled = apply_quality_rules(docs, fit_quality(docs, labels.limit(0)))
+    assert unlabelled.where("kept != base_failed").count() == 300  # only the fixed rules decide
 
 
 def test_rule_ensemble_scores_held_out_documents(spark):
