@@ -14,6 +14,7 @@ so a step looks only at the piece before it.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -48,11 +49,11 @@ class PieceCodec:
         self.longest = max(map(len, self.score))
         # Some pieces can't come about by merging, so no text has them.
         whole = {self.text[i]: i for i in plain if self.merge(self.text[i]) == [self.text[i]]}
-        #: The id of each piece, and -1 for what is only the beginning of one.
-        self.id = {p[:k]: -1 for p in whole for k in range(1, len(p))} | whole
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.max_pairs = max_pairs
-        self.memo = WordMemo(lambda words: ([i for ids in self.stream(w) for i in ids] for w in words))
+        #: The id of each piece, and -1 for what is only the end of one.
+        self.id = {p[k:]: -1 for p in whole for k in range(1, len(p))} | whole
+        self.pairs: defaultdict[int, dict[int, bool]] = defaultdict(dict)
+        self.n_pairs, self.max_pairs = 0, max_pairs
+        self.memo = WordMemo(self.encode_words)
 
     def merge(self, text: str) -> list[str]:
         """Merge characters as the model does: the best pair first, of equals the leftmost."""
@@ -68,39 +69,63 @@ class PieceCodec:
 
     def stay_apart(self, a: int, b: int) -> bool:
         """Whether pieces ``a`` and ``b`` side by side are what merging makes of their text."""
-        if len(self.pairs) >= self.max_pairs:
-            self.pairs.clear()
-        self.pairs[a, b] = apart = self.merge(self.text[a] + self.text[b]) == [self.text[a], self.text[b]]
+        self.pairs[a][b] = apart = self.merge(self.text[a] + self.text[b]) == [self.text[a], self.text[b]]
+        self.n_pairs += 1
+        if self.n_pairs > self.max_pairs:
+            self.pairs, self.n_pairs = defaultdict(dict), 0
         return apart
 
+    def last_piece(self, text: str, back: list | dict, at: int) -> tuple[int, int | None]:
+        """Start and id of the piece that ends the encoding of ``text[:at]``; there is only one.
+
+        ``back`` has the same for earlier positions, as far back as a piece can reach.
+        """
+        for begin in range(at - 1, max(at - self.longest, 0) - 1, -1):
+            piece = self.id.get(text[begin:at])
+            if piece is None:
+                break
+            if piece >= 0:
+                last = back[begin][1]
+                apart = last is None or self.pairs[last].get(piece)
+                if self.stay_apart(last, piece) if apart is None else apart:
+                    return begin, piece
+        return at - 1, None  # no piece: the character's bytes, next to which nothing merges
+
     def stream(self, text: str) -> Iterator[list[int]]:
         """Yield the ids of ``text`` (blanks written as in pieces) as soon as they are certain."""
-        back: dict[int, tuple[int, int | None]] = {0: (0, None)}  # position: start and id of the piece that ends there
-        done, at, end, pieces, pairs = 0, 0, len(text), self.id, self.pairs
-        while at < end:
-            last = back[at][1]
-            if pieces.get(text[at], -1) < 0:  # no piece: the character's bytes, next to which nothing merges
-                back[at + 1] = at, None
-            for stop in range(at + 1, min(at + self.longest, end) + 1):
-                piece = pieces.get(text[at:stop])
-                if piece is None:
-                    break
-                if piece >= 0 and stop not in back:
-                    apart = last is None or pairs.get((last, piece))
-                    if self.stay_apart(last, piece) if apart is None else apart:
-                        back[stop] = at, piece
-            at += 1
-            if at - done >= 2 * self.longest:
-                open_ends = [p for p in back if p >= at]
-                if (sure := self.meeting_point(back, open_ends, done)) > done:
+        back: dict[int, tuple[int, int | None]] = {0: (0, None)}
+        done = 0
+        for at in range(1, len(text) + 1):
+            back[at] = self.last_piece(text, back, at)
+            if at - done >= 3 * self.longest:
+                sure = self.meeting_point(back, range(at - self.longest, at + 1), done)
+                if sure > done:
                     yield self.trace(text, back, done, sure)
                     for p in range(done, sure):
-                        back.pop(p, None)
+                        del back[p]
                     done = sure
-        yield self.trace(text, back, done, end)
+        yield self.trace(text, back, done, len(text))
+
+    def encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """The ids of each word.  In sorted order, words share the work on what they begin with."""
+        before, back = "", [(0, None)]
+        for word in words:
+            if len(word) > 4 * self.longest:
+                yield [i for ids in self.stream(word) for i in ids]
+                continue
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                same += 1
+            del back[same + 1 :]
+            for at in range(same + 1, len(word) + 1):
+                back.append(self.last_piece(word, back, at))
+            before = word
+            yield self.trace(word, back, 0, len(word))
 
     @staticmethod
-    def meeting_point(back: dict[int, tuple[int, int | None]], ends: list[int], done: int) -> int:
+    def meeting_point(back: dict[int, tuple[int, int | None]], ends: range, done: int) -> int:
         """The last boundary that the paths from all ``ends`` share."""
         heads = set(ends)
         while len(heads) > 1:
@@ -109,7 +134,7 @@ class PieceCodec:
             heads.add(max(done, back[furthest][0]))
         return heads.pop()
 
-    def trace(self, text: str, back: dict[int, tuple[int, int | None]], start: int, end: int) -> list[int]:
+    def trace(self, text: str, back: list | dict, start: int, end: int) -> list[int]:
         found: list[int] = []
         while end > start:
             begin, piece = back[end]

@@ -25,7 +25,7 @@ class WordMemo(dict):
         """For each text, given as its words, the ids as little-endian 32-bit integers."""
         if len(self) > self.limit:
             self.clear()
-        missing = list(set(chain.from_iterable(texts)).difference(self))
+        missing = sorted(set(chain.from_iterable(texts)).difference(self))
         for word, ids in zip(missing, self.encode(missing), strict=True):
             self[word] = np.array(ids, ID).tobytes()
         return [b"".join(map(self.__getitem__, words)) for words in texts]
