@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,19 @@ ASIDE = 0.15  # what words set aside may add to any item's score
 RUN = 3
 
 
+def without_case(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and offsets of the texts with Unicode's case folding, by which STRASSE is straße; other bytes stay."""
+    if (data < 128).all():  # PLAIN does the same for ASCII
+        return data, offsets
+    whole, ends = data.tobytes(), offsets.tolist()
+    texts = [whole[a:b].decode("utf-8", "surrogateescape").casefold() for a, b in pairwise(ends)]
+    parts = [t.encode("utf-8", "surrogateescape") for t in texts]
+    return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+
+
 def plain_hashes(text: str) -> np.ndarray:
-    data = PLAIN[np.frombuffer(text.encode(), np.uint8)]
+    data = np.frombuffer(text.encode(), np.uint8)
+    data = PLAIN[without_case(data, np.array([0, len(data)]))[0]]
     starts, ends, _ = find_words(data, np.array([0, len(data)]))
     return hash_words(data, starts, ends)
 
@@ -137,6 +149,7 @@ def find_items(texts: pa.Array, index: ItemIndex, threshold: float, min_overlap:
     found: list[dict[int, dict]] = [{} for _ in range(len(texts))]
     half, least = index.longest, threshold - ASIDE - 1e-4
     for first, data, offsets in text_blocks(texts) if len(index.ids) else ():
+        data, offsets = without_case(data, offsets)
         data = PLAIN[data]
         starts, ends, text = find_words(data, offsets)
         hashes = hash_words(data, starts, ends)

@@ -97,3 +97,12 @@ def test_items_are_found_wherever_they_stand(spark):
     assert clean.columns == docs.columns and clean.count() == len(texts) - len(items)
     assert find_leaks(docs.limit(0), items_table).count() == 0
     assert find_leaks(docs, items_table.limit(0)).count() == 0
+
+
+def test_items_are_found_in_capitals_with_accents(spark):
+    item = "¿Qué añadió el señor Ibáñez al último catálogo según él? Añadió más páginas técnicas en español."
+    texts = [f"Otra cosa. {item.upper()} Fin.", item, "DIE STRASSE ENDET AM GROSSEN FLUSS", "Otra cosa."]
+    items = spark.createDataFrame([(1, item.upper()), (2, "die Straße endet am großen Fluss")], "item_id long, text string")
+    rows = find_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(0, 1), (1, 1), (2, 2)}
+    assert all(min(r.score, r.question_overlap, r.answer_overlap) > 0.99 for r in rows)
