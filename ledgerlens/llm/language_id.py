@@ -98,21 +98,35 @@ def count_phrases(texts: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
 
 
 def language_samples(docs: DataFrame, n_texts: int = 40, n_chars: int = 600) -> dict[str, bytes]:
-    """For each ``lang`` of ``docs``, excerpts of at most ``n_texts`` documents, ``n_chars`` long each.
+    """For each ``lang`` of ``docs``, excerpts of its documents, at most ``n_chars`` long each.
 
-    All samples are cut to the length of the shortest of them, so that no
-    language gains from having more to match.
+    A sample has up to ``n_texts * n_chars`` bytes, from as many texts as that
+    takes, however short they are.  All are cut to the length of the shortest.
+    Texts are taken in the order of a hash.  The zeros at its end halve the
+    texts again and again, so a sum per number of zeros tells which to fetch.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = docs.where(F.col("lang").isNotNull() & (F.length("text") >= n_chars // 2))
-    chosen = known.select("doc_id", "lang", F.row_number().over(order).alias("n")).where(F.col("n") <= n_texts)
-    texts = docs.select("doc_id", "lang", F.substring("text", 1, n_chars).alias("text"))
-    rows = texts.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "n", "text").collect()
+    size = n_texts * n_chars
+    excerpt = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{n_chars - 1}}}", 0)
+    order = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1)
+    zeros = F.bit_count(order.bitwiseXOR(order - 1)) - 1
+    known = docs.where("lang is not null").select("lang", excerpt.alias("text"), order.alias("order"), zeros.alias("zeros"))
+    known = known.where("text != ''")
+    lengths = known.select("lang", "order", "zeros", (F.octet_length("text") + 1).alias("n")).distinct()
+    total: dict[str, int] = defaultdict(int)
+    least: dict[str, int] = {}
+    for row in sorted(lengths.groupBy("lang", "zeros").agg(F.sum("n").alias("n")).collect(), key=lambda r: -r.zeros):
+        if total[row.lang] <= size:
+            least[row.lang] = row.zeros
+        total[row.lang] += row.n
+    if not least:
+        return {}
+    chosen = docs.sparkSession.createDataFrame(list(least.items()), "lang string, least int")
+    rows = known.join(F.broadcast(chosen), "lang").where("zeros >= least").select("lang", "order", "text").distinct().collect()
     found: dict[str, list[str]] = defaultdict(list)
     for row in sorted(rows):
         found[row.lang].append(row.text)
     samples = {k: LETTERS[np.frombuffer(" ".join(v).encode(), np.uint8)].tobytes() for k, v in sorted(found.items())}
-    shortest = min(map(len, samples.values()), default=0)
+    shortest = min(size, *map(len, samples.values()))
     return {k: v[:shortest] for k, v in samples.items()}
 
 

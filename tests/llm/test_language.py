@@ -53,3 +53,15 @@ def test_languages_are_told_apart(spark):
     assert odd[5] in SYLLABLES
     assert {r.lang_pred for r in identify(docs, {}).collect()} == {"und"}
     assert identify(docs.limit(0), samples).count() == 0
+
+
+def test_a_language_of_short_texts_is_learned(spark):
+    rng = random.Random(3)
+    names = [list(SYLLABLES)[i % 3] for i in range(240)]
+    texts = [prose(rng, 5 if name == "bb" else 60, SYLLABLES[name]) for name in names]
+    labels = spark.createDataFrame(list(enumerate(names)), "doc_id long, lang string")
+    docs = documents(spark, [*texts, "12 %%"]).join(labels.union(spark.createDataFrame([(240, "dd")], labels.schema)), "doc_id")
+    samples = language_samples(docs.where("doc_id < 120 or doc_id = 240"), n_texts=2, n_chars=300)
+    assert {k: len(v) for k, v in samples.items()} == dict.fromkeys(SYLLABLES, 600)
+    rows = identify(docs.where("doc_id between 120 and 239"), samples).collect()
+    assert sum(r.lang_pred == names[r.doc_id] for r in rows) >= 0.98 * len(rows)
