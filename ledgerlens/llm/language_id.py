@@ -101,7 +101,7 @@ def language_samples(docs: DataFrame, n_texts: int = 40, n_chars: int = 600) ->
     """For each ``lang`` of ``docs``, excerpts of its documents, at most ``n_chars`` long each.
 
     A sample has up to ``n_texts * n_chars`` bytes, from as many texts as that
-    takes, however short they are.  All are cut to the length of the shortest.
+    takes, however short they are; a language with less text has a shorter one.
     Texts are taken in the order of a hash.  The zeros at its end halve the
     texts again and again, so a sum per number of zeros tells which to fetch.
     """
@@ -125,28 +125,27 @@ def language_samples(docs: DataFrame, n_texts: int = 40, n_chars: int = 600) ->
     found: dict[str, list[str]] = defaultdict(list)
     for row in sorted(rows):
         found[row.lang].append(row.text)
-    samples = {k: LETTERS[np.frombuffer(" ".join(v).encode(), np.uint8)].tobytes() for k, v in sorted(found.items())}
-    shortest = min(size, *map(len, samples.values()))
-    return {k: v[:shortest] for k, v in samples.items()}
+    return {k: LETTERS[np.frombuffer(" ".join(v).encode(), np.uint8)].tobytes()[:size] for k, v in sorted(found.items())}
 
 
 def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row of ``docs``.
 
-    The language whose sample needs the fewest phrases wins; on a tie, the
-    first by name.  A phrase costs the bits that point into the sample, and
+    A phrase costs the bits that point into the sample, at least those of a
+    byte, so that short samples, whose phrases are shorter, compare with long
+    ones.  The language with the lowest cost wins; on a tie, the first by name.
     ``score`` (0 to 1) is the winner's share of probability at those costs.
     NULL texts and texts without a letter, and all texts if there are no
     samples, are ``und`` with score 0.
     """
     names, parts = list(samples), tuple(samples.values())
+    phrase_cost = np.log([max(256, len(x)) for x in parts])
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predicted(texts: pa.Array) -> pa.Array:
-        phrases = count_phrases(texts, parts)
-        best = phrases.argmin(axis=1)
-        above = phrases - phrases.min(axis=1, keepdims=True)
-        score = 1 / np.exp(-np.log(max(2, len(parts[0]))) * above).sum(axis=1)
+        costs = count_phrases(texts, parts) * phrase_cost
+        best = costs.argmin(axis=1)
+        score = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
         return pa.StructArray.from_arrays(
             [pa.array(np.array(names, object)[best], pa.string()), pa.array(score)], names=["lang_pred", "score"]
         )

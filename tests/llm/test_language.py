@@ -65,3 +65,15 @@ def test_a_language_of_short_texts_is_learned(spark):
     assert {k: len(v) for k, v in samples.items()} == dict.fromkeys(SYLLABLES, 600)
     rows = identify(docs.where("doc_id between 120 and 239"), samples).collect()
     assert sum(r.lang_pred == names[r.doc_id] for r in rows) >= 0.98 * len(rows)
+
+
+def test_a_rare_language_does_not_shorten_the_others(spark):
+    rng = random.Random(5)
+    names = ["bb" if i == 60 else "aa" if i % 2 else "cc" for i in range(120)]
+    texts = [prose(rng, 12 if name == "bb" else 60, SYLLABLES[name]) for name in names]
+    labels = spark.createDataFrame(list(enumerate(names)), "doc_id long, lang string")
+    samples = language_samples(documents(spark, texts).join(labels, "doc_id"), n_texts=10, n_chars=300)
+    assert len(samples["aa"]) == len(samples["cc"]) == 3000 > 10 * len(samples["bb"]) > 0
+    names = [list(SYLLABLES)[i % 3] for i in range(120)]
+    rows = identify(documents(spark, [prose(rng, 20, SYLLABLES[name]) for name in names]), samples).collect()
+    assert sum(r.lang_pred == names[r.doc_id] for r in rows) >= 0.98 * len(rows)
