@@ -239,6 +239,25 @@ def similar(docs: DataFrame, copies: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.where(100 * shared >= PERCENT * (n_a + n_b - shared)).select("a", "b")
 
 
+def mark_outsiders(placed: DataFrame) -> DataFrame:
+    """The rows under keys where groups meet, and whether each is ``outside`` the largest group of its key.
+
+    Any two rows of different groups include an outsider, so only outsiders
+    have to be joined with all rows: a large group isn't paired with itself.
+    """
+    sizes = placed.groupBy("key", "group").count()
+    largest = sizes.groupBy("key").agg(F.max(F.struct("count", "group")).alias("largest"), F.count("*").alias("n_groups"))
+    largest = largest.where("n_groups > 1").select("key", F.col("largest.group").alias("main"))
+    return placed.join(largest, "key").withColumn("outside", F.expr("group != main")).drop("main")
+
+
+def pairs_across(apart: DataFrame, columns: Callable[[str], list[Column]]) -> DataFrame:
+    """All pairs ``a``, ``b`` that share a key but no group, each once a key; ``columns`` names those of either side."""
+    side = lambda rows, x: rows.select("key", *columns(x), *(F.col(c).alias(f"{x}_{c}") for c in ("room", "group", "outside")))
+    pairs = side(apart.where("outside"), "a").join(side(apart, "b"), "key")
+    return pairs.where("a_group != b_group and (a < b or not b_outside)")
+
+
 def cluster(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -267,15 +286,11 @@ def cluster(docs: DataFrame) -> DataFrame:
 
     groups = connected_components(links).withColumnsRenamed({"node": "digest", "component": "group"})
     placed = met.join(groups, "digest", "left").select("key", "digest", "room", F.coalesce("group", "digest").alias("group"))
-    mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("key"), "key").join(sketches, "digest")
-    left, right = (apart.select("key", *sketched(x), *(F.col(c).alias(f"{x}_{c}") for c in ("room", "group"))) for x in "ab")
-    rest = left.join(right, "key").where(
-        F.expr("a < b and a_group != b_group")
-        & may_be_similar(*(F.col(c) for c in ("a_n", "a_room", "b_n", "b_room")))
-        & differ_little("a", "b")
+    rest = pairs_across(mark_outsiders(placed).join(sketches, "digest"), sketched).where(
+        may_be_similar(*(F.col(c) for c in ("a_n", "a_room", "b_n", "b_room"))) & differ_little("a", "b")
     )
-    links = links.union(similar(docs, copies, rest.select("a", "b").distinct()))
+    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = links.union(similar(docs, copies, rest))
 
     groups = connected_components(links).withColumnsRenamed({"node": "digest", "component": "group"})
     named = copies.join(groups, "digest", "left").select("digest", "doc_id", F.coalesce("group", "digest").alias("group"))

@@ -8,7 +8,7 @@ import re
 import numpy as np
 
 from ledgerlens.llm.decontamination import drop_leaks, find_leaks
-from ledgerlens.llm.shingle_join import cluster, index_keys, keep_one, parity_sketch
+from ledgerlens.llm.shingle_join import cluster, index_keys, keep_one, mark_outsiders, pairs_across, parity_sketch
 
 from .texts import ODD, documents, prose
 
@@ -79,6 +79,16 @@ def test_similar_sets_share_a_key_whatever_is_frequent():
         assert unlike <= len(np.setxor1d(a, b))
 
 
+def test_a_large_group_is_not_paired_with_itself(spark):
+    groups = {7: [1] * 300 + [2, 3, 3], 8: [1] * 50, 9: [4, 5]}
+    rows = [(key, 1000 * key - i, 0, group) for key, found in groups.items() for i, group in enumerate(found)]
+    placed = mark_outsiders(spark.createDataFrame(rows, "key long, digest long, room long, group long"))
+    assert placed.where("outside").groupBy("key").count().orderBy("key").collect() == [(7, 3), (9, 1)]
+    pairs = pairs_across(placed, lambda side: [placed.digest.alias(side)]).select("a", "b").collect()
+    want = {frozenset((a, b)) for k, a, _, g in rows for j, b, _, h in rows if k == j and g != h}
+    assert {frozenset(p) for p in pairs} == want and len(pairs) == len(want)
+
+
 def test_items_are_found_wherever_they_stand(spark):
     rng = random.Random(6)
     items = [f"{prose(rng, rng.randint(8, 40))}? {prose(rng, 5)}." for _ in range(80)]
