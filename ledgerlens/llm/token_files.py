@@ -17,11 +17,8 @@ All numbers are little-endian.  A NULL document id is stored as the smallest
 
 from __future__ import annotations
 
-import json
-import re
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -33,9 +30,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint_root
 
+from .part_memo import ID, part_memo
 from .tables import read
-from .tokenizer_files import open_tokenizer, share_file, tokenizer_path
-from .word_memo import ID, WordMemo
+from .tokenizer_files import share_file, tokenizer_path
 
 BLOCK = 128
 FEW_BLOCKS = 4096
@@ -140,43 +137,6 @@ def read_tokens(file: BinaryIO, size: int, at_once: int = 1 << 20) -> Iterator[t
         first = last
 
 
-#: White space on both sides of a blank, which this kind of tokenizer may join across the blank.
-_JOINED = re.compile(r"\s (?:\s|\Z)")
-
-
-@lru_cache(1)
-def packer(data: bytes):
-    """A function from texts to their packed ids, for a ``tokenizers`` file.
-
-    Byte-level tokenizers that cut texts by their usual pattern always cut
-    before a blank that follows or precedes a word.  Their texts are encoded
-    word by word with a memo; texts with other white space or special tokens,
-    and all texts of other tokenizers, are encoded whole.
-    """
-    tokenizer, settings = open_tokenizer(data), json.loads(data)
-    encode = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    before = settings["pre_tokenizer"] or {}
-    by_word = before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]
-    by_word = by_word and not settings["normalizer"]
-    special = [x["content"] for x in settings["added_tokens"]]
-    memo = WordMemo(encode)
-
-    def pack(texts: list[str]) -> list[bytes]:
-        whole = [not by_word or any(x in t for x in special) or bool(_JOINED.search(t)) for t in texts]
-        words = [[] if apart else _with_blanks(t) for t, apart in zip(texts, whole, strict=True)]
-        packed = memo.pack(words)
-        rest = iter(encode([t for t, apart in zip(texts, whole, strict=True) if apart]))
-        return [np.array(next(rest), ID).tobytes() if apart else p for p, apart in zip(packed, whole, strict=True)]
-
-    return pack
-
-
-def _with_blanks(text: str) -> list[str]:
-    """The text's words, each with the blank before it."""
-    first, *words = text.split(" ")
-    return [first, *[" " + w for w in words]]
-
-
 def write_corpus(docs: DataFrame, tokenizer: str, folder: str, end_id: int) -> DataFrame:
     """Encode every text of ``docs`` and write all ids under ``folder`` in order of ``doc_id``.
 
@@ -191,7 +151,7 @@ def write_corpus(docs: DataFrame, tokenizer: str, folder: str, end_id: int) -> D
     data, _ = share_file(docs.sparkSession, tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack, end = packer(data.value), np.array([end_id], ID).tobytes()
+        pack, end = part_memo(data.value).pack, np.array([end_id], ID).tobytes()
         number = TaskContext.get().partitionId()
         store, root = FileSystem.from_uri(folder)
 

@@ -12,9 +12,10 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.part_memo import PartMemo
 from ledgerlens.llm.piece_codec import BLANK, ID, PieceCodec, decode_column, encode_documents
 from ledgerlens.llm.token_counts import count_tokens
-from ledgerlens.llm.token_files import packer, read_corpus, read_tokens, write_corpus, write_tokens
+from ledgerlens.llm.token_files import read_corpus, read_tokens, write_corpus, write_tokens
 from ledgerlens.llm.tokenizer_files import tokenizer_path
 
 from .texts import ODD, documents, prose
@@ -23,18 +24,21 @@ BYTES, PIECES = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_3
 
 
 def random_texts(n: int) -> list[str]:
-    """Mixtures of letters, marks, scripts and all kinds of white space."""
+    """Mixtures of letters, marks, scripts, all kinds of white space, special tokens and characters new in Unicode."""
     rng = random.Random(4)
-    signs = ["the ", "in", "er", "a", "é", "日本", "😀", " ", "  ", "\n", "\t", " \n ", " ", "'s", "12", ".", "<|", "▁"]
-    return ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(n)]
+    signs = ["the ", "In", "er", "A", "é", "e\u0301", "É", "日本", "😀", " ", "  ", "\n", "\t", " \n ", "\xa0", "\u2028", "\x1c", "\x85"]
+    signs += ["'s", "'LL", "'ſ", "12", "½", "²", "_", ".", "<|", "<|endoftext|>", "▁", "İ", "ΑΣ", "ß", "ǅ", "\u0558", "\ua7ce", "\u088f"]
+    return ["".join(rng.choices(signs, k=rng.randint(0, 40))) for _ in range(n)]
 
 
-def test_word_by_word_ids_are_those_of_whole_texts():
-    with open(BYTES, "rb") as file:
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_by_part_are_those_of_whole_texts(name):
+    with open(tokenizer_path(name), "rb") as file:
         data = file.read()
-    texts = [*random_texts(3000), *(t or "" for t in ODD), "x<|endoftext|>y"]
-    whole = Tokenizer.from_buffer(data).encode_batch(texts, add_special_tokens=False)
-    assert [np.frombuffer(x, ID).tolist() for x in packer(data)(texts)] == [x.ids for x in whole]
+    texts = [*random_texts(5000), *(t or "" for t in ODD), "x<|endoftext|>y"]
+    whole = [x.ids for x in Tokenizer.from_buffer(data).encode_batch(texts, add_special_tokens=False)]
+    memo = PartMemo(data, limit=500)
+    assert memo.parts and [np.frombuffer(x, ID).tolist() for k in range(0, len(texts), 100) for x in memo.pack(texts[k : k + 100])] == whole
 
 
 @pytest.mark.parametrize("top", [1, 50_000, 2**32])
