@@ -10,8 +10,11 @@ ones too new for either side's Unicode tables.
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
+from collections.abc import Callable
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import regex
@@ -49,47 +52,92 @@ def _cutting(settings: dict) -> tuple[str | None, bool]:
     return None, False
 
 
-class PartMemo(dict):
-    """Packed ids by part, for one tokenizer file.  It starts anew at ``limit`` parts, which bounds its memory."""
+#: Blanks that may belong to one part with the white space after them.
+_LONG_GAP = re.compile(r" (?:\s|\Z)")
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
-    def __init__(self, data: bytes, limit: int = 500_000):
+
+class _Kept(dict):
+    """Packed ids by text, made when first asked for."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self[key] = self.make(key)
+        return ids
+
+
+class PartMemo:
+    """Packed ids by word and by part, for one tokenizer file.
+
+    Words are what lies between blanks; most are one part, together with the
+    blank before them.  The memo starts anew at ``limit`` words, which bounds
+    its memory to about 200 bytes each.
+    """
+
+    def __init__(self, data: bytes, limit: int = 1_000_000):
         settings = json.loads(data)
         self.tokenizer, self.limit = open_tokenizer(data), limit
         self.model = self.tokenizer.model
         self.special = [x["content"] for x in settings["added_tokens"]]
         pattern, self.lowers = _cutting(settings)
-        self.parts = regex.compile(pattern) if pattern else None
-        self.agreed: dict[str, bool] = {}
-
-    def agree(self, character: str) -> bool:
-        """Whether the library sees ``character`` as the same kind (letter, number, blank or mark)."""
-        if character not in self.agreed:
+        self.pattern = regex.compile(pattern) if pattern else None
+        self.blank = "" if self.lowers else " "  # tokenizers of lower-case words drop white space
+        self.words, self.parts = _Kept(self.word_ids), _Kept(self.part_ids)
+        #: Characters that the library sees as the same kind (letter, number, blank or mark) as the pattern here.
+        self.agreed = set(map(chr, range(128)))
+
+    def check(self, text: str) -> None:
+        for character in set(text) - self.agreed:
             probe = f"a{character}1{character}!"
             theirs = [probe[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
-            self.agreed[character] = self.parts.findall(probe) == theirs
-        return self.agreed[character]
-
-    def __missing__(self, part: str) -> bytes:
-        if not part.isascii() and not all(map(self.agree, part)):
-            raise _WholeText
-        letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
-        ids = self[part] = np.array([x.id for x in self.model.tokenize(letters)], ID).tobytes()
-        return ids
+            if self.pattern.findall(probe) != theirs:
+                raise _WholeText
+            self.agreed.add(character)
+
+    def part_ids(self, part: str) -> bytes:
+        if part.isascii() and part.lstrip(" ").isalpha():
+            letters = part.replace(" ", BYTE_LETTERS[0x20])
+        else:
+            letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = [x.id for x in self.model.tokenize(letters)]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def word_ids(self, word: str) -> bytes:
+        """The ids of a word and the blank before it."""
+        if not self.agreed.issuperset(word):
+            self.check(word)
+        if word.isalpha():
+            return self.part_ids(self.blank + word)
+        stem = word.rstrip(_MARKS)
+        if stem.isalpha():
+            return self.words[stem] + self.parts[word[len(stem) :]]
+        return self.cut(self.blank + word)
+
+    def cut(self, text: str) -> bytes:
+        if not self.agreed.issuperset(text):
+            self.check(text)
+        return b"".join(map(self.parts.__getitem__, self.pattern.findall(text)))
 
     def by_parts(self, text: str) -> bytes:
-        if self.parts is None or any(x in text for x in self.special):
+        if self.pattern is None or any(x in text for x in self.special):
             raise _WholeText
         if self.lowers:
             # A capital sigma's small form depends on what follows it; the library's doesn't.
             if "Σ" in text or not unicodedata.is_normalized("NFC", text):
                 raise _WholeText
-            text = text.lower()
-        return b"".join(map(self.__getitem__, self.parts.findall(text)))
+            return b"".join(map(self.words.__getitem__, text.lower().replace("\n", " ").split(" ")))
+        if _LONG_GAP.search(text):
+            return self.cut(text)
+        first, *words = text.split(" ")
+        return self.cut(first) + b"".join(map(self.words.__getitem__, words))
 
     def pack(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers, without added special tokens."""
-        if len(self) > self.limit:
-            self.clear()
+        if len(self.words) + len(self.parts) > self.limit:
+            self.words.clear()
+            self.parts.clear()
         packed: list[bytes | None] = []
         for text in texts:
             try:

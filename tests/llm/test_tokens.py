@@ -38,7 +38,7 @@ def test_ids_by_part_are_those_of_whole_texts(name):
     texts = [*random_texts(5000), *(t or "" for t in ODD), "x<|endoftext|>y"]
     whole = [x.ids for x in Tokenizer.from_buffer(data).encode_batch(texts, add_special_tokens=False)]
     memo = PartMemo(data, limit=500)
-    assert memo.parts and [np.frombuffer(x, ID).tolist() for k in range(0, len(texts), 100) for x in memo.pack(texts[k : k + 100])] == whole
+    assert memo.pattern and [np.frombuffer(x, ID).tolist() for k in range(0, len(texts), 100) for x in memo.pack(texts[k : k + 100])] == whole
 
 
 @pytest.mark.parametrize("top", [1, 50_000, 2**32])
