@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 
 from ..functions.columns import code, text
 from .clean import clean_eom_loan, clean_ledger, clean_transactions, latest_by
-from .tables import read_or_empty, read_table
+from .schemas import SCHEMAS
+from .tables import read_if_present, read_or_empty, read_table
 
 TENANT = "credit_union"
 JOURNAL_KEY = [TENANT, "transaction_history_id"]
@@ -58,12 +59,31 @@ def write_whole(df: DataFrame, path: str, partitions: list[str]) -> DataFrame:
 
 # ------------------------------------------------------------------ journal
 
+#: Postings with neighbouring ids share a partition of the month index.
+IDS_TOGETHER = 1_000_000
+MONTH_INDEX = f"transaction_history_id long, month date, {TENANT} string, id_range long"
+INDEX_PARTITIONS = [TENANT, "id_range"]
+#: Full loads of a journal: ``started`` before its old rows go, ``finished`` once the new ones are whole.
+LOADS = "load string, state string, at timestamp"
+
 
 def ingest_transaction_history(spark: SparkSession, raw_path: str, journal_path: str) -> DataFrame:
     """Load raw postings, keep the newest version of each, and write the
     clean journal partitioned by tenant and month.  Returns the clean rows."""
-    clean = clean_transactions(read_table(spark, raw_path, "transaction_history"))
-    return write_whole(clean, journal_path, JOURNAL_PARTITIONS)
+    return write_journal(clean_transactions(read_table(spark, raw_path, "transaction_history")), journal_path)
+
+
+def write_journal(clean: DataFrame, journal_path: str) -> DataFrame:
+    """Replace the journal, and the index of each posting's month beside it.
+
+    Merges that were staged for the journal before are void from then on.
+    """
+    spark, load = clean.sparkSession, uuid.uuid4().hex
+    _append(spark, f"{journal_path}.loads", LOADS, (load, "started"))
+    rows = write_whole(clean, journal_path, JOURNAL_PARTITIONS)
+    write_whole(_month_index(rows), f"{journal_path}.months", INDEX_PARTITIONS)
+    _append(spark, f"{journal_path}.loads", LOADS, (load, "finished"))
+    return rows
 
 
 def read_journal(spark: SparkSession, journal_path: str) -> DataFrame:
@@ -71,36 +91,67 @@ def read_journal(spark: SparkSession, journal_path: str) -> DataFrame:
     return read_table(spark, journal_path, "journal")
 
 
+def _append(spark: SparkSession, path: str, schema: str, values: tuple[str, ...]) -> None:
+    """Add one row to a small log: ``values`` and the time."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    row = spark.range(1).select(*map(F.lit, values), F.current_timestamp()).toDF(*names)
+    row.write.mode("append").parquet(path)
+
+
+def _month_index(journal: DataFrame) -> DataFrame:
+    id_range = F.floor(F.col("transaction_history_id") / IDS_TOGETHER).cast("long")
+    return journal.select("transaction_history_id", "month", TENANT, id_range.alias("id_range"))
+
+
+def current_load(spark: SparkSession, journal_path: str) -> str:
+    """The full load that the journal's rows come from; empty if it was never loaded in full."""
+    last = read_or_empty(spark, f"{journal_path}.loads", LOADS).orderBy(F.col("at").desc(), "state").first()
+    if last is None:
+        return ""
+    if last.state != "finished":
+        raise RuntimeError(f"the last full load of {journal_path} stopped half-way; run it again before merging")
+    return last.load
+
+
 #: What has become of each staged merge: ``staged`` once it is whole, then ``copied``.
-MERGE_LOG = "staging string, state string"
+MERGES = "staging string, load string, state string, at timestamp"
 
 
 def merge_into_journal(spark: SparkSession, batch: DataFrame, journal_path: str, staging_root: str) -> DataFrame:
-    """Merge a batch of raw postings into the clean journal in place.
+    """Merge a batch of raw postings into the clean journal in place, or start it.
 
     For every (tenant, posting id) the row with the greatest
     ``modified_timestamp`` wins across the journal and the batch, so
     replaying a batch changes nothing.  Only the partitions the batch touches
     are rewritten: those of the batch rows, and those holding older versions
     of the batch's postings (a resent posting may move to another month).
+    Where those lie is looked up in the month index, of which only the ranges
+    of ids in the batch are read, however long the journal has grown.
 
     The merged partitions are first written to a new folder under
     ``staging_root``, which belongs to this journal, and then copied over the
     journal's.  A stop while copying may leave a partition missing from the
     journal, but not from the staged copy: the next merge, or
-    ``finish_merges``, copies that again before anything else.
+    ``finish_merges``, copies that again before anything else, unless the
+    journal was loaded in full since.
 
     A touched partition left with no rows (every posting in it moved to
     another month) is rewritten empty, found from the files its rows were
     read from; there is normally none.
     """
     finish_merges(spark, journal_path, staging_root)
-    staging = f"{staging_root}/{uuid.uuid4().hex}"
+    staging, load = f"{staging_root}/{uuid.uuid4().hex}", current_load(spark, journal_path)
     fresh = clean_transactions(batch)
-    existing = read_journal(spark, journal_path)
-    batch_keys = fresh.select(*JOURNAL_KEY).distinct()
-    moved = existing.join(batch_keys, JOURNAL_KEY, "left_semi").select(*JOURNAL_PARTITIONS)
-    touched = fresh.select(*JOURNAL_PARTITIONS).unionByName(moved).distinct()
+    found = read_if_present(spark, journal_path, SCHEMAS["journal"])
+    existing = spark.createDataFrame([], SCHEMAS["journal"]) if found is None else found
+    index_path = f"{journal_path}.months"
+    index = read_if_present(spark, index_path, MONTH_INDEX)
+    added = _month_index(fresh)
+    ranges = F.broadcast(added.select(*INDEX_PARTITIONS).distinct())  # at most a row per tenant and million ids
+    months = _month_index(existing) if index is None else index
+    keys = [*INDEX_PARTITIONS, "transaction_history_id"]
+    moved = months.join(ranges, INDEX_PARTITIONS, "left_semi").join(added.select(*keys).distinct(), keys, "left_semi")
+    touched = added.select(*JOURNAL_PARTITIONS).unionByName(moved.select(*JOURNAL_PARTITIONS)).distinct()
     # At most one row per (tenant, month): broadcast, so the journal is
     # filtered where it lies instead of being shuffled by tenant and month,
     # and dynamic partition pruning reads only the touched partitions.
@@ -115,18 +166,21 @@ def merge_into_journal(spark: SparkSession, batch: DataFrame, journal_path: str,
     staged = read_table(spark, f"{staging}/rows", "journal")
     emptied = _emptied_partition_folders(existing, touched, staged)
     spark.createDataFrame([(folder,) for folder in emptied], "folder string").write.parquet(f"{staging}/emptied")
-    _note(spark, staging_root, staging, "staged")
+    if found is None or index is not None:  # before the rows arrive: a month too many costs time, one too few a posting
+        added.hint("rebalance", *INDEX_PARTITIONS).write.mode("append").partitionBy(*INDEX_PARTITIONS).parquet(index_path)
+    _append(spark, f"{staging_root}/log", MERGES, (staging, load, "staged"))
     finish_merges(spark, journal_path, staging_root)
     return read_journal(spark, journal_path)
 
 
-def _note(spark: SparkSession, staging_root: str, staging: str, state: str) -> None:
-    spark.createDataFrame([(staging, state)], MERGE_LOG).write.mode("append").parquet(f"{staging_root}/log")
-
-
 def finish_merges(spark: SparkSession, journal_path: str, staging_root: str) -> None:
-    """Copy into the journal what was staged whole but not copied whole: one merge at most."""
-    log = read_or_empty(spark, f"{staging_root}/log", MERGE_LOG)
+    """Copy into the journal what was staged whole but not copied whole: one merge at most.
+
+    A merge staged before the journal's last full load is left alone: the load
+    had those postings too, maybe in later versions.
+    """
+    load = current_load(spark, journal_path)
+    log = read_or_empty(spark, f"{staging_root}/log", MERGES).where(F.col("load") == load)
     open_merges = log.groupBy("staging").agg(F.min("state").alias("state")).where("state = 'staged'")
     for staging, _ in open_merges.collect():
         rows = read_table(spark, f"{staging}/rows", "journal")
@@ -134,7 +188,7 @@ def finish_merges(spark: SparkSession, journal_path: str, staging_root: str) ->
         data = T.StructType([f for f in rows.schema.fields if f.name not in JOURNAL_PARTITIONS])
         for (folder,) in read_or_empty(spark, f"{staging}/emptied", "folder string").collect():
             spark.createDataFrame([], data).write.mode("overwrite").parquet(folder)
-        _note(spark, staging_root, staging, "copied")
+        _append(spark, f"{staging_root}/log", MERGES, (staging, load, "copied"))
 
 
 def _emptied_partition_folders(existing: DataFrame, touched: DataFrame, staged: DataFrame) -> list[str]:

@@ -15,10 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.clean import clean_transactions
-from ..sources.ingest import JOURNAL_PARTITIONS, merge_into_journal, write_partitioned
+from ..sources.ingest import merge_into_journal
 from ..sources.schemas import SCHEMAS
-from ..sources.tables import read_if_present
 
 
 def start_journal_stream(
@@ -33,8 +31,9 @@ def start_journal_stream(
     """Start the stream from ``landing_path`` into ``journal_path``.
 
     Merges are staged under ``staging_root``, a folder that belongs to the
-    journal and stays the same when the stream is started again.  With ``available_now`` the query processes what
-    has landed and stops; otherwise it runs until stopped.
+    journal and stays the same when the stream is started again.  With
+    ``available_now`` the query processes what has landed and stops; otherwise
+    it runs until stopped.
     """
     reader = spark.readStream.schema(SCHEMAS["transaction_history"])
     if max_files_per_trigger:
@@ -42,10 +41,7 @@ def start_journal_stream(
     raw = reader.parquet(landing_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if read_if_present(spark, journal_path, SCHEMAS["journal"]) is None:
-            write_partitioned(clean_transactions(batch), journal_path, JOURNAL_PARTITIONS)
-        else:
-            merge_into_journal(spark, batch, journal_path, staging_root)
+        merge_into_journal(spark, batch, journal_path, staging_root)
 
     writer = raw.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

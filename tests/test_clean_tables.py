@@ -76,6 +76,61 @@ def test_tables_are_found_by_address(spark, sf001):
         address.get("charge_off")
 
 
+def test_a_full_ingest_overtakes_a_merge_that_stopped(spark, tmp_path, monkeypatch):
+    raw, journal, staging = (str(tmp_path / x) for x in ("raw", "journal", "staging"))
+    to_frame(spark, [posting("001", n, JAN, 1) for n in (1, 2, 3)]).write.parquet(raw)
+    ingest.ingest_transaction_history(spark, raw, journal)
+    write = ingest.write_partitioned
+
+    def stop(df, path, partitions):
+        if path == journal:
+            raise RuntimeError("stopped")
+        write(df, path, partitions)
+
+    monkeypatch.setattr(ingest, "write_partitioned", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        ingest.merge_into_journal(spark, to_frame(spark, [posting("001", 1, JAN, 2)]), journal, staging)
+    monkeypatch.setattr(ingest, "write_partitioned", write)
+    # Postings 1 to 3 arrive in newer versions, and 4 and 5 are new.
+    newest = [posting("001", n, JAN, 3) for n in (1, 2, 3, 4, 5)]
+    to_frame(spark, newest).write.mode("append").parquet(raw)
+    ingest.ingest_transaction_history(spark, raw, journal)
+    late = posting("001", 6, JAN, 4)
+    ingest.merge_into_journal(spark, to_frame(spark, [late]), journal, staging)
+    assert journal_rows(spark, journal) == [*newest, late]
+
+
+def test_no_merge_into_a_journal_whose_load_stopped(spark, tmp_path, monkeypatch):
+    raw, journal, staging = (str(tmp_path / x) for x in ("raw", "journal", "staging"))
+    to_frame(spark, [posting("001", 1, JAN, 1)]).write.parquet(raw)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest, "write_whole", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ingest.ingest_transaction_history(spark, raw, journal)
+    batch = to_frame(spark, [posting("001", 2, JAN, 1)])
+    with pytest.raises(RuntimeError, match="run it again"):
+        ingest.merge_into_journal(spark, batch, journal, staging)
+    ingest.ingest_transaction_history(spark, raw, journal)
+    ingest.merge_into_journal(spark, batch, journal, staging)
+    assert journal_rows(spark, journal) == [posting("001", n, JAN, 1) for n in (1, 2)]
+
+
+def test_a_merge_looks_up_months_only_for_its_own_ids(spark, tmp_path):
+    journal, staging = str(tmp_path / "journal"), str(tmp_path / "staging")
+    far = 5 * ingest.IDS_TOGETHER
+    first = [posting("001", 1, JAN, 1), posting("001", far, JAN, 1), posting("002", far, FEB, 1)]
+    ingest.merge_into_journal(spark, to_frame(spark, first), journal, staging)  # starts the journal
+    moved = posting("001", far, FEB, 2)
+    index = spark.read.schema(ingest.MONTH_INDEX).parquet(f"{journal}.months")
+    assert sorted({(r.credit_union, r.id_range) for r in index.collect()}) == [("001", 0), ("001", 5), ("002", 5)]
+    ingest.merge_into_journal(spark, to_frame(spark, [moved]), journal, staging)
+    assert journal_rows(spark, journal) == sorted([first[0], moved, first[2]])
+
+
 def test_readers_see_the_last_finished_report(spark, tmp_path):
     folder = str(tmp_path / "report")
     report = lambda rows: spark.createDataFrame(rows, "credit_union string, account_id long, month date")
