@@ -416,17 +416,13 @@ def _month_end_array(month_ends) -> Column:
     return F.array(*[dlit(d) for d in sorted(month_ends)])
 
 
-def deferment_at_snapshot(book: DataFrame, loan_deferment: DataFrame, month_ends) -> DataFrame:
-    """The deferment covering each snapshot (start <= date <= end, NULL end
-    open).  With several, the latest start wins, then the latest end (NULL
-    latest), then the latest creation time.
-
-    ``month_ends`` are the dates the book was built on.  Each deferment is
-    expanded to the month-ends it covers (at most one row per month-end, so
-    the work stays linear in the deferments), the covering one is chosen per
-    (tenant, loan, month-end) with a map-side partial ``max_by``, and the
-    result is equi-joined to the book.  No snapshot is paired with every
-    deferment of its loan."""
+def _deferments_by_month_end(loan_deferment: DataFrame, month_ends) -> DataFrame:
+    """The deferment that covers each loan at each month-end.
+
+    Each deferment is expanded to the month-ends it covers (at most one row
+    per month-end, so the work stays linear in the deferments), and the
+    covering one is chosen with a map-side partial ``max_by``.  No snapshot is
+    paired with every deferment of its loan."""
     start = F.col("start_date")
     end = F.col("end_deferment_date")
     covered = loan_deferment.select(
@@ -439,38 +435,37 @@ def deferment_at_snapshot(book: DataFrame, loan_deferment: DataFrame, month_ends
         end.alias("_end"),
         F.col("created_timestamp").alias("_created"),
     )
-    order = F.struct(
-        F.col("_start"),
-        F.col("_end").isNull(),
-        F.col("_end"),
-        F.col("_created"),
-    )
-    best = covered.groupBy(*BOOK_KEY).agg(F.max_by(F.struct("_start", "_end"), order).alias("_d"))
-    out = book.select(*BOOK_KEY).join(best, BOOK_KEY, "left")
-    rd = F.col("record_date")
-    d_start = F.col("_d._start")
-    d_end = F.col("_d._end")
-    return out.select(
-        *BOOK_KEY,
-        F.col("_d").isNotNull().alias("has_deferment"),
-        d_start.alias("deferment_start"),
-        d_end.alias("deferment_end"),
-        F.datediff(F.coalesce(d_end, rd), d_start).alias("duration_days"),
+    order = F.struct(F.col("_start"), F.col("_end").isNull(), F.col("_end"), F.col("_created"))
+    return covered.groupBy(*BOOK_KEY).agg(F.max_by(F.struct("_start", "_end"), order).alias("_deferment"))
+
+
+def _deferment_columns() -> dict[str, Column]:
+    start, end = F.col("_deferment._start"), F.col("_deferment._end")
+    return {
+        "has_deferment": F.col("_deferment").isNotNull(),
+        "deferment_start": start,
+        "deferment_end": end,
+        "duration_days": F.datediff(F.coalesce(end, F.col("record_date")), start),
+    }
+
+
+def deferment_at_snapshot(book: DataFrame, loan_deferment: DataFrame, month_ends) -> DataFrame:
+    """The deferment covering each snapshot (start <= date <= end, NULL end
+    open).  With several, the latest start wins, then the latest end (NULL
+    latest), then the latest creation time.  ``month_ends`` are the dates the
+    book was built on."""
+    best = _deferments_by_month_end(loan_deferment, month_ends)
+    return book.select(*BOOK_KEY).join(best, BOOK_KEY, "left").select(
+        *BOOK_KEY, *[v.alias(k) for k, v in _deferment_columns().items()]
     )
 
 
-def skip_payments_at_snapshot(book: DataFrame, loan_skip_payment: DataFrame, month_ends) -> DataFrame:
-    """Skip-payment history up to each snapshot: count, fees and last date
-    of skips on or before it, whether one fell in the 3 months before it (and
-    its date), and whether an uncompleted skip falls on or after it.  With no
-    skips at all, count and recent flag are 0 and fees, dates and the active
-    flag are NULL.
+def _skips_by_month_end(loan_skip_payment: DataFrame, month_ends) -> DataFrame:
+    """What each loan had skipped by each month-end.
 
-    ``month_ends`` are the dates the book was built on.  Every skip is
-    expanded once per month-end with its three tests (on or before, recent,
-    still to come), aggregated per (tenant, loan, month-end) with map-side
-    partial aggregation, and equi-joined to the book, so the work is linear
-    in the skips and no snapshot is paired with each skip of its loan."""
+    Every skip is expanded once per month-end with its three tests (on or
+    before, recent, still to come) and aggregated map-side first, so the work
+    is linear in the skips."""
     rd = F.col("record_date")
     p = F.col("payment_to_skip")
     per_end = loan_skip_payment.select(
@@ -483,26 +478,39 @@ def skip_payments_at_snapshot(book: DataFrame, loan_skip_payment: DataFrame, mon
     )
     upto = p <= rd
     recent = (p >= F.add_months(rd, -3)) & upto
-    agg = per_end.groupBy(*BOOK_KEY).agg(
-        F.count_if(upto).alias("skip_count"),
+    return per_end.groupBy(*BOOK_KEY).agg(
+        F.count_if(upto).alias("_skips"),
         F.sum(F.when(upto, F.col("fee_amount"))).cast(DEC25).alias("skip_fees"),
         F.max(F.when(upto, p)).alias("last_skip_date"),
-        F.when(F.count_if(recent) > 0, 1).otherwise(0).alias("has_recent_skip"),
+        F.when(F.count_if(recent) > 0, 1).otherwise(0).alias("_recent_skip"),
         F.max(F.when(recent, p)).alias("recent_skip_date"),
         F.when(
             F.max(p.isNotNull()),
             F.max(F.when((F.col("skip_completed") == 0) & (p >= rd), 1).otherwise(0)),
         ).alias("has_active_skip"),
     )
-    out = book.select(*BOOK_KEY).join(agg, BOOK_KEY, "left")
-    return out.select(
-        *BOOK_KEY,
-        F.coalesce(F.col("skip_count"), F.lit(0).cast(T.LongType())).alias("skip_count"),
-        "skip_fees",
-        "last_skip_date",
-        F.coalesce(F.col("has_recent_skip"), F.lit(0)).alias("has_recent_skip"),
-        "recent_skip_date",
-        "has_active_skip",
+
+
+def _skip_columns() -> dict[str, Column]:
+    return {
+        "skip_count": F.coalesce(F.col("_skips"), F.lit(0).cast(T.LongType())),
+        "skip_fees": F.col("skip_fees"),
+        "last_skip_date": F.col("last_skip_date"),
+        "has_recent_skip": F.coalesce(F.col("_recent_skip"), F.lit(0)),
+        "recent_skip_date": F.col("recent_skip_date"),
+        "has_active_skip": F.col("has_active_skip"),
+    }
+
+
+def skip_payments_at_snapshot(book: DataFrame, loan_skip_payment: DataFrame, month_ends) -> DataFrame:
+    """Skip-payment history up to each snapshot: count, fees and last date
+    of skips on or before it, whether one fell in the 3 months before it (and
+    its date), and whether an uncompleted skip falls on or after it.  With no
+    skips at all, count and recent flag are 0 and fees, dates and the active
+    flag are NULL.  ``month_ends`` are the dates the book was built on."""
+    skips = _skips_by_month_end(loan_skip_payment, month_ends)
+    return book.select(*BOOK_KEY).join(skips, BOOK_KEY, "left").select(
+        *BOOK_KEY, *[v.alias(k) for k, v in _skip_columns().items()]
     )
 
 
@@ -540,9 +548,11 @@ def relief_columns() -> dict[str, Column]:
 
 
 def with_relief(book: DataFrame, loan_deferment: DataFrame, loan_skip_payment: DataFrame, month_ends) -> DataFrame:
-    d = deferment_at_snapshot(book, loan_deferment, month_ends)
-    s = skip_payments_at_snapshot(book, loan_skip_payment, month_ends)
-    return d.join(s, BOOK_KEY, "left")
+    """The book's rows with their deferment and skip payments."""
+    joined = book.join(_deferments_by_month_end(loan_deferment, month_ends), BOOK_KEY, "left").join(
+        _skips_by_month_end(loan_skip_payment, month_ends), BOOK_KEY, "left"
+    )
+    return joined.withColumns(_deferment_columns() | _skip_columns()).drop("_deferment", "_skips", "_recent_skip")
 
 
 def payment_relief_status(
@@ -772,11 +782,12 @@ def delinquency_roll(book: DataFrame, cfg: ReportConfig) -> DataFrame:
 
 
 def member_loan_exposure(eom_loan: DataFrame, account: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Per member at the last month-end, cards included: loans, balance, late
-    balance, worst dpd (may be negative), late loans and a several-late flag.
-    Repeated snapshots count once."""
+    """Per member at the last month-end, cards included: loans still open and
+    owing, balance, late balance, worst dpd (may be negative), late loans and
+    a several-late flag.  Repeated snapshots count once."""
     m2 = book_month_ends(cfg, 1)[0]
-    snaps = clean_eom_loan(eom_loan.filter(F.col("record_date") == dlit(m2)))
+    owed = F.col("date_closed").isNull() & (F.col("balance") > 0)
+    snaps = clean_eom_loan(eom_loan.filter((F.col("record_date") == dlit(m2)) & owed))
     owners = account.select(TENANT, "account_id", "member_number")
     late = F.col("dpd") > 0
     agg = (
@@ -1038,8 +1049,7 @@ def delinquency_history(
     rank = rank_column()
     base = book.join(F.broadcast(month_totals(book)), [TENANT, "record_date"], "left").withColumn("rank", rank)
     base = base.withColumn("previous_rank", F.lag("rank").over(w))
-    relief = with_relief(book, loan_deferment, loan_skip_payment, book_month_ends(cfg))
-    base = base.join(relief, BOOK_KEY, "left").join(contacts, [TENANT, "member_number"], "left")
+    base = with_relief(base, loan_deferment, loan_skip_payment, book_month_ends(cfg)).join(contacts, [TENANT, "member_number"], "left")
     shares = share_columns()
     fp = first_payment_columns()
     seg = segment_columns()
@@ -1129,9 +1139,7 @@ def delinquency_month_over_month(
     book2 = book.filter(F.col("record_date").isin(m1, m2))
     c1 = book2.filter(F.col("record_date") == dlit(m1))
     roll = delinquency_roll(book2, cfg)
-    # Here a member's exposure is what is still owed; closed and settled loans don't count.
-    owed = eom_loan.filter(F.col("date_closed").isNull() & (F.col("balance") > 0))
-    exposure = member_loan_exposure(owed, account, cfg).select(
+    exposure = member_loan_exposure(eom_loan, account, cfg).select(
         TENANT,
         "member_number",
         F.col("loans").alias("member_total_loans"),
@@ -1141,12 +1149,15 @@ def delinquency_month_over_month(
         F.col("late_loans").alias("member_delinquent_loan_count"),
         F.col("several_late").alias("has_multiple_delinquent_loans"),
     )
-    collections = collection_activity(collection_history, collection_actions, cfg)
-    queue = latest_queue(collection_queue_status(queue_bridge, queues, cfg)).withColumnRenamed(
+    # Only loans of the m1 book appear; the rest of each history stays out of the aggregates.
+    loans = c1.select(TENANT, "account_id")
+    of_book = lambda rows: rows.join(loans, [TENANT, "account_id"], "left_semi")
+    collections = collection_activity(of_book(collection_history), collection_actions, cfg)
+    queue = latest_queue(collection_queue_status(of_book(queue_bridge), queues, cfg)).withColumnRenamed(
         "collection_queue_id", "current_queue_id"
     )
-    recovery = charge_off_recovery(account, charge_off, cfg)
-    deferment = latest_deferment(deferment_status(loan_deferment, cfg)).select(
+    recovery = charge_off_recovery(account, of_book(charge_off), cfg)
+    deferment = latest_deferment(deferment_status(of_book(loan_deferment), cfg)).select(
         TENANT,
         "account_id",
         F.col("start_date").alias("deferment_start_date"),
@@ -1154,7 +1165,7 @@ def delinquency_month_over_month(
         F.col("deferment_status").alias("current_deferment_status"),
         F.col("duration_days").alias("deferment_duration_days"),
     )
-    skips = skip_payment_summary(loan_skip_payment, cfg)
+    skips = skip_payment_summary(of_book(loan_skip_payment), cfg)
     summary = portfolio_delinquency_summary(book2, cfg)
     totals = summary.groupBy(TENANT).agg(
         *[F.max(F.when(F.col("record_date") == dlit(m), F.col(c))).alias(f"{c}_{tag}")

@@ -1,6 +1,6 @@
 WITH e AS (
   SELECT s.credit_union, a.member_number, s.balance, CAST(s.record_date - s.next_payment_date AS INTEGER) AS dpd
-  FROM (SELECT DISTINCT * FROM eom_loan WHERE record_date = ${m2}) s
+  FROM (SELECT DISTINCT * FROM eom_loan WHERE record_date = ${m2} AND date_closed IS NULL AND balance > 0) s
   JOIN account a ON a.credit_union = s.credit_union AND a.account_id = s.account_id
 )
 SELECT credit_union, member_number, count(*) AS loans, sum(balance)::DECIMAL(25, 2) AS balance,

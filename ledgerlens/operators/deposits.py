@@ -58,10 +58,10 @@ def member_account_stats(account: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Per owner: deposit accounts, closed ones, dormant ones, several-flag.
 
     Dormant means no activity date or none in the 90 days before ``as_of``.
-    A repeated account id counts once.
+    A repeated account id counts once, and accounts without an owner don't.
     """
     dormant_before = F.date_sub(dlit(cfg.as_of), 90)
-    dep = account.filter(is_deposit())
+    dep = account.filter(is_deposit() & (F.col("member_number") > 0))
     last = F.col("last_activity")
     out = distinct_counts(
         dep,

@@ -11,6 +11,7 @@ lines are large; the chart of accounts is a bounded lookup per tenant.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,8 +63,12 @@ def grid_bounds(cfg: ReportConfig) -> tuple[dt.date, dt.date]:
 
 
 def ledger_accounts(chart: DataFrame) -> DataFrame:
-    """Balance-sheet (B) and income (I) accounts of the chart."""
-    return chart.withColumn("_type", code("account_type")).filter(F.col("_type").isin("B", "I"))
+    """Balance-sheet (B) and income (I) accounts of the chart.
+
+    Rows whose numbers differ only by leading zeros are one account, under the
+    alphabetically least spelling."""
+    kept = chart.withColumn("_type", code("account_type")).filter(F.col("_type").isin("B", "I"))
+    return chart_by_key(kept)
 
 
 def grid_activity(ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
@@ -75,20 +80,17 @@ def gl_month_grid(chart: DataFrame, activity: DataFrame, cfg: ReportConfig) -> D
     """Every B/I account by every grid month, with lines and net (0 without activity).
 
     Each account row expands to its months with ``sequence``; no join builds
-    the grid, and the activity joins on (tenant, account number, month).
-    Activity of accounts outside the chart, or outside the months, drops.
+    the grid.  Activity is summed over all spellings of an account's number
+    (leading zeros are ignored) before it joins on (tenant, number, month);
+    that of accounts outside the chart, or outside the months, drops.
     """
     first, last = grid_bounds(cfg)
     months = F.explode(F.sequence(dlit(first), dlit(last), F.expr("INTERVAL 1 MONTH"))).alias("month")
-    grid = ledger_accounts(chart).select(TENANT, "account_number", months)
-    act = activity.select(
-        TENANT,
-        F.col("gl_account_number").alias("account_number"),
-        "month",
-        F.col("lines").alias("_lines"),
-        F.col("net").alias("_net"),
+    grid = ledger_accounts(chart).select(TENANT, "_key", "account_number", months)
+    act = activity.groupBy(TENANT, gl_key("gl_account_number").alias("_key"), "month").agg(
+        F.sum("lines").alias("_lines"), F.sum("net").alias("_net")
     )
-    return grid.join(act, [TENANT, "account_number", "month"], "left").select(
+    return grid.join(act, [TENANT, "_key", "month"], "left").select(
         TENANT,
         "account_number",
         "month",
@@ -671,29 +673,33 @@ def gl_journal(
 ROLES = ("paid", "accrual")
 
 
-def accrual_roles(account_types: DataFrame, category: str) -> DataFrame:
-    """Distinct (tenant, GL key, role) of a product category's paid
+def accrual_roles(account_types: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Distinct (tenant, GL key, category, role) of the product categories' paid
     (``div_int_acct``) and accrual (``accrual_acct``) accounts."""
-    cat = account_types.filter(code("category") == category)
-    paid = cat.select(TENANT, gl_key("div_int_acct").alias("_key"), F.lit("paid").alias("role"))
-    accr = cat.select(TENANT, gl_key("accrual_acct").alias("_key"), F.lit("accrual").alias("role"))
+    cat = account_types.withColumn("category", code("category")).filter(F.col("category").isin(*categories))
+    paid = cat.select(TENANT, gl_key("div_int_acct").alias("_key"), "category", F.lit("paid").alias("role"))
+    accr = cat.select(TENANT, gl_key("accrual_acct").alias("_key"), "category", F.lit("accrual").alias("role"))
     return paid.unionByName(accr).filter(F.col("_key").isNotNull() & (F.col("_key") != "")).distinct()
 
 
-def _accrual_lines(ledger: DataFrame, account_types: DataFrame, category: str, cfg: ReportConfig) -> DataFrame:
+def _accrual_lines(
+    ledger: DataFrame, account_types: DataFrame, categories: Sequence[str], cfg: ReportConfig
+) -> DataFrame:
     status = F.col("status")
     keep = status.isin("P") | status.isNull() if cfg.posted_only else (status != "D")
     lines = ledger.filter(keep).withColumn("_key", gl_key("gl_account_number"))
-    return lines.join(F.broadcast(accrual_roles(account_types, category)), [TENANT, "_key"], "inner")
+    return lines.join(F.broadcast(accrual_roles(account_types, categories)), [TENANT, "_key"], "inner")
 
 
-def accrual_totals(ledger: DataFrame, account_types: DataFrame, category: str, cfg: ReportConfig) -> DataFrame:
-    """Per (tenant, role, month): signed and absolute sums, distinct batches,
-    lines, first and last date.  One scan of the ledger serves both roles."""
+def accrual_totals(
+    ledger: DataFrame, account_types: DataFrame, categories: Sequence[str], cfg: ReportConfig
+) -> DataFrame:
+    """Per (tenant, category, role, month): signed and absolute sums, distinct
+    batches, lines, first and last date.  One scan of the ledger serves all."""
     amt = F.col("amount")
     return (
-        _accrual_lines(ledger, account_types, category, cfg)
-        .groupBy(TENANT, "role", F.trunc("effective_date", "month").alias("month"))
+        _accrual_lines(ledger, account_types, categories, cfg)
+        .groupBy(TENANT, "category", "role", F.trunc("effective_date", "month").alias("month"))
         .agg(
             F.sum(amt).cast(DEC25).alias("total"),
             F.sum(F.abs(amt)).cast(DEC25).alias("abs_total"),
@@ -705,13 +711,13 @@ def accrual_totals(ledger: DataFrame, account_types: DataFrame, category: str, c
     )
 
 
-def accrual_monthly_totals(ledger: DataFrame, account_types: DataFrame, category: str, cfg: ReportConfig) -> DataFrame:
-    """Ledger sums of a product category's paid and accrual GL accounts by
-    month: signed total, distinct batches, lines, first and last date.  Lines
-    with status D are left out; an account holding both roles counts in
-    both."""
-    return accrual_totals(ledger, account_types, category, cfg).select(
-        TENANT, "role", "month", "total", "batches", "lines", "first_date", "last_date"
+def accrual_monthly_totals(ledger: DataFrame, account_types: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Ledger sums of the paid and accrual GL accounts of loans and of
+    certificates by month: signed total, distinct batches, lines, first and
+    last date.  Lines with status D or none are left out; an account with
+    several categories or roles counts once in each."""
+    return accrual_totals(ledger, account_types, ("LOAN", "CERT"), cfg).select(
+        TENANT, "category", "role", "month", "total", "batches", "lines", "first_date", "last_date"
     )
 
 
@@ -789,7 +795,7 @@ def loan_interest_reconciliation(
 ) -> DataFrame:
     """Report: monthly loan interest paid (absolute sum on the paid accounts)
     against interest accrued (signed sum), with variance and alerts."""
-    out = accrual_variance_alerts(accrual_totals(ledger, account_types, "LOAN", cfg), "LOAN", cfg)
+    out = accrual_variance_alerts(accrual_totals(ledger, account_types, ["LOAN"], cfg), "LOAN", cfg)
     return out.orderBy(F.col("month").desc()) if ordered else out
 
 
@@ -799,7 +805,7 @@ def certificate_dividend_reconciliation(
     """Report: monthly certificate dividends paid against accrued; months
     with only accruals are kept.  The variance subtracts the accrual from a
     paid figure already net of it, as the business rule is written."""
-    out = accrual_variance_alerts(accrual_totals(ledger, account_types, "CERT", cfg), "CERT", cfg)
+    out = accrual_variance_alerts(accrual_totals(ledger, account_types, ["CERT"], cfg), "CERT", cfg)
     return out.orderBy(F.col("month").desc()) if ordered else out
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import dlit
-from .delinquency import TENANT, delinquency_brackets
+from .delinquency import TENANT, rank_column
 
 DEC25 = T.DecimalType(25, 2)
 #: The state after the seven arrears ranks: loans that have left the book.
@@ -59,7 +59,7 @@ def delinquency_forecast(book: DataFrame, month_ends: list[dt.date], steps: int
     carried forward step by step.  No new loans are assumed.
     """
     ends = sorted(month_ends)
-    ranks = delinquency_brackets(book).select(TENANT, "account_id", "record_date", "rank")
+    ranks = book.select(TENANT, "account_id", "record_date", "balance", rank_column().alias("rank"))
     loan = Window.partitionBy(TENANT, "account_id").orderBy("record_date")
     after = F.add_months(F.date_add("record_date", 1), 1)  # the day after the next month-end
     follows = F.date_add(F.lead("record_date").over(loan), 1) == after
@@ -70,8 +70,7 @@ def delinquency_forecast(book: DataFrame, month_ends: list[dt.date], steps: int
     total = F.sum("count").over(Window.partitionBy(TENANT, "i"))
     rates = moves.select(TENANT, F.struct("i", "j", (F.col("count") / total).alias("rate")).alias("move"))
     rates = rates.groupBy(TENANT).agg(F.collect_list("move").alias("moves"))  # at most 7 by 8 for a tenant
-    last = delinquency_brackets(book).where(F.col("record_date") == dlit(ends[-1]))
-    now = last.join(book.select(TENANT, "account_id", "record_date", "balance"), [TENANT, "account_id", "record_date"])
+    now = ranks.where(F.col("record_date") == dlit(ends[-1]))
     owed = lambda i: F.coalesce(F.sum(F.when(F.col("rank") == i, F.col("balance"))).cast("double"), F.lit(0.0))
     now = now.groupBy(TENANT).agg(F.array(*map(owed, range(LEFT + 1))).alias("now"))
 

@@ -313,12 +313,12 @@ def gl_journal(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT
 
 def accrual_monthly_totals(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir, cfg)
-    return gl.accrual_monthly_totals(ledger(t), t.account_types, "LOAN", cfg)
+    return gl.accrual_monthly_totals(ledger(t), t.account_types, cfg)
 
 
 def accrual_variance_alerts(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir, cfg)
-    return gl.accrual_variance_alerts(gl.accrual_totals(ledger(t), t.account_types, "LOAN", cfg), "LOAN", cfg)
+    return gl.accrual_variance_alerts(gl.accrual_totals(ledger(t), t.account_types, ["LOAN"], cfg), "LOAN", cfg)
 
 
 def loan_interest_reconciliation(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -386,10 +386,12 @@ def application_funnel(spark: SparkSession, source_dir: str, cfg: ReportConfig =
 # -------------------------------------------------------------- delinquency
 
 
-def book(t: Tables, cfg: ReportConfig, months: list | None = None, reused: bool = False) -> DataFrame:
-    """The month-end loan book; materialised once when several branches read it."""
+def book(
+    t: Tables, cfg: ReportConfig, months: list | None = None, reused: bool = False, columns: tuple[str, ...] = ("*",)
+) -> DataFrame:
+    """The month-end loan book; written once, with ``columns`` alone, when several branches read it."""
     rows = dq.loan_book(t.eom_loan, t.account, t.account_loan, t.account_types, t.cu_member, t.entity, cfg, months)
-    return materialize(rows) if reused else rows
+    return materialize(rows.select(*columns)) if reused else rows
 
 
 def last_two(cfg: ReportConfig) -> list:
@@ -413,7 +415,9 @@ def first_payment_default(spark: SparkSession, source_dir: str, cfg: ReportConfi
 
 
 def portfolio_balance_share(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return dq.portfolio_balance_share(book(tables(spark, source_dir, cfg), cfg, reused=True))
+    return dq.portfolio_balance_share(
+        book(tables(spark, source_dir, cfg), cfg, reused=True, columns=(*dq.BOOK_KEY, "balance", "dpd"))
+    )
 
 
 def delinquency_transitions(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -433,7 +437,10 @@ def skip_payments_at_snapshot(spark: SparkSession, source_dir: str, cfg: ReportC
 def payment_relief_status(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir, cfg)
     return dq.payment_relief_status(
-        book(t, cfg, reused=True), t.loan_deferment, t.optional("loan_skip_payment"), dq.book_month_ends(cfg)
+        book(t, cfg, reused=True, columns=tuple(dq.BOOK_KEY)),
+        t.loan_deferment,
+        t.optional("loan_skip_payment"),
+        dq.book_month_ends(cfg),
     )
 
 
@@ -522,12 +529,15 @@ def delinquency_month_over_month(spark: SparkSession, source_dir: str, cfg: Repo
 
 
 def loan_vintage_performance(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    return out.loan_vintage_performance(book(tables(spark, source_dir, cfg), cfg, dq.book_month_ends(cfg, 24)))
+    columns = (*dq.BOOK_KEY, "date_opened", "balance", "dpd")
+    months = dq.book_month_ends(cfg, 24)
+    return out.loan_vintage_performance(book(tables(spark, source_dir, cfg), cfg, months, reused=True, columns=columns))
 
 
 def delinquency_forecast(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     ends = dq.book_month_ends(cfg, 12)
-    return out.delinquency_forecast(book(tables(spark, source_dir, cfg), cfg, ends), ends)
+    columns = (*dq.BOOK_KEY, "balance", "dpd", "last_payment_date")
+    return out.delinquency_forecast(book(tables(spark, source_dir, cfg), cfg, ends, reused=True, columns=columns), ends)
 
 
 # ------------------------------------------------------ reports on members
