@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
+from ..operators import activity as act
+from ..operators import audit as aud
 from ..operators import cards as crd
 from ..operators import delinquency as dq
 from ..operators import deposits as dep
@@ -23,8 +25,12 @@ from ..operators import holdings as hld
 from ..operators import households as hh
 from ..operators import ledger as gl
 from ..operators import loans as lns
+from ..operators import matching as match
 from ..operators import members as mem
 from ..operators import outlook as out
+from ..operators import risk
+from ..operators.product_paths import product_paths as common_paths
+from ..operators.same_person import possible_same_person as same_people
 from ..session import checkpoint_root, materialize
 from ..sources import ingest as ing
 from ..sources.clean import clean_ledger, clean_transactions
@@ -540,9 +546,55 @@ def delinquency_forecast(spark: SparkSession, source_dir: str, cfg: ReportConfig
     return out.delinquency_forecast(book(tables(spark, source_dir, cfg), cfg, ends, reused=True, columns=columns), ends)
 
 
+def late_payment_risk(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    ends = dq.book_month_ends(cfg, 12)
+    columns = (*dq.BOOK_KEY, "dpd")
+    return risk.late_payment_risk(book(tables(spark, source_dir, cfg), cfg, ends, reused=True, columns=columns), ends)
+
+
+# ---------------------------------------------------- audit and account activity
+
+
+def ledger_restatements(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return aud.ledger_restatements(tables(spark, source_dir, cfg).gl_history)
+
+
+def posting_line_matches(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir, cfg)
+    return match.posting_line_matches(journal(t), ledger(t), t.gl_chart_of_accounts)
+
+
+def gl_unusual_months(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return aud.gl_unusual_months(gl_month_grid(spark, source_dir, cfg), cfg)
+
+
+def activity_spells(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return act.activity_spells(journal(tables(spark, source_dir, cfg)), cfg)
+
+
+def average_daily_balance(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    t = tables(spark, source_dir, cfg)
+    return act.average_daily_balance(t.account, journal(t), cfg)
+
+
+def distinct_members_by_period(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Summarise all postings in a new folder, or add them to the one ``cfg`` names, and count from there."""
+    folder = output_folder(spark, "member_summaries", cfg)
+    act.add_member_summaries(tables(spark, source_dir, cfg).transaction_history, folder)
+    return act.distinct_members_by_period(spark, folder)
+
+
 # ------------------------------------------------------ reports on members
 
 
+def product_paths(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return common_paths(tables(spark, source_dir, cfg).account)
+
+
+def possible_same_person(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return same_people(tables(spark, source_dir, cfg).entity)
+
+
 def household_groups(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
     t = tables(spark, source_dir, cfg)
     return hh.household_groups(t.entity, t.optional("phone_number"))
