@@ -13,6 +13,7 @@ and its answer.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -21,6 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerlens.session import store
 
 from .quality_rules import unused_name
 from .tables import read
@@ -80,16 +84,26 @@ class ItemIndex:
     maybe: np.ndarray  # whether any leading word's hash ends in these 16 bits
 
 
-def build_index(items: list[tuple[int, str]]) -> ItemIndex:
+@dataclass(frozen=True)
+class ItemStatistics:
+    """What word weights and passages depend on, taken over all items."""
+
+    n: int
+    mean: float  # words
+    longest: int
+    holders: dict[int, int]  # how many items have each word
+
+
+def build_index(items: list[tuple[int, str]], every: ItemStatistics) -> ItemIndex:
     """Index (id, text) items; those without a word can't be found and are left out."""
     known = [(i, h, text) for i, text in sorted(items) if len(h := plain_hashes(text))]
     counted = [np.unique(h, return_counts=True) for _, h, _ in known]
     vocabulary, df = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t for t, _ in counted)]), return_counts=True)
-    idf = np.log(1 + (len(known) - df + 0.5) / (df + 0.5))
-    mean = np.mean([len(h) for _, h, _ in known]) if known else 1
+    holders = np.array([every.holders[t] for t in vocabulary.tolist()], float)
+    idf = np.log(1 + (every.n - holders + 0.5) / (holders + 0.5))
     weights = []
     for (terms, n), (_, h, _) in zip(counted, known, strict=True):
-        w = idf[np.searchsorted(vocabulary, terms)] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(h) / mean))
+        w = idf[np.searchsorted(vocabulary, terms)] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(h) / every.mean))
         weights.append(w / w.sum())
     block = np.arange(len(known)) // max(16, -(-len(known) // MAX_BLOCKS))
     item = np.repeat(np.arange(len(known)), [len(t) for t, _ in counted])
@@ -116,7 +130,7 @@ def build_index(items: list[tuple[int, str]]) -> ItemIndex:
         question, answer = map(plain_hashes, question_and_answer(text))
         parts.append((runs(question), runs(answer), len(question), len(answer)))
     return ItemIndex(
-        np.array([i for i, _, _ in known], np.int64), max((len(h) for _, h, _ in known), default=1),
+        np.array([i for i, _, _ in known], np.int64), every.longest,
         [t for t, _ in counted], weights, parts, leading, block, block_max[~aside], held, maybe,
     )
 
@@ -199,32 +213,52 @@ def leaks_column(text: Column, index: ItemIndex, threshold: float = 0.6, min_ove
     return leaks(text)
 
 
-def item_indexes(items: DataFrame, max_items: int = 10_000) -> list[ItemIndex]:
-    """Indexes of all items, each of about ``max_items``, which bounds what a task must hold."""
-    known = items.select("item_id", "text").dropna()
-    n = max(1, -(-known.count() // max_items))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
-    return [build_index([tuple(r) for r in known.where(part == k).distinct().collect()]) for k in range(n)]
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _item_words(texts: pa.Array) -> pa.Array:
+    return pa.array([plain_hashes(t).view(np.int64).tolist() for t in texts.to_pylist()], pa.list_(pa.int64()))
+
 
+def item_indexes(items: DataFrame, max_items: int = 10_000) -> Iterator[ItemIndex]:
+    """Indexes of all items, one after the other, each of about ``max_items``.
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    That bounds what the driver and a task must hold.  Weights and passages are
+    the same however many indexes there are.
+    """
+    known = items.select("item_id", "text").dropna().distinct().withColumn("words", _item_words("text"))
+    known = store(known.where(F.size("words") > 0))
+    size = F.size("words")
+    n, mean, longest = known.agg(F.count("*"), F.avg(size), F.max(size)).first()
+    n_parts = max(1, -(-n // max_items))
+    known = known.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)).cast("int"))
+    words = known.select("part", F.explode(F.array_distinct("words")).alias("word"))
+    holders = words.groupBy("word").count()
+    for part in range(n_parts):
+        own = holders if n_parts == 1 else holders.join(words.where(F.col("part") == part).select("word").distinct(), "word")
+        counts = {word % (1 << 64): count for word, count in own.collect()}
+        rows = known.where(F.col("part") == part).select("item_id", "text").collect()
+        yield build_index([tuple(r) for r in rows], ItemStatistics(n, mean or 1, longest or 1, counts))
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, max_items: int = 10_000) -> DataFrame:
     """A row for each document and test item it holds, with score and overlaps.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are ignored.  Case and punctuation don't matter.
     NULL texts hold nothing, items without an id or a word aren't looked for,
-    and repeated documents are each reported.
+    and repeated documents are each reported.  Documents are read once for
+    every ``max_items`` items.
     """
     parts = [
-        docs.select("doc_id", F.explode(leaks_column(F.col("text"), index)).alias("leak")).select("doc_id", "leak.*")
-        for index in item_indexes(items)
+        store(docs.select("doc_id", F.explode(leaks_column(F.col("text"), index)).alias("leak")).select("doc_id", "leak.*"))
+        for index in item_indexes(items, max_items)
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def drop_leaks(docs: DataFrame, items: DataFrame, max_items: int = 10_000) -> DataFrame:
     """The rows of ``docs`` that hold no test item, with their columns."""
-    for index in item_indexes(items):
+    for number, index in enumerate(item_indexes(items, max_items)):
+        docs = docs if number == 0 else store(docs)
         mark = unused_name(docs)
         docs = docs.withColumn(mark, leaks_column(F.col("text"), index)).where(F.size(mark) == 0).drop(mark)
     return docs

@@ -40,9 +40,8 @@ class PieceCodec:
         every = range(model.get_piece_size())
         self.text = [model.id_to_piece(i) for i in every]
         self.byte = {int(self.text[i][3:5], 16): i for i in every if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.byte.items()}
         self.special = {i for i in every if model.is_control(i) or model.is_unknown(i)}
-        plain = [i for i in every if i not in self.byte_of and i not in self.special and not model.is_unused(i)]
+        plain = [i for i in every if not model.is_byte(i) and i not in self.special and not model.is_unused(i)]
         if any(BLANK in self.text[i].lstrip(BLANK) for i in plain) or len(self.byte) < 256:
             raise ValueError("the model needs byte pieces, and blanks only at the start of pieces")
         self.score = {self.text[i]: model.get_score(i) for i in plain}
@@ -51,9 +50,16 @@ class PieceCodec:
         whole = {self.text[i]: i for i in plain if self.merge(self.text[i]) == [self.text[i]]}
         #: The id of each piece, and -1 for what is only the end of one.
         self.id = {p[k:]: -1 for p in whole for k in range(1, len(p))} | whole
+        self.bytes = [b"" if i in self.special else self.text[i].replace(BLANK, " ").encode() for i in every]
+        for b, i in self.byte.items():
+            self.bytes[i] = bytes([b])
         self.pairs: defaultdict[int, dict[int, bool]] = defaultdict(dict)
         self.n_pairs, self.max_pairs = 0, max_pairs
         self.memo = WordMemo(self.encode_words)
+        # Models of another kind, or ones that rewrite texts first, give other ids.
+        probes = ["ﬁ Ⅳ e\u0301  two blanks ", " ".join(sorted(self.score, key=len)[-200:]).replace(BLANK, " ")]
+        if [np.frombuffer(x, ID).tolist() for x in self.encode(probes)] != model.encode(probes):
+            raise ValueError("the model must merge pairs and take texts as they are")
 
     def merge(self, text: str) -> list[str]:
         """Merge characters as the model does: the best pair first, of equals the leftmost."""
@@ -91,11 +97,14 @@ class PieceCodec:
                     return begin, piece
         return at - 1, None  # no piece: the character's bytes, next to which nothing merges
 
-    def stream(self, text: str) -> Iterator[list[int]]:
-        """Yield the ids of ``text`` (blanks written as in pieces) as soon as they are certain."""
-        back: dict[int, tuple[int, int | None]] = {0: (0, None)}
+    def stream(self, text: str, back: dict[int, tuple[int, int | None]] | None = None) -> Iterator[list[int]]:
+        """Yield the ids of ``text`` (blanks written as in pieces) as soon as they are certain.
+
+        ``back`` may hold the back-pointers of a text that begins like this one.
+        """
+        back = {0: (0, None)} if back is None else back
         done = 0
-        for at in range(1, len(text) + 1):
+        for at in range(len(back), len(text) + 1):
             back[at] = self.last_piece(text, back, at)
             if at - done >= 3 * self.longest:
                 sure = self.meeting_point(back, range(at - self.longest, at + 1), done)
@@ -108,21 +117,20 @@ class PieceCodec:
 
     def encode_words(self, words: list[str]) -> Iterator[list[int]]:
         """The ids of each word.  In sorted order, words share the work on what they begin with."""
-        before, back = "", [(0, None)]
+        before, back = "", {0: (0, None)}
         for word in words:
-            if len(word) > 4 * self.longest:
-                yield [i for ids in self.stream(word) for i in ids]
-                continue
             same = 0
-            for a, b in zip(before, word):
-                if a != b:
-                    break
-                same += 1
-            del back[same + 1 :]
-            for at in range(same + 1, len(word) + 1):
-                back.append(self.last_piece(word, back, at))
+            if 0 in back:  # else the beginning was given out and forgotten
+                for a, b in zip(before, word):
+                    if a != b:
+                        break
+                    same += 1
+                for at in range(same + 1, len(before) + 1):
+                    del back[at]
+            else:
+                back = {0: (0, None)}
             before = word
-            yield self.trace(word, back, 0, len(word))
+            yield [i for ids in self.stream(word, back) for i in ids]
 
     @staticmethod
     def meeting_point(back: dict[int, tuple[int, int | None]], ends: range, done: int) -> int:
@@ -153,12 +161,7 @@ class PieceCodec:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; control pieces have none."""
-        parts = [
-            bytes([self.byte_of[i]]) if i in self.byte_of else self.text[i].replace(BLANK, " ").encode()
-            for i in ids
-            if i not in self.special
-        ]
-        return b"".join(parts).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(1)
@@ -186,8 +189,10 @@ def decode_column(spark: SparkSession, ids: Column, model: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
-        codec = open_codec(data.value)
-        return pa.array([codec.decode(x.as_py() or []) for x in ids], pa.string())
+        codec, found = open_codec(data.value), []
+        for i in range(0, len(ids), SLICE):
+            found += [codec.decode(x or []) for x in ids[i : i + SLICE].to_pylist()]
+        return pa.array(found, pa.string())
 
     return texts(ids)
 
@@ -204,5 +209,10 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The piece ids of every document."""
-    return encode_documents(read(spark, source_dir, "documents"), tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
+    """The piece ids of every document, and length and digest of the text they decode to."""
+    model = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
+    encoded = encode_documents(read(spark, source_dir, "documents"), model)
+    decoded = encoded.withColumn("_text", decode_column(spark, F.col("token_ids"), model))
+    return decoded.select(
+        "doc_id", "token_ids", "n_tokens", F.length("_text").alias("text_chars"), F.sha2("_text", 256).alias("text_sha256")
+    )

@@ -3,8 +3,9 @@
 Two sets that are similar enough share one of the first few shingles in any
 common order.  The order here puts rare shingles first, so those of passages
 that many documents quote hardly ever count.  Where a document has too few rare
-ones, its prefix is extended and pairs of neighbouring frequent shingles are
-indexed instead of single ones.
+ones, its prefix is extended and runs of three neighbouring frequent shingles
+are indexed instead of single ones.  Texts put together from the same few
+passages then seldom meet, as their shingles mix differently.
 
 Documents that meet under a key are first compared with one of them only.  What
 that connects needs no further comparison, so a large group of copies costs as
@@ -32,7 +33,7 @@ WIDTH = 5
 PERCENT = 80
 #: Similar sets lack at most one in so many of their shingles in each other: (1 + 0.8) / (1 - 0.8).
 LACK = (100 + PERCENT) // (100 - PERCENT)
-#: A shingle is frequent if the prefixes of more documents than this have it.
+#: A shingle is frequent if more documents than this have it.
 FREQUENT = 32
 #: Tables that mark shingles or documents have at most 2 to this power bits (128 MB).
 MAX_BITS = 30
@@ -102,15 +103,19 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
 
     Any two similar sets share a key.  With rare shingles first, the first one that
     they share is among the first ``n_single`` of both.  If it is frequent, so
-    are all that they share.  At most a fifth of a set is missing from the other; however
-    those lie, two shared shingles are neighbours in both sets within the
-    first two fifths and two more.
+    are all that they share.  At most a fifth of a set is missing from the other;
+    however those lie, three shared shingles are neighbours in both sets within
+    the first three fifths and three more.  Only sets of five and four may have
+    two such neighbours and no third.
     """
     common = is_marked(frequent, shingles)
     rare, common, n = shingles[~common], shingles[common], len(shingles)
     if len(rare) >= n_single(n):
         return rare[: n_single(n)], n_single(n)
-    return np.concatenate([rare, hash_windows(common[: max(0, 2 * n // 5 + 2 - len(rare))], 2)]), len(rare)
+    runs = [hash_windows(common[: max(0, 3 * n // 5 + 3 - len(rare))], 3)]
+    if n <= 5:
+        runs.append(hash_windows(common, 2))
+    return np.concatenate([rare, *runs]), len(rare)
 
 
 def _scan(docs: DataFrame, rows: Callable, schema: str) -> DataFrame:
@@ -130,17 +135,17 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Mark the shingles that many documents have among their first; copies within a task count once."""
+    """Mark the shingles that many documents have; copies within a task count once."""
 
-    def first_shingles(_, sets, seen):
+    def all_shingles(_, sets, seen):
         parts = [np.zeros(0, np.uint64)]
         for s in sets:
             if len(s) and (digest := set_digest(s)) not in seen:
                 seen.add(digest)
-                parts.append(s[: n_single(len(s))])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).astype(np.uint32).view(np.int32))], ["shingle"])
+                parts.append(s)
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64))], ["shingle"])
 
-    counts = _scan(docs, first_shingles, "shingle int").groupBy("shingle").count()
+    counts = _scan(docs, all_shingles, "shingle long").groupBy("shingle").count()
     return mark_table(counts.where(F.col("count") > FREQUENT).select("shingle"))
 
 
@@ -305,10 +310,19 @@ def cluster(docs: DataFrame) -> DataFrame:
 def keep_one(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest id.
 
-    Rows that share that id all stay, as do documents without words.
+    Of repeated rows, with the same id and text, one stays.  Documents without
+    words stay, and so do different texts under one id.
     """
-    others = cluster(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    found = cluster(docs)
+    others = found.where("component_id != doc_id").select("doc_id")
+    kept = docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    repeated = store(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    same = kept.doc_id.eqNullSafe(repeated.doc_id)
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    )
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, store
 from ledgerlens.sources.tables import read_or_empty
 
 from .tables import read
@@ -37,8 +37,13 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 4096)
 
     @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
-        encode = encoder(tokenizer, data.value)
-        return pa.array([len(x) for i in range(0, len(texts), SLICE) for x in encode(texts[i : i + SLICE].to_pylist())], pa.int64())
+        encode, counts = encoder(tokenizer, data.value), []
+        for i in range(0, len(texts), SLICE):
+            some = texts[i : i + SLICE].to_pylist()
+            once = list(dict.fromkeys(some))  # repeated rows come together
+            n = dict(zip(once, map(len, encode(once)), strict=True))
+            counts += [n[text] for text in some]
+        return pa.array(counts, pa.int64())
 
     def stored() -> DataFrame:
         found = read_or_empty(spark, cache, CACHE_SCHEMA).where(F.col("tokenizer") == version)
@@ -53,8 +58,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = 4096)
     chosen = misses.alias("m").hint("shuffle_hash")
     same = F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d.content") == F.col("m.content"))
     counted = texts.join(chosen, same, "left_semi").select("content", n_tokens("text").alias("n_tokens"))
+    counted = counted.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
     counted.withColumn("tokenizer", F.lit(version)).write.mode("append").partitionBy("tokenizer").parquet(cache)
-    return known.join(stored(), "content").select(
+    # Read back as a table, so that the copies of one text can be spread over tasks.
+    return known.join(store(stored()), "content").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
 from ledgerlens.llm.decontamination import drop_leaks, find_leaks
-from ledgerlens.llm.shingle_join import cluster, index_keys, keep_one, mark_outsiders, pairs_across, parity_sketch
+from ledgerlens.llm.shingle_join import cluster, index_documents, index_keys, keep_one, mark_outsiders, pairs_across, parity_sketch
 
 from .texts import ODD, documents, prose
 
@@ -109,6 +111,55 @@ def test_items_are_found_wherever_they_stand(spark):
     assert find_leaks(docs, items_table.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_items_share_an_index(spark):
+    rng = random.Random(7)
+    items = [f"{prose(rng, rng.randint(8, 40))}? {prose(rng, 5)}." for _ in range(60)]
+    texts = [f"{prose(rng, 50)} {edited(rng, rng.choice(items), rng.randint(0, 12))} {prose(rng, 50)}" for _ in range(300)]
+    docs, table = documents(spark, texts), spark.createDataFrame(enumerate(items), "item_id long, text string")
+    whole = sorted(tuple(r) for r in find_leaks(docs, table).collect())
+    assert len(whole) > 50 and sorted(tuple(r) for r in find_leaks(docs, table, max_items=7).collect()) == whole
+    kept = {r.doc_id for r in drop_leaks(docs, table, max_items=7).collect()}
+    assert kept == set(range(len(texts))) - {r[0] for r in whole}
+
+
+def test_every_passage_scored_plainly_gives_the_same_items(spark):
+    rng = random.Random(8)
+    items = [f"{prose(rng, rng.randint(6, 20), 'ba ko ri')}? {prose(rng, 4, 'ba ko')}".replace(".", "") for _ in range(40)]
+    texts = [f"{prose(rng, 20, 'ba ko ri')} {edited(rng, rng.choice(items), rng.randint(0, 8))} {prose(rng, 30)}" for _ in range(200)]
+    words = [re.findall("[a-z]+", t) for t in items]
+    holders = Counter(w for t in words for w in set(t))
+    mean, longest = sum(map(len, words)) / len(words), max(map(len, words))
+    idf = {w: math.log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in holders.items()}
+    runs = lambda t: {tuple(t[i : i + 3]) for i in range(len(t) - 2)}
+    want = set()
+    for i, text in enumerate(re.findall("[a-z]+", t) for t in texts):
+        for start in range(0, len(text), longest):
+            passage = text[start : start + 2 * longest]
+            for k, item in enumerate(words):
+                weight = {w: idf[w] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(item) / mean)) for w, n in Counter(item).items()}
+                score = sum(v for w, v in weight.items() if w in passage) / sum(weight.values())
+                parts = [runs(re.findall("[a-z]+", x)) for x in re.split(r"(?<=[?])", items[k], maxsplit=1)]
+                if score >= 0.6 and all(len(x & runs(passage)) >= 0.6 * len(x) for x in parts):
+                    want.add((i, k))
+    table = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    assert len(want) > 30 and {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), table).collect()} == want
+
+
+def test_texts_of_shared_passages_seldom_meet(spark):
+    rng = random.Random(9)
+    passages = [prose(rng, 60) for _ in range(40)]
+    texts = [" ".join(rng.sample(passages, 5)) for _ in range(600)]
+    indexed = index_documents(documents(spark, texts)).selectExpr("doc_id", "explode(keys) key")
+    pairs = indexed.join(indexed.withColumnRenamed("doc_id", "other"), "key").where("doc_id < other")
+    assert pairs.count() < 600 * 599 / 2  # with single shingles as keys, a pair shares six on average
+    assert {r.doc_id: r.component_id for r in cluster(documents(spark, texts[:150])).collect()} == dict(enumerate(plain_components(texts[:150])))
+
+
+def test_one_of_repeated_rows_stays(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x")] * 50 + [(1, "other text", "x"), (2, "a b c", "x"), (None, "d e", None)], "doc_id long, text string, source string")
+    assert sorted(tuple(r)[1] for r in keep_one(docs).collect()) == ["a b c", "d e", "other text"]
+
+
 def test_items_are_found_in_capitals_with_accents(spark):
     item = "¿Qué añadió el señor Ibáñez al último catálogo según él? Añadió más páginas técnicas en español."
     texts = [f"Otra cosa. {item.upper()} Fin.", item, "DIE STRASSE ENDET AM GROSSEN FLUSS", "Otra cosa."]

@@ -90,6 +90,23 @@ def test_ids_are_given_out_while_a_text_is_read():
     assert len(parts) > 100 and max(map(len, parts)) < 200
 
 
+def test_ordinary_texts_pass_through_the_stream(monkeypatch):
+    with open(PIECES, "rb") as file:
+        codec = PieceCodec(file.read())
+    seen, stream = [], codec.stream
+    monkeypatch.setattr(codec, "stream", lambda text, back=None: seen.append(text) or stream(text, back))
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    texts = [prose(random.Random(8), 300), "y" * 100 + " yyy " + "y" * 99]
+    assert [np.frombuffer(x, ID).tolist() for x in codec.encode(texts)] == library.encode(texts)
+    assert set(seen) >= {BLANK + w for w in texts[0].split()}
+
+
+def test_equal_rows_are_counted_once(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some text")] * 50, "doc_id long, text string")
+    assert count_tokens(docs, PIECES, str(tmp_path / "cache")).count() == 50
+    assert spark.read.parquet(str(tmp_path / "cache")).count() == 1
+
+
 def test_counts_come_from_the_cache_the_second_time(spark, tmp_path):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     cache, texts = str(tmp_path / uuid.uuid4().hex), [*ODD, *ODD]
