@@ -14,7 +14,8 @@ import re
 import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
-from struct import pack
+from operator import attrgetter
+from struct import Struct
 
 import numpy as np
 import regex
@@ -57,6 +58,14 @@ _LONG_GAP = re.compile(r" (?:\s|\Z)")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+_ID_OF = attrgetter("id")
+
+
+@lru_cache(1024)
+def _packer(n: int) -> Callable[..., bytes]:
+    return Struct(f"<{n}I").pack
+
+
 class _Kept(dict):
     """Packed ids by text, made when first asked for."""
 
@@ -76,7 +85,7 @@ class PartMemo:
     its memory to about 200 bytes each.
     """
 
-    def __init__(self, data: bytes, limit: int = 1_000_000):
+    def __init__(self, data: bytes, limit: int = 1_500_000):
         settings = json.loads(data)
         self.tokenizer, self.limit = open_tokenizer(data), limit
         self.model = self.tokenizer.model
@@ -101,8 +110,8 @@ class PartMemo:
             letters = part.replace(" ", BYTE_LETTERS[0x20])
         else:
             letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
-        ids = [x.id for x in self.model.tokenize(letters)]
-        return pack(f"<{len(ids)}I", *ids)
+        tokens = self.model.tokenize(letters)
+        return _packer(len(tokens))(*map(_ID_OF, tokens))
 
     def word_ids(self, word: str) -> bytes:
         """The ids of a word and the blank before it."""

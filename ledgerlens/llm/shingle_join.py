@@ -35,6 +35,9 @@ PERCENT = 80
 LACK = (100 + PERCENT) // (100 - PERCENT)
 #: A shingle is frequent if more documents than this have it.
 FREQUENT = 32
+#: Only shingles with hashes below this, two fifths of all, are counted; the others pass for frequent.
+#: A set that is mostly rare still has enough rare ones among the counted to be found by.
+COUNTED = np.uint64(2 * (1 << 64) // 5)
 #: Tables that mark shingles or documents have at most 2 to this power bits (128 MB).
 MAX_BITS = 30
 #: Numbers in the sketch of a set, of 64 bits each.
@@ -108,7 +111,7 @@ def index_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     the first three fifths and three more.  Only sets of five and four may have
     two such neighbours and no third.
     """
-    common = is_marked(frequent, shingles)
+    common = is_marked(frequent, shingles) | (shingles >= COUNTED)
     rare, common, n = shingles[~common], shingles[common], len(shingles)
     if len(rare) >= n_single(n):
         return rare[: n_single(n)], n_single(n)
@@ -137,15 +140,15 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """Mark the shingles that many documents have; copies within a task count once."""
 
-    def all_shingles(_, sets, seen):
+    def counted(_, sets, seen):
         parts = [np.zeros(0, np.uint64)]
         for s in sets:
             if len(s) and (digest := set_digest(s)) not in seen:
                 seen.add(digest)
-                parts.append(s)
+                parts.append(s[: np.searchsorted(s, COUNTED)])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64))], ["shingle"])
 
-    counts = _scan(docs, all_shingles, "shingle long").groupBy("shingle").count()
+    counts = _scan(docs, counted, "shingle long").groupBy("shingle").count()
     return mark_table(counts.where(F.col("count") > FREQUENT).select("shingle"))
 
 
