@@ -169,20 +169,44 @@ def open_codec(data: bytes) -> PieceCodec:
     return PieceCodec(data)
 
 
+def _encode(codec: PieceCodec, texts: pa.Array) -> list[bytes]:
+    return [x for i in range(0, len(texts), SLICE) for x in codec.encode([t or "" for t in texts[i : i + SLICE].to_pylist()])]
+
+
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, packed)]) // ID.itemsize
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def encode_column(spark: SparkSession, text: Column, model: str) -> Column:
     """The ids of a text column as an array of integers; NULL texts have none."""
     data, _ = share_file(spark, model)
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        codec = open_codec(data.value)
-        packed = [x for i in range(0, len(texts), SLICE) for x in codec.encode([t or "" for t in texts[i : i + SLICE].to_pylist()])]
-        ends = np.cumsum([0, *map(len, packed)]) // ID.itemsize
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return _id_lists(_encode(open_codec(data.value), texts))
 
     return ids(text)
 
 
+def round_trip_column(spark: SparkSession, text: Column, model: str) -> Column:
+    """A struct of ``token_ids`` and ``decoded``, the text that these ids stand for.
+
+    In one function, since Spark would run the encoding again for a decoding
+    of its result.
+    """
+    data, _ = share_file(spark, model)
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = open_codec(data.value)
+        packed = _encode(codec, texts)
+        decoded = pa.array([codec.decode(np.frombuffer(x, ID).tolist()) for x in packed], pa.string())
+        return pa.StructArray.from_arrays([_id_lists(packed), decoded], ["token_ids", "decoded"])
+
+    return both(text)
+
+
 def decode_column(spark: SparkSession, ids: Column, model: str) -> Column:
     """The text of a column of id arrays; NULL stands for no ids."""
     data, _ = share_file(spark, model)
@@ -210,9 +234,9 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The piece ids of every document, and length and digest of the text they decode to."""
-    model = tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
-    encoded = encode_documents(read(spark, source_dir, "documents"), model)
-    decoded = encoded.withColumn("_text", decode_column(spark, F.col("token_ids"), model))
-    return decoded.select(
-        "doc_id", "token_ids", "n_tokens", F.length("_text").alias("text_chars"), F.sha2("_text", 256).alias("text_sha256")
+    model, docs = tokenizer_path("piece_bpe_32k.model", tokenizer_dir), read(spark, source_dir, "documents")
+    made = docs.select("doc_id", round_trip_column(spark, F.col("text"), model).alias("_made")).select("doc_id", "_made.*")
+    return made.select(
+        "doc_id", "token_ids", F.size("token_ids").alias("n_tokens"),
+        F.length("decoded").alias("text_chars"), F.sha2("decoded", 256).alias("text_sha256"),
     )

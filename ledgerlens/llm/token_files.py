@@ -59,7 +59,8 @@ def pack_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     fitting = np.where(outlier, 0, over).astype(ID)
     for w in np.unique(width[width > 0]):
         rows = np.flatnonzero(width == w)
-        each = np.unpackbits(fitting[rows].view(np.uint8).reshape(len(rows), BLOCK, 4), axis=2, bitorder="little")
+        used = fitting[rows].view(np.uint8).reshape(len(rows), BLOCK, 4)[:, :, : -(-int(w) // 8)]
+        each = np.unpackbits(used, axis=2, bitorder="little")
         put(start[rows] + 6, np.packbits(each[:, :, :w].reshape(len(rows), -1), axis=1, bitorder="little"))
     row, place = np.nonzero(outlier)
     nth = np.arange(len(row)) - np.repeat(np.cumsum(n_outliers) - n_outliers, n_outliers)
@@ -79,9 +80,9 @@ def unpack_blocks(data: bytes, start: np.ndarray) -> np.ndarray:
     for w in np.unique(width[width > 0]):
         rows = np.flatnonzero(width == w)
         each = np.unpackbits(take(start[rows] + 6, 16 * int(w)), axis=1, bitorder="little").reshape(len(rows), BLOCK, w)
-        whole = np.zeros((len(rows), BLOCK, 32), np.uint8)
+        whole = np.zeros((len(rows), BLOCK, 16 if w <= 16 else 32), np.uint8)
         whole[:, :, :w] = each
-        over[rows] = np.packbits(whole, axis=2, bitorder="little").view(ID)[:, :, 0]
+        over[rows] = np.packbits(whole, axis=2, bitorder="little").view("<u2" if w <= 16 else ID)[:, :, 0]
     row = np.repeat(np.arange(len(start)), n_outliers)
     if len(row):
         nth = np.arange(len(row)) - np.repeat(np.cumsum(n_outliers) - n_outliers, n_outliers)
@@ -92,20 +93,27 @@ def unpack_blocks(data: bytes, start: np.ndarray) -> np.ndarray:
 
 def write_tokens(file: BinaryIO, parts: Iterable[tuple[list[int | None], list[bytes]]]) -> dict[str, int]:
     """Write documents, given as ids and packed tokens, and say how much was written."""
-    names, lengths, sizes, rest = [], [], [], np.zeros(0, ID)
+    names, lengths, sizes, waiting, n_waiting = [], [], [], [], 0
+
+    def write_blocks(last: bool) -> bytes:
+        """Write the waiting tokens and return those that don't fill a block, unless they are the ``last``."""
+        ids = np.frombuffer(b"".join(waiting), ID)
+        end = len(ids) if last else len(ids) // BLOCK * BLOCK
+        for k in range(0, end, BLOCK * FEW_BLOCKS):
+            some = ids[k : min(k + BLOCK * FEW_BLOCKS, end)]
+            packed, size = pack_blocks(np.pad(some, (0, -len(some) % BLOCK), mode="edge").reshape(-1, BLOCK))
+            file.write(packed)
+            sizes.append(size)
+        return ids[end:].tobytes()
+
     for doc_ids, tokens in parts:
         names += [NULL_ID if x is None else x for x in doc_ids]
         lengths += [len(x) // ID.itemsize for x in tokens]
-        rest = np.concatenate([rest, np.frombuffer(b"".join(tokens), ID)])
-        while len(rest) >= BLOCK * FEW_BLOCKS:
-            packed, size = pack_blocks(rest[: BLOCK * FEW_BLOCKS].reshape(-1, BLOCK))
-            file.write(packed)
-            sizes.append(size)
-            rest = rest[BLOCK * FEW_BLOCKS :]
-    if len(rest):
-        packed, size = pack_blocks(np.pad(rest, (0, -len(rest) % BLOCK), mode="edge").reshape(-1, BLOCK))
-        file.write(packed)
-        sizes.append(size)
+        waiting += tokens
+        n_waiting += sum(lengths[len(lengths) - len(tokens) :])
+        if n_waiting >= BLOCK * FEW_BLOCKS:
+            waiting, n_waiting = [write_blocks(last=False)], 0
+    write_blocks(last=True)
     starts = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, int), *sizes]))])
     for column, kind in ((names, "<i8"), (lengths, "<u8"), (starts, "<u8")):
         file.write(np.array(column, kind).tobytes())

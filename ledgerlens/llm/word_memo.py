@@ -18,7 +18,7 @@ class WordMemo(dict):
     it holds ``limit`` words, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 1_200_000):
         self.encode, self.limit = encode, limit
 
     def pack(self, texts: list[list[str]]) -> list[bytes]:
