@@ -34,9 +34,11 @@ from ..operators.same_person import possible_same_person as same_people
 from ..session import checkpoint_root, materialize
 from ..sources import ingest as ing
 from ..sources.clean import clean_ledger, clean_transactions
+from ..sources.links import source_audit as audit_links
 from ..sources.reports import publish
 from ..sources.tables import Tables, read_table
 from ..sources.tenant import with_tenant
+from ..streaming.card_alerts import card_alerts, start_card_alerts
 
 
 def tables(spark: SparkSession, root: str, cfg: ReportConfig = DEFAULT) -> Tables:
@@ -749,3 +751,18 @@ def normalise_accounts(spark: SparkSession, source_dir: str, cfg: ReportConfig =
         "owner_found",
         "is_open",
     )
+
+
+def source_audit(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    return audit_links(tables(spark, source_dir, cfg), output_folder(spark, "source_audit", cfg))
+
+
+# ------------------------------------------------------------------- streams
+
+
+def card_spend_alerts(spark: SparkSession, source_dir: str, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Read the delivered postings as a stream until none is left; returns the alerts that then stand."""
+    folder = output_folder(spark, "card_spend_alerts", cfg)
+    # A stream reads a folder or a pattern, not a single file.
+    start_card_alerts(spark, f"{source_dir}/transaction_history*.parquet", folder).awaitTermination()
+    return card_alerts(spark, folder)

@@ -14,11 +14,12 @@ from ..functions import sqltext
 
 _OPERATORS = os.path.join(os.path.dirname(os.path.dirname(__file__)), "operators")
 _SOURCES = os.path.join(os.path.dirname(os.path.dirname(__file__)), "sources")
+_STREAMING = os.path.join(os.path.dirname(os.path.dirname(__file__)), "streaming")
 
 
 def _modules() -> list[str]:
     out = []
-    for folder in (_OPERATORS, _SOURCES):
+    for folder in (_OPERATORS, _SOURCES, _STREAMING):
         for f in sorted(os.listdir(folder)):
             if f.endswith(".py") and f != "__init__.py":
                 out.append(os.path.join(folder, f))
