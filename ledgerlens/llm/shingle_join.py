@@ -40,6 +40,8 @@ FREQUENT = 32
 COUNTED = np.uint64(2 * (1 << 64) // 5)
 #: Tables that mark shingles or documents have at most 2 to this power bits (128 MB).
 MAX_BITS = 30
+#: Documents whose sets a task holds at a time.
+SETS_TOGETHER = 1000
 #: Numbers in the sketch of a set, of 64 bits each.
 SKETCH = 16
 
@@ -127,7 +129,9 @@ def _scan(docs: DataFrame, rows: Callable, schema: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: set[int] = set()  # digests of the sets that this task has met
         for batch in batches:
-            yield rows(batch["doc_id"], shingle_sets(batch["text"]), state)
+            for first in range(0, batch.num_rows, SETS_TOGETHER):
+                part = batch.slice(first, SETS_TOGETHER)
+                yield rows(part["doc_id"], shingle_sets(part["text"]), state)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)
 
@@ -145,7 +149,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
         for s in sets:
             if len(s) and (digest := set_digest(s)) not in seen:
                 seen.add(digest)
-                parts.append(s[: np.searchsorted(s, COUNTED)])
+                parts.append(s[: np.searchsorted(s, COUNTED)].copy())  # a view would keep the whole set
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64))], ["shingle"])
 
     counts = _scan(docs, counted, "shingle long").groupBy("shingle").count()
