@@ -109,3 +109,17 @@ def test_deposit_accounts(spark, people):
         (4, None, "Enabled", "Inactive", 1),
         (5, None, "Deleted", "Inactive", 1),
     }
+
+
+def test_member_engagement_at_the_edges_of_its_windows(spark):
+    last = {1: D(2026, 8, 16), 2: D(2026, 8, 15), 3: D(2026, 6, 17), 4: D(2026, 6, 16), 5: None}  # 30, 31, 90 and 91 days back
+    rows = [dict(credit_union="A", member_number=n, last_nondiv_activity=day) for n, day in last.items()]
+    accounts = [dict(credit_union="A", account_id=n, member_number=5, discriminator="S") for n in (1, 1, 2)]
+    found = members.member_engagement(frame(spark, "cu_member", rows), frame(spark, "account", accounts), CFG).collect()
+    assert {tuple(r)[1:] for r in found} == {
+        (1, "Inactive", "Active", "Active", 50),
+        (2, "Inactive", "Inactive", "Active", 20),
+        (3, "Inactive", "Inactive", "Active", 20),
+        (4, "Inactive", "Inactive", "Inactive", 0),
+        (5, "Inactive", "Unknown", "Unknown", 10),
+    }
