@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
+from pathlib import Path
 
 import numpy as np
+from tokenizers import Tokenizer
 
-from ledgerlens.llm.chat_format import END, TEXT, TURN, escape, format_conversations, mask_tokens, parse, read_back, render, unescape
+from ledgerlens.llm.chat_format import (
+    END, TEXT, TURN, encode_rendered, escape, format_conversations, mask_tokens, parse, read_back, render, unescape,
+)
 from ledgerlens.llm.tokenizer_files import tokenizer_path
 
 TOKENIZER = tokenizer_path("byte_bpe_50k.json")
@@ -34,6 +39,29 @@ def test_mask_matches_a_plain_search():
     assert mask_tokens(np.zeros((0, 2), int), spans).tolist() == []
 
 
+def test_tokens_are_those_of_the_whole_string():
+    rng, data = random.Random(4), Path(TOKENIZER).read_bytes()
+    library = Tokenizer.from_file(TOKENIZER)
+    library.add_special_tokens([TURN, TEXT, END])
+    for _ in range(50):
+        text, spans = render([(rng.choice(["user", "assistant"]), "".join(rng.choices(MARKS, k=9))) for _ in range(4)])
+        whole = library.encode(text, add_special_tokens=False)
+        ids, offsets = encode_rendered(text, data)
+        assert ids.tolist() == whole.ids
+        assert mask_tokens(offsets, spans).tolist() == mask_tokens(np.array(whole.offsets), spans).tolist()
+
+
+def test_a_conversation_of_many_turns_takes_little_memory():
+    text, _ = render([("user", "What is it?"), ("assistant", "It is what it is. " * 10)] * 10_000)
+    data = Path(TOKENIZER).read_bytes()
+    encode_rendered("", data)  # opens the tokenizer
+    tracemalloc.start()
+    ids, _ = encode_rendered(text, data)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * len(ids)
+
+
 def test_output_decodes_to_the_conversation(spark):
     rng = random.Random(3)
     rows = [
