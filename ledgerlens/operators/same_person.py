@@ -24,7 +24,12 @@ def _pieces(name: Column, edits: int) -> Column:
 
 
 def _places(name: Column, edits: int) -> Column:
-    """Every part of the name that could be a piece of a name at most ``edits`` edits away and no longer."""
+    """Every part of the name that could be a piece of a name at most ``edits`` edits away and no longer.
+
+    Some piece stands unchanged with no more edits before it than pieces, and
+    no more after it than the rest of ``edits``.  So piece ``k`` is shifted by
+    at most ``k``, and what follows it changes in length by at most ``edits - k``.
+    """
     n = edits + 1
     options = []
     for shorter in range(edits + 1):
@@ -32,7 +37,7 @@ def _places(name: Column, edits: int) -> Column:
         for k in range(n):
             start = F.floor(length * k / n).cast("int")
             size = F.floor(length * (k + 1) / n).cast("int") - start
-            for shift in range(-edits, edits + 1):
+            for shift in range(max(-k, shorter - edits + k), min(k, shorter + edits - k) + 1):
                 at = start + shift
                 part = F.when((at >= 0) & (at + size <= F.length(name)), F.substr(name, at + 1, size))
                 options.append(F.struct(F.lit(k).alias("piece"), length.alias("length"), part.alias("part")))
@@ -45,7 +50,9 @@ def possible_same_person(entity: DataFrame, edits: int = 2) -> DataFrame:
     If a name takes at most ``edits`` edits to become another, one of its
     ``edits + 1`` pieces stands unchanged in the other, at most that far from
     its place.  Only names that share a piece, besides the date or e-mail, are
-    compared, so many people with one date don't all meet each other.
+    compared, so many people with one date don't all meet each other.  Either
+    side has several rows a person, many more than Spark expects from the
+    table's size, so they are joined by a shuffle and never broadcast.
     """
     first, last = text("name_first"), text("name_last")
     mail = F.lower(text("email1"))
@@ -59,7 +66,8 @@ def possible_same_person(entity: DataFrame, edits: int = 2) -> DataFrame:
     shorter = linked.select("*", F.inline(_pieces(F.col("name"), edits)))
     longer = linked.select("*", F.inline(_places(F.col("name"), edits)))
     own = ["entity_id", "name", "dob", "mail"]
-    pairs = shorter.select(*keys, *own).join(longer.select(*keys, *[F.col(c).alias(f"_{c}") for c in own]), keys)
+    longer = longer.select(*keys, *[F.col(c).alias(f"_{c}") for c in own])
+    pairs = shorter.select(*keys, *own).hint("merge").join(longer, keys)
     distance = F.levenshtein("name", "_name", edits)
     close = pairs.where("entity_id != _entity_id").withColumn("edits", distance).where(F.col("edits") >= 0)
     same = lambda c: F.coalesce(F.col(c) == F.col(f"_{c}"), F.lit(False))

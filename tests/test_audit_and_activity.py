@@ -193,6 +193,11 @@ def test_misspelt_people_are_found(spark):
     assert len(want) > 400 and len(found) == len(want) and set(found) == want
 
 
+def test_name_pieces_are_never_broadcast(spark):
+    people = frame(spark, "entity", [dict(credit_union="A", entity_id=1, name_first="Jo", name_last="Li", dob=D(1980, 1, 1))])
+    assert "Broadcast" not in possible_same_person(people)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_product_paths_count_every_order(spark):
     rng, rows = random.Random(7), []
     for member in range(1, 61):
