@@ -92,6 +92,21 @@ def test_merge_keeps_newest_version_and_is_idempotent(spark):
     assert sorted(glob.glob(os.path.join(untouched, "*", "*.parquet"))) == files_before
 
 
+def test_merge_rewrites_only_what_a_newer_posting_touches(spark):
+    out = output_folder(spark, "merge-replay-test")
+    journal, staging = os.path.join(out, "journal"), os.path.join(out, "staging")
+    files = lambda: set(glob.glob(os.path.join(journal, "*", "*", "*.parquet")))
+    rows = postings(seed=7)
+    merge_into_journal(spark, to_frame(spark, rows), journal, staging)
+    before = files()
+    merge_into_journal(spark, to_frame(spark, rows), journal, staging)
+    assert files() == before  # a replay has nothing new
+    new = ("CU1", 99, 0, Decimal("5.00"), dt.date(2026, 2, 5), dt.datetime(2026, 5, 1))
+    merge_into_journal(spark, to_frame(spark, [*rows, new]), journal, staging)
+    assert journal_rows(spark, journal) == newest([*rows, new])
+    assert {os.path.dirname(f) for f in before - files()} == {os.path.join(journal, "credit_union=CU1", "month=2026-02-01")}
+
+
 def test_merge_moves_a_posting_out_of_a_partition_it_leaves_empty(spark):
     out = output_folder(spark, "merge-move-test")
     raw_path = os.path.join(out, "raw")
