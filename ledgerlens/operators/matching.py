@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,39 +15,48 @@ RUNS = T.ArrayType(
 )
 
 
-def pair_days(days: Sequence[tuple[int, int, int]], within: int) -> list[tuple[int, int, int, int, int]]:
+def pair_days(days: Column, within: int) -> Column:
     """Match one account and amount's postings to lines by day, first come, first served.
 
     ``days`` holds each day's number, postings and lines, in order.  Every result
     ``(posted, n, booked, m, length)`` pairs ``length`` postings of day
     ``posted`` from the ``n``-th on with lines of day ``booked`` from the
-    ``m``-th on.  Lines too old for a posting are too old for all later ones.
+    ``m``-th on.  Lines too old for a posting are too old for all later ones,
+    so the days of postings and lines are walked through once, side by side.
     """
-    runs, k, used = [], 0, 0
-    for day, postings, _ in days:
-        taken = 0
-        while taken < postings and k < len(days):
-            booked, _, lines = days[k]
-            if used == lines or booked < day - within:
-                k, used = k + 1, 0
-            elif booked > day + within:
-                break
-            else:
-                length = min(postings - taken, lines - used)
-                runs.append((day, taken, booked, used, length))
-                taken, used = taken + length, used + length
-    return runs
 
+    def in_reach(day: Column, place: Column) -> Column:
+        # Each day stands there once, so those in reach are at most ``within`` places away.
+        places = F.sequence(F.greatest(place - within, F.lit(0)), F.least(place + within, F.size(days) - 1))
+        near = F.transform(places, lambda p: F.get(days, p))
+        lines = F.filter(near, lambda d: (day.postings > 0) & (d.lines > 0) & (F.abs(d.day - day.day) <= within))
+        return F.transform(
+            lines, lambda d: F.struct(day.day.alias("posted"), day.postings, d.day.alias("booked"), d.lines)
+        )
 
-def _runs(days: Column, within: int) -> Column:
-    @F.arrow_udf(RUNS)
-    def runs(column: pa.Array) -> pa.Array:
-        names = [f.name for f in RUNS.elementType.fields]
-        found = [pair_days([(d["day"], d["postings"], d["lines"]) for d in days], within) for days in column.to_pylist()]
-        kind = pa.list_(pa.struct([(name, pa.int32()) for name in names]))
-        return pa.array([[dict(zip(names, run, strict=True)) for run in runs] for runs in found], kind)
+    def take(last: Column, pair: Column) -> Column:
+        taken = F.when(pair.posted == last.posted, last.taken).otherwise(0)
+        used = F.when(pair.booked == last.booked, last.used).when(pair.booked < last.booked, pair.lines).otherwise(0)
+        length = F.least(pair.postings - taken, pair.lines - used)
+        run = F.struct(pair.posted, taken.alias("n"), pair.booked, used.alias("m"), length.alias("length"))
+        now = F.struct(
+            pair.posted,
+            (taken + length).alias("taken"),
+            pair.booked,
+            (used + length).alias("used"),
+            F.concat(last.runs, F.array(run)).alias("runs"),
+        )
+        return F.when(length > 0, now).otherwise(last)
 
-    return runs(days)
+    before = F.lit(-(2**31)).cast("int")
+    start = F.struct(
+        before.alias("posted"),
+        F.lit(0).alias("taken"),
+        before.alias("booked"),
+        F.lit(0).alias("used"),
+        F.array().cast(RUNS).alias("runs"),
+    )
+    return F.aggregate(F.flatten(F.transform(days, in_reach)), start, take, lambda last: last.runs)
 
 
 def posting_line_matches(journal: DataFrame, ledger: DataFrame, chart: DataFrame, days: int = 3) -> DataFrame:
@@ -89,7 +95,7 @@ def posting_line_matches(journal: DataFrame, ledger: DataFrame, chart: DataFrame
         F.array_sort(F.collect_list(F.struct("day", "postings", "lines"))).alias("_days"),  # one entry per day
         F.sum("postings").alias("_p"), F.sum("lines").alias("_l"),
     ).where("_p > 0 and _l > 0")
-    runs = keys.select(*KEY, F.explode(_runs(F.col("_days"), days)).alias("_run"))
+    runs = keys.select(*KEY, F.explode(pair_days(F.col("_days"), days)).alias("_run"))
     pairs = runs.select(*KEY, "_run.*", F.explode(F.sequence(none, F.col("_run.length") - 1)).alias("_k")).select(
         *KEY, F.col("posted").alias("day"), (F.col("n") + F.col("_k")).alias("_n"),
         "booked", (F.col("m") + F.col("_k")).alias("_m"),
